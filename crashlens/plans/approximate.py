@@ -2,7 +2,10 @@
 
 * Distinct crash counts use HyperLogLog++ (``approx_count_distinct``) with a
   1% relative standard deviation: a fixed few kilobytes of state per group,
-  merged partially in every task.
+  merged partially in every task.  For a handful of values a single register
+  collision is already several percent of the count, so groups whose estimate
+  is below ``EXACT_BELOW`` are recounted exactly; only their rows are
+  shuffled by value, found with a semi-join on the (few) small group keys.
 * Age quartiles use Spark's percentile sketch (``percentile_approx``) with an
   accuracy of 10,000, i.e. a rank error of at most 0.01% of the group size.
 * Heavy-hitter makes use a Misra-Gries summary: every partition keeps at most
@@ -16,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.text import contains_text
@@ -27,30 +30,60 @@ DISTINCT_RSD = 0.01
 # Accuracy parameter of percentile_approx (rank error <= n / accuracy).
 QUANTILE_ACCURACY = 10_000
 QUARTILES = (0.25, 0.5, 0.75)
+# Groups estimated below this many distinct values are counted exactly.
+EXACT_BELOW = 1000
+
+
+def approx_distinct_by_group(
+    df: DataFrame,
+    keys: list[str],
+    value: str,
+    name: str,
+    exact_below: int = EXACT_BELOW,
+    extra: tuple[Column, ...] = (),
+) -> DataFrame:
+    """Distinct ``value`` per group of ``keys`` (NULL keys form groups), estimated for large groups.
+
+    Large groups get the HyperLogLog++ estimate; groups estimated below
+    ``exact_below`` get their exact count.  With no keys the whole input is
+    one group (and no row comes back for an empty input).  ``extra``
+    aggregates are computed in the same pass as the estimates.
+    """
+    group_keys = keys or ["_all"]
+    rows = df if keys else df.withColumn("_all", F.lit(0))
+    estimates = rows.groupBy(*group_keys).agg(
+        F.approx_count_distinct(value, DISTINCT_RSD).cast("long").alias("_estimate"), *extra
+    )
+    small = estimates.where(F.col("_estimate") < exact_below).select(*[F.col(k).alias(f"_small_{k}") for k in group_keys])
+    match = [rows[k].eqNullSafe(small[f"_small_{k}"]) for k in group_keys]
+    exact = (
+        rows.join(small, match, "left_semi")
+        .groupBy(*group_keys)
+        .agg(F.count_distinct(value).alias("_exact"))
+        .select(*[F.col(k).alias(f"_exact_{k}") for k in group_keys], "_exact")
+    )
+    joined = estimates.join(exact, [estimates[k].eqNullSafe(exact[f"_exact_{k}"]) for k in group_keys], "left")
+    extra_names = [c for c in estimates.columns if c not in group_keys and c != "_estimate"]
+    return joined.select(*keys, F.coalesce("_exact", "_estimate").alias(name), *extra_names)
 
 
 def approx_two_wheeler_crashes(units: DataFrame) -> DataFrame:
     """Estimated distinct crashes with a motorcycle body style (case-sensitive)."""
     motorcycles = units.where(contains_text("VEH_BODY_STYL_ID", "MOTORCYCLE"))
-    return motorcycles.agg(
-        F.approx_count_distinct("CRASH_ID", DISTINCT_RSD).cast("long").alias("Two_Wheeler_Acccident_Count")
-    )
+    counted = approx_distinct_by_group(motorcycles, [], "CRASH_ID", "n")
+    # An empty input has no group at all; the answer is then 0.
+    return counted.agg(F.coalesce(F.max("n"), F.lit(0)).cast("long").alias("Two_Wheeler_Acccident_Count"))
 
 
 def approx_state_crash_counts(persons: DataFrame) -> DataFrame:
     """Estimated distinct crashes per licence state over non-female person rows; the state set is exact."""
-    return (
-        non_female_state_rows(persons)
-        .groupBy("DRVR_LIC_STATE_ID")
-        .agg(F.approx_count_distinct("CRASH_ID", DISTINCT_RSD).cast("long").alias("Crash_Count"))
-    )
+    return approx_distinct_by_group(non_female_state_rows(persons), ["DRVR_LIC_STATE_ID"], "CRASH_ID", "Crash_Count")
 
 
 def approx_make_crash_counts(units: DataFrame) -> DataFrame:
     """Per make: estimated distinct crashes and the exact unit row count."""
-    return units.groupBy("VEH_MAKE_ID").agg(
-        F.approx_count_distinct("CRASH_ID", DISTINCT_RSD).cast("long").alias("crashes"),
-        F.count(F.lit(1)).alias("units"),
+    return approx_distinct_by_group(
+        units, ["VEH_MAKE_ID"], "CRASH_ID", "crashes", extra=(F.count(F.lit(1)).alias("units"),)
     )
 
 
