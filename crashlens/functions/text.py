@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 # White space recognised by the normalizing functions: ASCII space, tab,
 # line feed, vertical tab, form feed and carriage return.
+WHITESPACE_CHARS = " \t\n\x0b\f\r"
 WHITESPACE_CLASS = "[ \\t\\n\\x0B\\f\\r]"
 
 
@@ -36,7 +37,7 @@ def contains_text_ignore_case(c: str | Column, text: str) -> Column:
 
 def strip_whitespace(c: str | Column) -> Column:
     """Remove leading and trailing white space."""
-    return F.regexp_replace(col_of(c), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    return F.btrim(col_of(c), F.lit(WHITESPACE_CHARS))
 
 
 def normalize_label(c: str | Column) -> Column:
@@ -55,4 +56,4 @@ def normalize_free_text(c: str | Column) -> Column:
 
 def is_blank(c: str | Column) -> Column:
     """True for an empty string or white space only; NULL for NULL."""
-    return col_of(c).rlike(f"^{WHITESPACE_CLASS}*$")
+    return strip_whitespace(c) == F.lit("")

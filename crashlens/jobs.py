@@ -7,8 +7,9 @@ builds one lazy plan and returns the result DataFrame; nothing is collected.
 
 Jobs of the ten report analyses also write their result as CSV into
 ``<out_dir>/<n>`` when ``out_dir`` is given.  Jobs that produce curated tables
-write them (to ``table_path``, or by default under the session's shared
-checkpoint folder) and return the written table.
+write them to ``table_path`` and return the written table; without a path they
+write to a new folder under the session's shared checkpoint folder, so no
+earlier output is ever replaced by accident.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from crashlens.plans.curation import read_keyed_table, write_keyed_table, write_
 from crashlens.plans.report import write_result
 from crashlens.sources.schemas import EXTRACT_NAMES
 from crashlens.sources.tables import read_extract
-from crashlens.storage import shared_path
+from crashlens.storage import fresh_shared_path
 
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -133,7 +134,7 @@ def run_crash_summary(spark: SparkSession, data_dir: str, table_path: str | None
     crashes, units, persons, charges, damages = _tables(
         spark, data_dir, "crashes", "units", "persons", "charges", "damages"
     )
-    path = table_path or shared_path(spark, "tables", "crash_summary")
+    path = table_path or fresh_shared_path(spark, "tables", "crash_summary")
     summary = profiles.crash_summary(crashes, units, persons, charges, damages)
     write_keyed_table(summary, path, "CRASH_ID")
     return read_keyed_table(spark, path, summary.columns)
@@ -220,7 +221,7 @@ def run_endorsement_restriction_summary(spark: SparkSession, data_dir: str) -> D
 def run_crash_latest_version(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Write the curated latest-version crash table and return it."""
     (crashes,) = _tables(spark, data_dir, "crashes")
-    path = table_path or shared_path(spark, "tables", "crash_latest_version")
+    path = table_path or fresh_shared_path(spark, "tables", "crash_latest_version")
     write_latest_crashes(crashes, path)
     return read_keyed_table(spark, path, crashes.columns)
 
@@ -270,7 +271,7 @@ def run_exact_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_dedup_units(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Write the units extract without exact repeats and return it."""
     (units,) = _tables(spark, data_dir, "units")
-    path = table_path or shared_path(spark, "tables", "units_dedup")
+    path = table_path or fresh_shared_path(spark, "tables", "units_dedup")
     write_keyed_table(quality.dedup_units(units), path, "CRASH_ID")
     return read_keyed_table(spark, path, units.columns)
 

@@ -145,3 +145,13 @@ def test_risk_model_scores_every_person_and_beats_chance(sf001):
     assert scored.select("CRASH_ID", "UNIT_NBR", "PRSN_NBR").distinct().count() == distinct_persons
     bounds = scored.agg(F.min("kill_probability"), F.max("kill_probability")).first()
     assert 0.0 <= bounds[0] <= bounds[1] <= 1.0
+
+
+def test_risk_scores_after_observed_metrics(spark, sf001):
+    from pyspark.sql import Observation
+
+    observation = Observation()
+    sf001["damages"].observe(observation, F.count(F.lit(1)).alias("n")).write.format("noop").mode("overwrite").save()
+    assert observation.get["n"] > 0
+    scored = risk_model.fatality_risk_model(sf001["persons"], sf001["units"])
+    assert scored.where(F.col("kill_probability").isNull()).count() == 0
