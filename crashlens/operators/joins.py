@@ -34,14 +34,24 @@ def join_left_outer(left: DataFrame, right: DataFrame, on: Sequence[str] = CRASH
     return left.join(right, list(on), "left")
 
 
+def _distinct_keys(right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The right side's keys, each once.
+
+    Only existence matters to a semi- or anti-join, so duplicates are removed
+    first: partial aggregation collapses a key repeated millions of times to
+    one row per task, and the shuffle it needs is the one the join reuses.
+    """
+    return right.select(*on).distinct()
+
+
 def join_semi(left: DataFrame, right: DataFrame, on: Sequence[str] = CRASH_KEY) -> DataFrame:
     """Left rows that have at least one match; never multiplies rows."""
-    return left.join(right.select(*on), list(on), "left_semi")
+    return left.join(_distinct_keys(right, on), list(on), "left_semi")
 
 
 def join_anti(left: DataFrame, right: DataFrame, on: Sequence[str] = CRASH_KEY) -> DataFrame:
     """Left rows without any match (``NOT EXISTS``, not ``NOT IN``)."""
-    return left.join(right.select(*on), list(on), "left_anti")
+    return left.join(_distinct_keys(right, on), list(on), "left_anti")
 
 
 def join_three_way(

@@ -257,3 +257,23 @@ def test_repeated_persons_double_pair_counts_only(spark, sf001):
     ):
         assert sorted(map(tuple, build(doubled).collect()), key=repr) == sorted(map(tuple, build(persons).collect()), key=repr)
     assert A.no_damage_record_crashes(units, damages).collect() == A.no_damage_record_crashes(units.repartition(3), damages).collect()
+
+
+def test_size_checked_broadcast_join_both_paths(spark):
+    from crashlens.operators.joins import join_small
+
+    big = spark.range(100).withColumnRenamed("id", "CRASH_ID")
+    small = spark.createDataFrame([(1, "a"), (2, "b")], "CRASH_ID long, tag string")
+    broadcast = join_small(big, small, max_rows=10)
+    shuffled = join_small(big, small, max_rows=1)
+    assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, shuffled.collect())) == [(1, "a"), (2, "b")]
+
+
+def test_semi_and_anti_joins_ignore_repeated_keys(spark):
+    from crashlens.operators.joins import join_anti, join_semi
+
+    left = spark.createDataFrame([(1, "x"), (2, "y"), (3, "z")], "CRASH_ID long, v string")
+    right = spark.createDataFrame([(1,)] * 50 + [(3,)], "CRASH_ID long")
+    assert sorted(r.v for r in join_semi(left, right).collect()) == ["x", "z"]
+    assert [r.v for r in join_anti(left, right).collect()] == ["y"]
