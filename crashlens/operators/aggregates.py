@@ -59,3 +59,27 @@ def count_distinct_where(predicate: Column, *columns: str | Column) -> Column:
     if len(cols) == 1:
         return F.count_distinct(F.when(predicate, cols[0]))
     return F.count_distinct(F.when(predicate, F.struct(*cols)))
+
+
+def distinct_with_flag(
+    df: DataFrame,
+    keys: Sequence[str],
+    distinct: Sequence[str],
+    flag: Column,
+    count_name: str,
+    flagged_name: str,
+) -> DataFrame:
+    """Per group: distinct ``distinct`` tuples, and how many of them have a row where ``flag`` holds.
+
+    A NULL inside a tuple counts as a value here, so use it on key columns
+    that are never NULL.
+
+    Two rounds of partial-then-final aggregation (per tuple, then per group)
+    instead of two distinct aggregates in one, which Spark would plan by
+    duplicating every input row.
+    """
+    per_tuple = df.groupBy(*keys, *distinct).agg(F.max(F.coalesce(flag, F.lit(False))).alias("_flag"))
+    return per_tuple.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias(count_name),
+        F.count(F.when(F.col("_flag"), F.lit(1))).alias(flagged_name),
+    )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.codes import age_band, valid_vin, zip5
 from crashlens.functions.numbers import cast_int
 from crashlens.functions.text import normalize_free_text, normalize_label
-from crashlens.operators.aggregates import count_distinct_where, sum_or_zero
+from crashlens.operators.aggregates import distinct_with_flag, sum_or_zero
 from crashlens.operators.filters import not_equal
 from crashlens.operators.joins import UNIT_KEY, join_anti, join_semi
 from crashlens.operators.ranking import rank_desc
@@ -87,9 +87,8 @@ def crash_summary(
         F.max(F.coalesce(F.upper("VEH_BODY_STYL_ID").contains("MOTORCYCLE"), F.lit(False))).alias("motorcycle"),
         F.max(F.coalesce(F.col("VEH_HNR_FL") == "Y", F.lit(False))).alias("hit_and_run"),
     )
-    person_part = persons.groupBy("CRASH_ID").agg(
-        F.count_distinct("UNIT_NBR", "PRSN_NBR").alias("persons_n"),
-        count_distinct_where(F.col("PRSN_INJRY_SEV_ID") == KILLED, "UNIT_NBR", "PRSN_NBR").alias("killed"),
+    person_part = distinct_with_flag(
+        persons, ["CRASH_ID"], ["UNIT_NBR", "PRSN_NBR"], F.col("PRSN_INJRY_SEV_ID") == KILLED, "persons_n", "killed"
     )
     charge_part = charges.distinct().groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("charges_n"))
     damage_part = damages.distinct().groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("damages_n"))
@@ -292,13 +291,13 @@ FROM persons WHERE DRVR_LIC_STATE_ID IS NOT NULL GROUP BY DRVR_LIC_STATE_ID
 
 def unlicensed_driver_share_by_state(persons: DataFrame) -> DataFrame:
     """Per licence state (sentinels included): crashes, crashes with an unlicensed driver, share."""
-    counts = (
-        persons.where(F.col("DRVR_LIC_STATE_ID").isNotNull())
-        .groupBy("DRVR_LIC_STATE_ID")
-        .agg(
-            F.count_distinct("CRASH_ID").alias("crashes"),
-            count_distinct_where(F.col("DRVR_LIC_TYPE_ID") == "UNLICENSED", "CRASH_ID").alias("unlicensed_crashes"),
-        )
+    counts = distinct_with_flag(
+        persons.where(F.col("DRVR_LIC_STATE_ID").isNotNull()),
+        ["DRVR_LIC_STATE_ID"],
+        ["CRASH_ID"],
+        F.col("DRVR_LIC_TYPE_ID") == "UNLICENSED",
+        "crashes",
+        "unlicensed_crashes",
     )
     return counts.withColumn("unlicensed_share", F.col("unlicensed_crashes") / F.col("crashes"))
 
@@ -353,9 +352,8 @@ def motorcycle_helmet_fatalities(persons: DataFrame, units: DataFrame) -> DataFr
     """Motorcycle riders per helmet status, how many were killed, and the killed share."""
     motorcycles = units.where(normalize_label("VEH_BODY_STYL_ID").contains("MOTORCYCLE")).select(*UNIT_KEY)
     riders = join_semi(persons, motorcycles, UNIT_KEY)
-    counts = riders.groupBy("PRSN_HELMET_ID").agg(
-        F.count_distinct(*PERSON_KEY).alias("riders"),
-        count_distinct_where(F.col("PRSN_INJRY_SEV_ID") == KILLED, *PERSON_KEY).alias("killed"),
+    counts = distinct_with_flag(
+        riders, ["PRSN_HELMET_ID"], list(PERSON_KEY), F.col("PRSN_INJRY_SEV_ID") == KILLED, "riders", "killed"
     )
     return counts.withColumn("killed_share", F.col("killed") / F.col("riders"))
 
