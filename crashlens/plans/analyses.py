@@ -178,9 +178,9 @@ def licence_charge_crashes(charges: DataFrame, charge_text: str = "LICENSE") ->
 
 def hit_and_run_crashes(units: DataFrame, charges: DataFrame, charge_text: str = "LICENSE") -> DataFrame:
     """Distinct crashes with a ``VEH_HNR_FL = 'Y'`` unit and no charge mentioning a licence."""
-    hnr = units.where(F.col("VEH_HNR_FL") == "Y").select("CRASH_ID")
+    hnr = units.where(F.col("VEH_HNR_FL") == "Y").select("CRASH_ID").distinct()
     kept = join_anti(hnr, licence_charge_crashes(charges, charge_text))
-    return count_distinct(kept, "CRASH_ID", "HNR_CRASH")
+    return kept.agg(F.count(F.lit(1)).alias("HNR_CRASH"))
 
 
 # --- 5: licence state with most crashes among non-female person rows ----------
@@ -362,8 +362,8 @@ def no_damage_record_crashes(
     heavy = one_of(damage_columns[0], *HEAVY_DAMAGE)
     for column in damage_columns[1:]:
         heavy = heavy | one_of(column, *HEAVY_DAMAGE)
-    insured = units.where(not_equal("FIN_RESP_TYPE_ID", "NA") & heavy).select("CRASH_ID")
-    return count_distinct(join_anti(insured, damages), "CRASH_ID", "NO_DAMAGE_CRASH")
+    insured = units.where(not_equal("FIN_RESP_TYPE_ID", "NA") & heavy).select("CRASH_ID").distinct()
+    return join_anti(insured, damages).agg(F.count(F.lit(1)).alias("NO_DAMAGE_CRASH"))
 
 
 def no_damage_record_crashes_both_scales(units: DataFrame, damages: DataFrame) -> DataFrame:
@@ -440,8 +440,9 @@ def speeding_makes(
         candidates = join_semi(candidates, states, ("VEH_LIC_STATE_ID",))
     speeding = charges.where(contains_text("CHARGE", "SPEED")).select("CRASH_ID")
     licensed = persons.where(not_equal("DRVR_LIC_TYPE_ID", "UNLICENSED")).select("CRASH_ID")
-    qualifying = join_semi(join_semi(candidates, speeding), licensed)
-    counts = qualifying.groupBy("VEH_MAKE_ID").agg(F.count_distinct("CRASH_ID").alias("Crash_Count"))
+    crash_makes = candidates.select("CRASH_ID", "VEH_MAKE_ID").distinct()
+    qualifying = join_semi(join_semi(crash_makes, speeding), licensed)
+    counts = qualifying.groupBy("VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("Crash_Count"))
     return top_k(counts, "Crash_Count", k, "VEH_MAKE_ID")
 
 

@@ -245,9 +245,9 @@ GROUP BY u.VEH_LIC_STATE_ID
 
 def hit_and_run_by_vehicle_state(units: DataFrame, charges: DataFrame) -> DataFrame:
     """Hit-and-run crashes without a licence charge, per plate state of the hit-and-run unit."""
-    hnr = units.where(F.col("VEH_HNR_FL") == "Y").select("CRASH_ID", "VEH_LIC_STATE_ID")
+    hnr = units.where(F.col("VEH_HNR_FL") == "Y").select("CRASH_ID", "VEH_LIC_STATE_ID").distinct()
     kept = join_anti(hnr, licence_charge_crashes(charges))
-    return kept.groupBy("VEH_LIC_STATE_ID").agg(F.count_distinct("CRASH_ID").alias("HNR_CRASH"))
+    return kept.groupBy("VEH_LIC_STATE_ID").agg(F.count(F.lit(1)).alias("HNR_CRASH"))
 
 
 # --- airbag_severity_counts ---------------------------------------------------

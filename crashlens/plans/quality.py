@@ -87,9 +87,9 @@ def orphan_child_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows whose crash has no crash report, or whose unit has no units row.
 
     The parent key sets are computed once per plan and reused by every check
-    (Spark reuses the identical exchange).  Each check is an anti-join, so a
-    child key repeated millions of times is matched once per partition rather
-    than paired.
+    (Spark reuses the identical exchange).  Each child table is first reduced
+    to its keys with row counts, then anti-joined, so a key repeated millions
+    of times is one row in the join; the counts are summed afterwards.
     """
     crash_ids = tables["crashes"].select(*CRASH_KEY).distinct()
     unit_ids = tables["units"].select(*UNIT_KEY).distinct()
@@ -99,9 +99,11 @@ def orphan_child_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
         ("no_unit", NO_UNIT_CHECKED, unit_ids, UNIT_KEY),
     ):
         for name in names:
-            orphans = join_anti(tables[name].select(*key), parents, key)
+            # Child keys with their row counts: a key repeated millions of times is one row here.
+            keyed = tables[name].groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"))
+            orphans = join_anti(keyed, parents, key)
             parts.append(
-                orphans.agg(F.count(F.lit(1)).alias("rows")).select(
+                orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("rows")).select(
                     F.lit(name).alias("table_name"), F.lit(check).alias("check"), "rows"
                 )
             )
