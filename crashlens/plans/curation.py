@@ -6,13 +6,14 @@ buckets that an incoming extract touches and reads only those buckets back.
 Writes use Spark's rebalance hint, which lets adaptive execution split large
 buckets over several tasks and files instead of one task per bucket.  A merge:
 
-1. the extract is reduced to its newest row per crash;
-2. the stored rows of the touched buckets are read (partition pruning);
-3. both are combined, newest version winning (ties are identical copies);
-4. the result is checkpointed to the shared folder, cutting its lineage from
-   the files about to be replaced;
-5. the touched buckets are overwritten in one job commit
-   (``partitionOverwriteMode=dynamic``).
+1. the extract is reduced to its newest row per crash and staged in the
+   shared folder;
+2. the touched bucket ids (at most ``buckets`` integers) select the stored
+   partitions to read, so untouched buckets are never scanned;
+3. both are combined, newest version winning (ties are identical copies), and
+   staged again, cutting the lineage from the files about to be replaced;
+4. the touched buckets are overwritten in one job commit
+   (``partitionOverwriteMode=dynamic``), and the staging folder is removed.
 
 Applying an extract twice gives the same table, so a failed or repeated merge
 is repaired by running it again.
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from crashlens.plans.timeline import latest_versions
 from crashlens.sources.schemas import CRASHES
-from crashlens.storage import ensure_checkpoint_dir
+from crashlens.storage import fresh_shared_path, remove_own_path
 
 BUCKET_COLUMN = "key_bucket"
 DEFAULT_BUCKETS = 64
@@ -73,21 +74,30 @@ def merge_crash_extract(
     An incoming row replaces the stored row only if its ``LAST_UPDT_TS`` is
     greater; new crashes are inserted; nothing is deleted.
     """
-    ensure_checkpoint_dir(spark)
     columns = [f.name for f in CRASHES.fields]
-    incoming = latest_versions(extract.select(columns)).withColumn(BUCKET_COLUMN, key_bucket("CRASH_ID", buckets))
-    touched = incoming.select(BUCKET_COLUMN).distinct()
-    stored = spark.read.parquet(path).join(touched, BUCKET_COLUMN, "left_semi")
-    combined = stored.select(columns).unionByName(incoming.select(columns))
-    merged = latest_versions(combined).withColumn(BUCKET_COLUMN, key_bucket("CRASH_ID", buckets))
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.hint("rebalance", BUCKET_COLUMN)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COLUMN)
-        .parquet(path)
-    )
+    staging = fresh_shared_path(spark, "merge-staging")
+    try:
+        incoming = latest_versions(extract.select(columns)).withColumn(BUCKET_COLUMN, key_bucket("CRASH_ID", buckets))
+        incoming.write.parquet(f"{staging}/incoming")
+        incoming = spark.read.parquet(f"{staging}/incoming")
+        # At most ``buckets`` small integers: safe to bring to the driver for static partition pruning.
+        touched = [r[0] for r in incoming.select(BUCKET_COLUMN).distinct().collect()]
+        if not touched:
+            return
+        stored = spark.read.parquet(path).where(F.col(BUCKET_COLUMN).isin(touched))
+        combined = stored.select(columns).unionByName(incoming.select(columns))
+        merged = latest_versions(combined).withColumn(BUCKET_COLUMN, key_bucket("CRASH_ID", buckets))
+        merged.write.parquet(f"{staging}/merged")
+        (
+            spark.read.parquet(f"{staging}/merged")
+            .hint("rebalance", BUCKET_COLUMN)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET_COLUMN)
+            .parquet(path)
+        )
+    finally:
+        remove_own_path(spark, staging)
 
 
 def merge_crash_batch(spark: SparkSession, path: str, batch: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:

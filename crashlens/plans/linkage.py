@@ -9,9 +9,9 @@ crash.  The components of the star graph are the same.
 Components are found with the alternating Large-Star / Small-Star algorithm
 (Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014),
 which converges in O(log^2 n) rounds.  Each round is a few aggregations and
-joins on the node key; every round's edges are checkpointed to the shared
-folder so lineage stays short and a lost executor only costs the current
-round.  When done, every node points at the smallest node of its component.
+joins on the node key; every round's edges are written to the shared folder
+so lineage stays short and a lost executor only costs the current round.
+When done, every node points at the smallest node of its component.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.codes import valid_vin
-from crashlens.storage import ensure_checkpoint_dir
+from crashlens.storage import fresh_shared_path, remove_own_path
 
 
 def vin_crash_edges(units: DataFrame) -> DataFrame:
@@ -64,13 +64,23 @@ def _converged(edges: DataFrame) -> bool:
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Map every node of ``edges`` to the smallest node of its component.
 
-    Returns ``(node, component)`` for nodes that have at least one edge.
+    Returns ``(node, component)`` for nodes that have at least one edge.  Each
+    round's edges are written to a folder of this run under the shared folder
+    and read back, which cuts the lineage; a round's folder is removed once
+    the next round is written, and the last one backs the result.
     """
     spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    current = edges.select("src", "dst").where(F.col("src") != F.col("dst")).checkpoint()
-    for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
+    root = fresh_shared_path(spark, "components")
+
+    def materialize(df: DataFrame, round_no: int) -> DataFrame:
+        path = f"{root}/round-{round_no}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    current = materialize(edges.select("src", "dst").where(F.col("src") != F.col("dst")), 0)
+    for round_no in range(1, max_rounds + 1):
+        current = materialize(_small_star(_large_star(current)), round_no)
+        remove_own_path(spark, f"{root}/round-{round_no - 1}")
         if _converged(current):
             break
     else:
