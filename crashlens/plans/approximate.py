@@ -45,12 +45,12 @@ def approx_distinct_by_group(
     """Distinct ``value`` per group of ``keys`` (NULL keys form groups), estimated for large groups.
 
     Large groups get the HyperLogLog++ estimate; groups estimated below
-    ``exact_below`` get their exact count.  With no keys the whole input is
-    one group (and no row comes back for an empty input).  ``extra``
-    aggregates are computed in the same pass as the estimates.
+    ``exact_below`` get their exact count.  ``extra`` aggregates are computed
+    in the same pass as the estimates.  See :func:`approx_distinct` for the
+    whole input as one group.
     """
-    group_keys = keys or ["_all"]
-    rows = df if keys else df.withColumn("_all", F.lit(0))
+    group_keys = list(keys)
+    rows = df
     estimates = rows.groupBy(*group_keys).agg(
         F.approx_count_distinct(value, DISTINCT_RSD).cast("long").alias("_estimate"), *extra
     )
@@ -67,12 +67,22 @@ def approx_distinct_by_group(
     return joined.select(*keys, F.coalesce("_exact", "_estimate").alias(name), *extra_names)
 
 
+def approx_distinct(df: DataFrame, value: str, name: str, exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Distinct ``value`` over the whole input: one row, 0 when empty.
+
+    The estimate is a scalar subquery; only if it is below ``exact_below`` do
+    the rows pass the filter into an exact count, so a large input is counted
+    by the sketch alone.
+    """
+    estimate = df.agg(F.approx_count_distinct(value, DISTINCT_RSD).cast("long")).scalar()
+    exact = df.where(estimate < F.lit(exact_below)).agg(F.count_distinct(value).alias("_exact"))
+    return exact.select(F.when(estimate < F.lit(exact_below), F.col("_exact")).otherwise(estimate).alias(name))
+
+
 def approx_two_wheeler_crashes(units: DataFrame) -> DataFrame:
     """Estimated distinct crashes with a motorcycle body style (case-sensitive)."""
     motorcycles = units.where(contains_text("VEH_BODY_STYL_ID", "MOTORCYCLE"))
-    counted = approx_distinct_by_group(motorcycles, [], "CRASH_ID", "n")
-    # An empty input has no group at all; the answer is then 0.
-    return counted.agg(F.coalesce(F.max("n"), F.lit(0)).cast("long").alias("Two_Wheeler_Acccident_Count"))
+    return approx_distinct(motorcycles, "CRASH_ID", "Two_Wheeler_Acccident_Count")
 
 
 def approx_state_crash_counts(persons: DataFrame) -> DataFrame:
