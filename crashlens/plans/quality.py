@@ -57,7 +57,7 @@ def exact_duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def exact_duplicate_rows_sql(tables: list[str]) -> str:
-    """Reference SQL for :func:`exact_duplicate_rows` over the named tables."""
+    """The result of :func:`exact_duplicate_rows` stated in SQL, over the named tables."""
     return "\nUNION ALL\n".join(
         f"SELECT '{t}' AS table_name, (SELECT COUNT(*) FROM {t}) AS \"rows\", "
         f"(SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows, "
@@ -210,7 +210,7 @@ def sentinel_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def sentinel_profile_sql(schemas: Mapping[str, T.StructType]) -> str:
-    """Reference SQL for :func:`sentinel_profile` over tables with the given schemas."""
+    """The result of :func:`sentinel_profile` stated in SQL, over tables with the given schemas."""
     parts = []
     for t, schema in schemas.items():
         for f in schema.fields:

@@ -1,7 +1,7 @@
 """Hand-sized inputs for the corner cases of the ten analyses and their variants.
 
 Rows are built in memory with the declared extract schemas; unspecified
-columns are NULL.
+columns are NULL.  Every row here is made up for the tests.
 """
 
 from __future__ import annotations
