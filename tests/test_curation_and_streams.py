@@ -131,3 +131,48 @@ def test_watermark_drops_late_reports(spark, scratch_dir):
     S.start_windowed_crash_counts(spark, source, fresh(scratch_dir, "c6"), out, lateness="2 days").awaitTermination()
     got = sorted((r.window_start.isoformat(), r.crashes) for r in spark.read.parquet(out).collect())
     assert got == [("2024-01-01T10:00:00", 2), ("2024-01-10T09:00:00", 2)]
+
+
+def test_replayed_upsert_batch_changes_nothing(spark, scratch_dir, sf001):
+    crashes = sf001["crashes"]
+    source, checkpoint, table = (fresh(scratch_dir, n) for n in ("replay_src", "replay_ckpt", "replay_table"))
+    tagged = crashes.withColumn("_s", F.pmod(F.xxhash64("CRASH_ID", "LAST_UPDT_TS"), F.lit(2)))
+    for i in (0, 1):
+        tagged.where(F.col("_s") == i).drop("_s").coalesce(1).write.mode("append").parquet(source)
+        time.sleep(1.1)
+    S.start_crash_upsert(spark, source, checkpoint, table).awaitTermination()
+    expected = rows_of(read_keyed_table(spark, table, crashes.columns))
+    # Forget that the last batch was committed, as after a failure between the sink and the commit.
+    commits = os.path.join(checkpoint, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    for marker in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, marker)):
+            os.remove(os.path.join(commits, marker))
+    query = S.start_crash_upsert(spark, source, checkpoint, table)
+    query.awaitTermination()
+    assert query.lastProgress is not None and query.lastProgress["batchId"] == int(last)
+    assert rows_of(read_keyed_table(spark, table, crashes.columns)) == expected
+
+
+def test_rerunning_the_curated_table_job_leaves_it_unchanged(spark, scratch_dir):
+    from crashlens.jobs import run_crash_latest_version
+
+    path = fresh(scratch_dir, "latest_table")
+    first = rows_of(run_crash_latest_version(spark, data_dir("sf0.01"), table_path=path))
+    second = rows_of(run_crash_latest_version(spark, data_dir("sf0.01"), table_path=path))
+    assert first == second == duckdb_rows(data_dir("sf0.01"), LATEST_CRASHES_SQL)
+
+
+def test_results_ignore_partitioning_and_row_order(spark, sf001):
+    shuffled = {name: df.repartition(7).orderBy(F.rand(seed=3)) for name, df in sf001.items()}
+    from crashlens.plans import profiles as P
+    from crashlens.plans import timeline as TL
+
+    for build in (
+        lambda t: A.top_ethnicity_by_make(t["persons"], t["units"]),
+        lambda t: A.casualty_rank_makes(t["units"]),
+        lambda t: A.speeding_makes(t["units"], t["persons"], t["charges"]),
+        lambda t: P.make_casualty_totals(t["units"]),
+        lambda t: TL.crash_latest_version(t["crashes"]),
+    ):
+        assert rows_of(build(shuffled)) == rows_of(build(sf001))
