@@ -48,6 +48,12 @@ def test_load_binds_by_header_and_keeps_text(spark, scratch_dir):
     assert got[7].PRSN_GNDR_ID is None
 
 
+def test_header_names_match_without_case(spark, scratch_dir):
+    path = write_text(fresh(scratch_dir, "lower_csv"), "crash_id,Drvr_Zip\n5,01234\n")
+    row = load_csv(spark, path, PERSONS).first()
+    assert row.CRASH_ID == 5 and row.DRVR_ZIP == "01234"
+
+
 def test_loader_never_infers_types(spark, scratch_dir):
     path = write_text(fresh(scratch_dir, "zip_csv"), "DRVR_ZIP,CRASH_ID\n01234,1\n00000,2\n")
     df = load_csv(spark, path, PERSONS)
