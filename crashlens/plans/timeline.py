@@ -25,6 +25,15 @@ SELECT * FROM crashes
 QUALIFY ROW_NUMBER() OVER (PARTITION BY CRASH_ID ORDER BY LAST_UPDT_TS DESC) = 1
 """
 
+# The curated table as plain rows, timestamps given as UTC wall-clock values.
+CRASH_LATEST_VERSION_SQL = f"""
+SELECT * REPLACE (
+  CRASH_TS AT TIME ZONE 'UTC' AS CRASH_TS,
+  RPT_RECEIVED_TS AT TIME ZONE 'UTC' AS RPT_RECEIVED_TS,
+  LAST_UPDT_TS AT TIME ZONE 'UTC' AS LAST_UPDT_TS
+) FROM ({LATEST_CRASHES_SQL})
+"""
+
 
 def latest_versions(crashes: DataFrame, key: str = "CRASH_ID", version: str = "LAST_UPDT_TS") -> DataFrame:
     """The row with the greatest ``version`` per ``key``, all columns unchanged.

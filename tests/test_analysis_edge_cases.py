@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import pytest
 from helpers import assert_same_rows
+from pyspark.sql import functions as F
 
 from crashlens.plans import analyses as A
 from crashlens.sources.schemas import EXTRACT_SCHEMAS
@@ -277,3 +278,35 @@ def test_semi_and_anti_joins_ignore_repeated_keys(spark):
     right = spark.createDataFrame([(1,)] * 50 + [(3,)], "CRASH_ID long")
     assert sorted(r.v for r in join_semi(left, right).collect()) == ["x", "z"]
     assert [r.v for r in join_anti(left, right).collect()] == ["y"]
+
+
+def test_hot_crash_key_matches_plain_join(spark):
+    # Made-up extracts where one crash holds a third of all person and unit rows.
+    hot_persons = [
+        {"CRASH_ID": 1, "UNIT_NBR": i % 40, "PRSN_NBR": i, "PRSN_ETHNICITY_ID": ("WHITE", "BLACK", "HISPANIC")[i % 3],
+         "PRSN_AIRBAG_ID": "NOT DEPLOYED", "PRSN_INJRY_SEV_ID": "KILLED" if i % 7 == 0 else "NOT INJURED"}
+        for i in range(2000)
+    ]
+    other_persons = [
+        {"CRASH_ID": c, "UNIT_NBR": 1, "PRSN_NBR": 1, "PRSN_ETHNICITY_ID": "WHITE" if c % 2 else None,
+         "PRSN_AIRBAG_ID": "NOT DEPLOYED", "PRSN_INJRY_SEV_ID": "KILLED"}
+        for c in range(2, 4002)
+    ]
+    hot_units = [{"CRASH_ID": 1, "UNIT_NBR": i, "VEH_MAKE_ID": ("FORD", "NA", None, "DODGE")[i % 4]} for i in range(40)]
+    other_units = [{"CRASH_ID": c, "UNIT_NBR": 1, "VEH_MAKE_ID": f"M{c % 13}"} for c in range(2, 82)]
+    persons = table(spark, "persons", hot_persons + other_persons).repartition(8)
+    units = table(spark, "units", hot_units + other_units).repartition(8)
+
+    pairs = persons.join(units, "CRASH_ID")
+    killed = pairs.where(
+        (F.col("PRSN_AIRBAG_ID") == "NOT DEPLOYED") & (F.col("PRSN_INJRY_SEV_ID") == "KILLED") & (F.col("VEH_MAKE_ID") != "NA")
+    )
+    plain_dth = killed.groupBy("VEH_MAKE_ID").count().orderBy(F.desc("count"), F.asc("VEH_MAKE_ID")).limit(5)
+    assert_same_rows(A.no_airbag_death_makes(persons, units), [tuple(r) for r in plain_dth.collect()])
+
+    counts = [tuple(r) for r in pairs.groupBy("VEH_MAKE_ID", "PRSN_ETHNICITY_ID").count().collect()]
+    best = {}
+    for make, _, n in counts:
+        best[make] = max(best.get(make, 0), n)
+    expected = [(make, eth) for make, eth, n in counts if n == best[make]]
+    assert_same_rows(A.top_ethnicity_by_make(persons, units), expected)

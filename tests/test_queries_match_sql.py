@@ -99,7 +99,7 @@ CASES = {
         lambda t: P.endorsement_restriction_summary(t["endorsements"], t["restrictions"]),
         P.ENDORSEMENT_RESTRICTION_SUMMARY_SQL,
     ),
-    "crash_latest_version": (lambda t: TL.crash_latest_version(t["crashes"]), TL.LATEST_CRASHES_SQL),
+    "crash_latest_version": (lambda t: TL.crash_latest_version(t["crashes"]), TL.CRASH_LATEST_VERSION_SQL),
     "monthly_crash_trend": (lambda t: TL.monthly_crash_trend(t["crashes"]), TL.MONTHLY_CRASH_TREND_SQL),
     "late_report_counts": (lambda t: TL.late_report_counts(t["crashes"]), TL.LATE_REPORT_COUNTS_SQL),
     "hourly_crash_profile": (lambda t: TL.hourly_crash_profile(t["crashes"]), TL.HOURLY_CRASH_PROFILE_SQL),
