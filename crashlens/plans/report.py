@@ -13,6 +13,7 @@ computed twice.  The staging folder is removed when the report is done.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -75,19 +76,28 @@ def write_result(df: DataFrame, path: str) -> int:
     return int(observation.get["rows"])
 
 
-def run_analyses(tables: Tables, out_dir: str) -> list[tuple[str, str, int]]:
-    """Run the ten analyses over ``tables`` and write each to its numbered folder."""
-    written = []
-    for folder, name, analysis in REPORT_ANALYSES:
-        rows = write_result(analysis(tables), f"{out_dir.rstrip('/')}/{folder}")
-        written.append((folder, name, rows))
-    return written
+def run_analyses(tables: Tables, out_dir: str, concurrent_jobs: int = 4) -> list[tuple[str, str, int]]:
+    """Run the ten analyses over ``tables`` and write each to its numbered folder.
+
+    The ten writes are independent Spark jobs; up to ``concurrent_jobs`` of them
+    are submitted at once from driver threads, so small analyses fill the
+    cluster together instead of leaving it idle one after another.  The
+    manifest keeps report order.
+    """
+
+    def run(entry: tuple[str, str, Callable[[Tables], DataFrame]]) -> tuple[str, str, int]:
+        folder, name, analysis = entry
+        return folder, name, write_result(analysis(tables), f"{out_dir.rstrip('/')}/{folder}")
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+        return list(pool.map(run, REPORT_ANALYSES))
 
 
 def crash_batch_report(
     spark: SparkSession,
     table_paths: Mapping[str, str],
     out_dir: str,
+    concurrent_jobs: int = 4,
     **csv_options: str,
 ) -> DataFrame:
     """Read the four CSV extracts, write the ten results and return the manifest.
@@ -103,7 +113,7 @@ def crash_batch_report(
             location = f"{staging}/{name}"
             load_extract_csv(spark, table_paths[name], name, **csv_options).write.parquet(location)
             staged[name] = spark.read.parquet(location)
-        written = run_analyses(staged, out_dir)
+        written = run_analyses(staged, out_dir, concurrent_jobs)
     finally:
         remove_own_path(spark, staging)
     return spark.createDataFrame(written, MANIFEST_SCHEMA)
