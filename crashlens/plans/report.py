@@ -107,12 +107,15 @@ def crash_batch_report(
     name, analysis name and the number of data rows written.
     """
     staging = fresh_shared_path(spark, "report-staging")
+
+    def stage(name: str) -> tuple[str, DataFrame]:
+        location = f"{staging}/{name}"
+        load_extract_csv(spark, table_paths[name], name, **csv_options).write.parquet(location)
+        return name, spark.read.parquet(location)
+
     try:
-        staged = {}
-        for name in REPORT_INPUTS:
-            location = f"{staging}/{name}"
-            load_extract_csv(spark, table_paths[name], name, **csv_options).write.parquet(location)
-            staged[name] = spark.read.parquet(location)
+        with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+            staged = dict(pool.map(stage, REPORT_INPUTS))
         written = run_analyses(staged, out_dir, concurrent_jobs)
     finally:
         remove_own_path(spark, staging)
