@@ -144,3 +144,15 @@ def test_flagship_at_smallest_scale(spark):
     result = run_no_airbag_death_makes(spark, data_dir("sf0.001"))
     assert result.columns == ["VEH_MAKE_ID", "TOT_DTH"]
     assert rows_of(result) == duckdb_rows(data_dir("sf0.001"), A.NO_AIRBAG_DEATH_MAKES_SQL)
+
+
+@pytest.mark.parametrize("name", ["monthly_crash_trend", "hourly_crash_profile", "late_report_counts", "fatal_makes_by_year"])
+def test_calendar_parts_ignore_session_time_zone(spark, sf001, name):
+    build, sql = CASES[name]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        got = rows_of(build(sf001))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == duckdb_rows(data_dir("sf0.01"), sql)
