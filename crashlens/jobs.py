@@ -256,6 +256,11 @@ def run_crash_severity_mismatch(spark: SparkSession, data_dir: str) -> DataFrame
     return timeline.crash_severity_mismatch(crashes, persons)
 
 
+def run_county_month_crash_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    crashes, charges = _tables(spark, data_dir, "crashes", "charges")
+    return timeline.county_month_crash_trend(crashes, charges)
+
+
 def run_fatal_makes_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     crashes, units, persons = _tables(spark, data_dir, "crashes", "units", "persons")
     return timeline.fatal_makes_by_year(crashes, units, persons)

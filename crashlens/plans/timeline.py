@@ -245,3 +245,41 @@ def fatal_makes_by_year(crashes: DataFrame, units: DataFrame, persons: DataFrame
     return credited.groupBy("crash_year", "VEH_MAKE_ID").agg(
         count_distinct_where(F.lit(True), *UNIT_KEY, "PRSN_NBR").alias("killed")
     )
+
+
+# --- county_month_crash_trend -------------------------------------------------
+
+COUNTY_MONTH_CRASH_TREND_SQL = f"""
+WITH latest AS ({LATEST_CRASHES_SQL}),
+speeding AS (SELECT DISTINCT CRASH_ID FROM charges WHERE upper(CHARGE) LIKE '%SPEED%')
+SELECT l.CNTY_NAME, CAST(date_trunc('month', l.CRASH_TS AT TIME ZONE 'UTC') AS DATE) AS month,
+       COUNT(*) AS crashes,
+       COUNT(*) FILTER (WHERE l.CRASH_SEV_ID = 'K - FATAL INJURY') AS fatal_crashes,
+       CAST(COALESCE(SUM(l.DEATH_CNT), 0) AS BIGINT) AS deaths,
+       COUNT(s.CRASH_ID) AS speeding_crashes
+FROM latest l LEFT JOIN speeding s ON s.CRASH_ID = l.CRASH_ID
+GROUP BY 1, 2
+"""
+
+
+def county_month_crash_trend(crashes: DataFrame, charges: DataFrame) -> DataFrame:
+    """Per county (NULL its own row) and UTC crash month: crashes, fatal crashes, deaths and speeding crashes.
+
+    Latest report versions only; a crash is speeding when any of its charges
+    mentions speed in any letter case.  The speeding crash keys are reduced
+    to distinct keys before the join, so the join never multiplies crashes.
+    """
+    latest = _latest(crashes, "CNTY_NAME", "CRASH_TS", "CRASH_SEV_ID", "DEATH_CNT")
+    speeding = (
+        charges.where(contains_text_ignore_case("CHARGE", "SPEED"))
+        .select("CRASH_ID")
+        .distinct()
+        .withColumn("_speeding", F.lit(True))
+    )
+    flagged = latest.join(speeding, "CRASH_ID", "left")
+    return flagged.groupBy("CNTY_NAME", utc_month("CRASH_TS").alias("month")).agg(
+        F.count(F.lit(1)).alias("crashes"),
+        count_where(F.col("CRASH_SEV_ID") == FATAL_SEVERITY).alias("fatal_crashes"),
+        sum_or_zero("DEATH_CNT").alias("deaths"),
+        F.count("_speeding").alias("speeding_crashes"),
+    )

@@ -116,6 +116,10 @@ CASES = {
         lambda t: TL.fatal_makes_by_year(t["crashes"], t["units"], t["persons"]),
         TL.FATAL_MAKES_BY_YEAR_SQL,
     ),
+    "county_month_crash_trend": (
+        lambda t: TL.county_month_crash_trend(t["crashes"], t["charges"]),
+        TL.COUNTY_MONTH_CRASH_TREND_SQL,
+    ),
     "exact_duplicate_rows": (lambda t: Q.exact_duplicate_rows(t), Q.exact_duplicate_rows_sql(list(EXTRACT_NAMES))),
     "dedup_units": (lambda t: Q.dedup_units(t["units"]), Q.DEDUP_UNITS_SQL),
     "orphan_child_rows": (lambda t: Q.orphan_child_rows(t), Q.ORPHAN_CHILD_ROWS_SQL),
