@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.text import contains_text_ignore_case
 from crashlens.functions.time import utc_hour, utc_month, utc_weekday, utc_year
-from crashlens.operators.aggregates import count_distinct_where, count_where, sum_or_zero
+from crashlens.operators.aggregates import count_where, sum_or_zero
 from crashlens.operators.joins import UNIT_KEY
 
 FATAL_SEVERITY = "K - FATAL INJURY"
@@ -243,7 +243,7 @@ def fatal_makes_by_year(crashes: DataFrame, units: DataFrame, persons: DataFrame
     )
     credited = killed.join(unit_make, list(UNIT_KEY), "inner").join(years, "CRASH_ID", "inner")
     return credited.groupBy("crash_year", "VEH_MAKE_ID").agg(
-        count_distinct_where(F.lit(True), *UNIT_KEY, "PRSN_NBR").alias("killed")
+        F.count_distinct(*UNIT_KEY, "PRSN_NBR").alias("killed")
     )
 
 
