@@ -105,11 +105,8 @@ def crash_summary(
     for part in parts[1:]:
         stacked = stacked.unionByName(part)
     return stacked.groupBy("CRASH_ID").agg(
-        F.max("has_header").alias("has_header"),
-        *[F.sum(c).cast("long").alias(c) for c in _SUMMARY_COUNTS if c != "killed"],
-        F.sum("killed").cast("long").alias("killed"),
-        F.max("motorcycle").alias("motorcycle"),
-        F.max("hit_and_run").alias("hit_and_run"),
+        *[F.sum(c).cast("long").alias(c) for c in _SUMMARY_COUNTS],
+        *[F.max(c).alias(c) for c in _SUMMARY_FLAGS],
     ).select("CRASH_ID", "has_header", *_SUMMARY_COUNTS, "motorcycle", "hit_and_run")
 
 
