@@ -15,13 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _keys(keys: str | Sequence[str]) -> list[str]:
+def key_list(keys: str | Sequence[str]) -> list[str]:
+    """One key name or a sequence of them, as a list."""
     return [keys] if isinstance(keys, str) else list(keys)
 
 
 def group_count(df: DataFrame, keys: str | Sequence[str], name: str = "count") -> DataFrame:
     """Rows per group; NULL is a group of its own."""
-    return df.groupBy(*_keys(keys)).agg(F.count(F.lit(1)).alias(name))
+    return df.groupBy(*key_list(keys)).agg(F.count(F.lit(1)).alias(name))
 
 
 def count_distinct(df: DataFrame, column: str, name: str | None = None) -> DataFrame:
@@ -33,13 +34,13 @@ def group_count_distinct(
     df: DataFrame, keys: str | Sequence[str], column: str, name: str | None = None
 ) -> DataFrame:
     """Exact distinct non-NULL values of ``column`` per group."""
-    return df.groupBy(*_keys(keys)).agg(F.count_distinct(F.col(column)).alias(name or f"count(DISTINCT {column})"))
+    return df.groupBy(*key_list(keys)).agg(F.count_distinct(F.col(column)).alias(name or f"count(DISTINCT {column})"))
 
 
 def group_sum(df: DataFrame, keys: str | Sequence[str], column: str | Column, name: str) -> DataFrame:
     """Sum per group, skipping NULL; an all-NULL group sums to NULL."""
     value = F.col(column) if isinstance(column, str) else column
-    return df.groupBy(*_keys(keys)).agg(F.sum(value).alias(name))
+    return df.groupBy(*key_list(keys)).agg(F.sum(value).alias(name))
 
 
 def sum_or_zero(column: str | Column) -> Column:

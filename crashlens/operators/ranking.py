@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashlens.operators.aggregates import _keys
+from crashlens.operators.aggregates import key_list
 
 
 def sort_desc(df: DataFrame, measure: str, *tiebreak: str) -> DataFrame:
@@ -62,13 +62,13 @@ def top_per_group(
     df: DataFrame, keys: str | Sequence[str], measure: str, n: int, name: str = "rank"
 ) -> DataFrame:
     """Rows whose descending rank within their group is at most ``n``, ties kept."""
-    ranked = df.withColumn(name, _rank_expr(measure, _keys(keys)))
+    ranked = df.withColumn(name, _rank_expr(measure, key_list(keys)))
     return ranked.where(F.col(name) <= n)
 
 
 def rank_partitioned(df: DataFrame, keys: str | Sequence[str], measure: str, name: str = "rank") -> DataFrame:
     """Descending rank of every row within its group."""
-    return df.withColumn(name, _rank_expr(measure, _keys(keys)))
+    return df.withColumn(name, _rank_expr(measure, key_list(keys)))
 
 
 def rank_desc(df: DataFrame, measure: str, name: str = "rank") -> DataFrame:
