@@ -155,3 +155,22 @@ def test_risk_scores_after_observed_metrics(spark, sf001):
     assert observation.get["n"] > 0
     scored = risk_model.fatality_risk_model(sf001["persons"], sf001["units"])
     assert scored.where(F.col("kill_probability").isNull()).count() == 0
+
+
+def test_linkage_and_approximations_on_odd_rows(odd):
+    units, persons = odd["units"], odd["persons"]
+    pairs = [(r.v, r.CRASH_ID) for r in units.select(valid_vin("VIN").alias("v"), "CRASH_ID").where("v IS NOT NULL").collect()]
+    assert sorted(tuple(r) for r in linkage.linked_vehicle_crash_groups(units).collect()) == _union_find_groups(pairs)
+
+    exact = A.two_wheeler_crashes(units).first()[0]
+    assert abs(AP.approx_two_wheeler_crashes(units).first()[0] - exact) <= 0.05 * exact
+
+    exact_makes = {r[0]: (r[1], r[2]) for r in units.groupBy("VEH_MAKE_ID").agg(F.count_distinct("CRASH_ID"), F.count("*")).collect()}
+    approx_makes = {r.VEH_MAKE_ID: (r.crashes, r.units) for r in AP.approx_make_crash_counts(units).collect()}
+    assert approx_makes.keys() == exact_makes.keys()
+    assert all(approx_makes[m][1] == u and abs(approx_makes[m][0] - c) <= 0.05 * c for m, (c, u) in exact_makes.items())
+
+    n = units.count()
+    tops = {r.VEH_MAKE_ID: r.units for r in AP.approx_top_makes(units).collect()}
+    assert all(m in tops for m, (_, u) in exact_makes.items() if m is not None and u > 0.05 * n)
+    assert all(0 <= exact_makes[m][1] - est <= 0.005 * n for m, est in tops.items())
