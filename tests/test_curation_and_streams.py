@@ -176,3 +176,15 @@ def test_results_ignore_partitioning_and_row_order(spark, sf001):
         lambda t: TL.crash_latest_version(t["crashes"]),
     ):
         assert rows_of(build(shuffled)) == rows_of(build(sf001))
+
+
+def test_top_zip_stream_publishes_after_each_delivery(spark, scratch_dir, sf001):
+    persons = sf001["persons"]
+    first = persons.where(F.col("CRASH_ID") % 2 == 0)
+    source, checkpoint, out = (fresh(scratch_dir, n) for n in ("zip_src", "zip_ckpt", "zip_out"))
+    first.write.parquet(source)
+    S.start_alcohol_zip_codes(spark, source, checkpoint, out).awaitTermination()
+    assert rows_of(spark.read.parquet(out).select("DRVR_ZIP")) == rows_of(A.alcohol_zip_codes(first))
+    persons.where(F.col("CRASH_ID") % 2 == 1).write.mode("append").parquet(source)
+    S.start_alcohol_zip_codes(spark, source, checkpoint, out).awaitTermination()
+    assert rows_of(spark.read.parquet(out).select("DRVR_ZIP")) == rows_of(A.alcohol_zip_codes(persons))
