@@ -111,3 +111,24 @@ def test_normalize_free_text(spark, values):
         return collapsed.upper() if collapsed else None
 
     assert evaluate(spark, values, normalize_free_text) == [expected(v) for v in values]
+
+
+def python_rank(values):
+    known = [v for v in values if v is not None]
+    return [
+        1 + sum(1 for w in known if w > v) if v is not None else 1 + len(known)
+        for v in values
+    ]
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.integers(min_value=0, max_value=6)), min_size=1, max_size=40))
+def test_rank_over_all_rows_and_rank_band(spark, measures):
+    from crashlens.operators.ranking import rank_band, rank_desc
+
+    df = spark.createDataFrame([(i, m) for i, m in enumerate(measures)], "i int, m long")
+    ranks = python_rank(measures)
+    got = {r.i: r.rank for r in rank_desc(df, "m", "rank").collect()}
+    assert got == dict(enumerate(ranks))
+    band = {r.i for r in rank_band(df, "m", 2, 4, "r").collect()}
+    assert band == {i for i, r in enumerate(ranks) if 2 <= r <= 4}
