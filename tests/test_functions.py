@@ -1,4 +1,4 @@
-"""Column functions against plain-Python statements of the same rules, on generated text."""
+"""Column functions and ranks against plain-Python statements of the same rules, on generated input."""
 
 from __future__ import annotations
 
