@@ -132,3 +132,25 @@ def test_rank_over_all_rows_and_rank_band(spark, measures):
     assert got == dict(enumerate(ranks))
     band = {r.i for r in rank_band(df, "m", 2, 4, "r").collect()}
     assert band == {i for i, r in enumerate(ranks) if 2 <= r <= 4}
+
+
+@SETTINGS
+@given(
+    st.dictionaries(
+        st.one_of(st.none(), st.text(alphabet="abcAB ", min_size=1, max_size=3)),
+        st.integers(min_value=1, max_value=5),
+        min_size=1,
+        max_size=12,
+    )
+)
+def test_top_k_ties_by_key_and_frequent_values_keep_ties(spark, counts):
+    from crashlens.operators.ranking import frequent_values, top_k
+
+    groups = spark.createDataFrame(list(counts.items()), "k string, n long")
+    order = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0] is None, kv[0] or ""))
+    assert [tuple(r) for r in top_k(groups, "n", 3, "k").collect()] == order[:3]
+
+    rows = spark.createDataFrame([(k,) for k, n in counts.items() for _ in range(n)], "k string")
+    known = {k: n for k, n in counts.items() if k is not None and k != "a"}
+    kept = {r.k: r.rows for r in frequent_values(rows, "k", ("a",), 2).collect()}
+    assert kept == {k: n for k, n in known.items() if 1 + sum(1 for m in known.values() if m > n) <= 2}
