@@ -16,6 +16,8 @@ Block size is bounded, so memory does not grow with the input.
 
 from __future__ import annotations
 
+from array import array
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -25,25 +27,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.llm.packing import pack, unpack
+
 #: UTF-8 bytes of text that one block holds, unless a single text is longer.
 BLOCK_BYTES = 24 << 20
 
 _EXCHANGED = "block long, bucket int, words binary, texts binary"
 
 
-def pack(**columns: pa.Array) -> bytes:
-    """Columns of equal length as one compressed Arrow message."""
-    batch = pa.record_batch(list(columns.values()), names=list(columns))
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-        writer.write_batch(batch)
-    return sink.getvalue().to_pybytes()
-
-
-def unpack(message: bytes) -> pa.RecordBatch:
-    return pa.ipc.open_stream(message).read_next_batch()
-
-
 def _pack_numbers(numbers: np.ndarray) -> bytes:
     """Unsigned 32-bit numbers by byte position, which compresses small ones well."""
     planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.copy()
@@ -69,6 +60,14 @@ def bounded_slices(batches: Iterable[pa.RecordBatch], column: str, most: int = B
             yield batch.slice(start)
 
 
+def _code_order(words: pa.Array, counts: np.ndarray, frequent: int = 1 << 15) -> np.ndarray:
+    """Frequent words first, then the rest by alphabet: small codes and similar neighbours compress well."""
+    by_count = np.argsort(-counts, kind="stable")
+    rest = np.sort(by_count[frequent:])
+    by_alphabet = pa.compute.sort_indices(words.take(pa.array(rest))).to_numpy()
+    return np.concatenate([by_count[:frequent], rest[by_alphabet]])
+
+
 def with_word_values(
     docs: DataFrame,
     split: Callable[[str], list[str]],
@@ -93,27 +92,28 @@ def with_word_values(
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
         for number, batch in enumerate(bounded_slices(batches, "text")):
-            texts = [split(text or "") for text in batch["text"].to_pylist()]
-            ends = np.cumsum([len(words) for words in texts], dtype=np.uint32)
-            words = np.empty(int(ends[-1]), dtype=object)
-            words[:] = [word for text in texts for word in text]
-            del texts
-            places, distinct = pd.factorize(words)
-            del words
-            order = np.argsort(-np.bincount(places, minlength=len(distinct)), kind="stable")
+            numbered: defaultdict[str, int] = defaultdict()
+            numbered.default_factory = numbered.__len__
+            places, ends = array("I"), array("I")
+            for text in batch["text"]:
+                places.extend(map(numbered.__getitem__, split(text.as_py() or "")))
+                ends.append(len(places))
+            distinct = pa.array(numbered, pa.large_string())
+            numbered.clear()
+            order = _code_order(distinct, np.bincount(places, minlength=len(distinct)))
             rank = np.empty(len(order), np.uint32)
             rank[order] = np.arange(len(order), dtype=np.uint32)
-            distinct, places = distinct[order], rank[places]
-            bucket = (pd.util.hash_array(distinct, categorize=False) % buckets).astype(np.uint32)
+            distinct, places = distinct.take(pa.array(order)), rank[np.frombuffer(places, np.uint32)]
+            bucket = (pd.util.hash_array(distinct.to_numpy(zero_copy_only=False), categorize=False) % buckets).astype(np.uint32)
             by_bucket = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[by_bucket], np.arange(buckets + 1))
             rows = []
             for k in np.flatnonzero(np.diff(cuts)):
-                own = distinct[by_bucket[cuts[k] : cuts[k + 1]]]
-                rows.append((first + number, int(k), pack(word=pa.array(own, pa.large_string())), None))
+                own = distinct.take(pa.array(by_bucket[cuts[k] : cuts[k + 1]]))
+                rows.append((first + number, int(k), pack(word=own), None))
             block = pack(
                 ids=pa.array([pack(id=batch["doc_id"])]),
-                ends=pa.array([_pack_numbers(ends)]),
+                ends=pa.array([_pack_numbers(np.frombuffer(ends, np.uint32))]),
                 places=pa.array([_pack_numbers(places)]),
                 buckets=pa.array([_pack_numbers(bucket)]),
             )
