@@ -41,49 +41,57 @@ def split_on_space(text: str) -> list[str]:
     return [word.decode() for word in text.encode().split()]
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def vocabulary_pieces(tokenizer_path: str) -> list[str | None]:
+    """The vocabulary's pieces, special ones included, by id."""
+    vocabulary = Tokenizer.from_file(tokenizer_path).get_vocab(with_added_tokens=True)
+    by_id = {number: piece for piece, number in vocabulary.items()}
+    return [by_id.get(number) for number in range(max(by_id) + 1)]
+
+
+def join_pieces(ids: pa.ListArray, pieces: pa.Array) -> pa.Array:
+    """Join ids to their pieces; a tokenizer without a decoder step puts a space between them."""
+    return pa.compute.binary_join(pa.ListArray.from_arrays(ids.offsets, pieces.take(ids.values)), " ")
+
+
+def encode_documents(docs: DataFrame, tokenizer_path: str, decode: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` (token ids) for every row of ``docs``, repeats included.
 
     Ids equal those of the tokenizer on the whole text, without added special
     tokens, truncation or padding.  NULL and blank texts give an empty array.
     The driver reads the tokenizer; it must drop white space when encoding.
+    With ``decode`` the ids are decoded again in the same pass, as ``decoded``.
     """
     definition = read_definition(tokenizer_path)
+    pieces = vocabulary_pieces(tokenizer_path) if decode else []
 
     def word_ids(words: list[str]) -> list[list[int]]:
         encoded = load_tokenizer(definition).encode_batch_fast(words, add_special_tokens=False)
         return [encoding.ids for encoding in encoded]
 
-    def text_ids(ends: np.ndarray, places: np.ndarray, ids: pa.Array) -> dict[str, pa.Array]:
-        tokens_to = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy()[places])])
-        offsets = tokens_to[np.concatenate([[0], ends])]
-        flat = ids.take(pa.array(places)).flatten()
-        return {"ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), flat)}
+    def text_ids(offsets: np.ndarray, places: np.ndarray, values: pa.Array) -> dict[str, pa.Array]:
+        own = values.take(pa.array(places))
+        tokens_to = np.concatenate([[0], np.cumsum(own.value_lengths().to_numpy())])
+        ids = pa.ListArray.from_arrays(pa.array(tokens_to[offsets], pa.int32()), own.flatten())
+        return {"ids": ids} | ({"decoded": join_pieces(ids, pa.array(pieces))} if decode else {})
 
-    return with_word_values(docs, split_on_space, word_ids, pa.list_(pa.int32()), text_ids, "ids array<int>")
+    returns = "ids array<int>" + ", decoded string" * decode
+    return with_word_values(docs, split_on_space, word_ids, pa.list_(pa.int32()), text_ids, returns)
 
 
 def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Add ``decoded`` to rows with ``ids``: their pieces, special ones included, joined by a space.
-
-    That is how a tokenizer without a decoder step decodes.  The vocabulary is
-    the small side of the join and is looked up by id in each task.
-    """
-    vocabulary = Tokenizer.from_file(tokenizer_path).get_vocab(with_added_tokens=True)
-    by_id = {number: piece for piece, number in vocabulary.items()}
-    pieces = [by_id.get(number) for number in range(max(by_id) + 1)]
+    """Add ``decoded`` to rows with ``ids``; NULL counts as no ids."""
+    pieces = vocabulary_pieces(tokenizer_path)
 
-    def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookup = pa.array(pieces)
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch["ids"].fill_null([])
-            found = pa.ListArray.from_arrays(ids.offsets, lookup.take(ids.values))
-            decoded = pa.compute.binary_join(found, " ")
-            yield pa.record_batch([*batch.columns, decoded], names=[*batch.schema.names, "decoded"])
+            ids = pa.array(batch["ids"].fill_null([]).to_pylist(), pa.list_(pa.int32()))
+            yield pa.record_batch(
+                [*batch.columns, join_pieces(ids, pa.array(pieces))], names=[*batch.schema.names, "decoded"]
+            )
 
     kept = encoded.drop("decoded")
     returns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in kept.schema)
-    return kept.mapInArrow(join_pieces, f"{returns}, decoded string")
+    return kept.mapInArrow(decode, f"{returns}, decoded string")
 
 
 def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -93,7 +101,7 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | Non
     decimal ids joined by a space) and ``decoded_sha256``.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    decoded = decode_ids(encode_documents(read_table(spark, folder, "documents"), path), path)
+    decoded = encode_documents(read_table(spark, folder, "documents"), path, decode=True)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

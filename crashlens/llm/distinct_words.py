@@ -32,18 +32,10 @@ from crashlens.llm.packing import pack, unpack
 #: UTF-8 bytes of text that one block holds, unless a single text is longer.
 BLOCK_BYTES = 24 << 20
 
-_EXCHANGED = "block long, bucket int, words binary, texts binary"
-
-
-def _pack_numbers(numbers: np.ndarray) -> bytes:
-    """Unsigned 32-bit numbers by byte position, which compresses small ones well."""
-    planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.copy()
-    return pack(plane=pa.array(planes.ravel()))
-
+#: Words whose values are joined back at a time, unless a single text has more.
+FINISHED_WORDS = 500_000
 
-def _unpack_numbers(message: bytes) -> np.ndarray:
-    planes = unpack(message)["plane"].to_numpy(zero_copy_only=False).reshape(4, -1)
-    return planes.T.copy().view("<u4").ravel()
+_EXCHANGED = "block long, bucket int, words binary, texts binary"
 
 
 def bounded_slices(batches: Iterable[pa.RecordBatch], column: str, most: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -80,8 +72,8 @@ def with_word_values(
 
     ``docs`` has ``doc_id`` and ``text``; a NULL text counts as empty.  ``split``
     cuts a text into words.  ``values`` gives one value of ``value_type`` per word.
-    ``finish(ends, places, values)`` gets, for a block, the number of words up
-    to and including each text, the place of every word in ``values``, and the
+    ``finish(offsets, places, values)`` gets, for a run of texts, where each
+    starts and the last ends, the place of every word in ``values``, and the
     values; it returns one Arrow array per column of ``returns``, which follow
     ``doc_id`` in the result.  One row per row of ``docs``, repeats included.
     """
@@ -111,18 +103,15 @@ def with_word_values(
             for k in np.flatnonzero(np.diff(cuts)):
                 own = distinct.take(pa.array(by_bucket[cuts[k] : cuts[k + 1]]))
                 rows.append((first + number, int(k), pack(word=own), None))
-            block = pack(
-                ids=pa.array([pack(id=batch["doc_id"])]),
-                ends=pa.array([_pack_numbers(np.frombuffer(ends, np.uint32))]),
-                places=pa.array([_pack_numbers(places)]),
-                buckets=pa.array([_pack_numbers(bucket)]),
-            )
+            texts = pack(doc_id=batch["doc_id"], end=pa.array(np.frombuffer(ends, np.uint32)))
+            coded = pack(place=pa.array(places)), pack(bucket=pa.array(bucket))
+            block = pack(part=pa.array([texts, *coded]))
             rows.append((first + number, number % buckets, None, block))
             yield _rows(rows)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, known = -1, {}
-        for row in (row for batch in batches for row in batch.to_pylist()):
+        for row in _single_rows(batches):
             if row["words"] is not None:
                 if row["bucket"] != bucket:
                     bucket, known = row["bucket"], {}
@@ -134,20 +123,24 @@ def with_word_values(
 
     def join_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         answers: dict[int, pa.Array] = {}
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["words"] is not None:
-                    answers[row["bucket"]] = unpack(row["words"])["value"]
-                    continue
-                block = {name: column[0].as_py() for name, column in zip(("ids", "ends", "places", "buckets"), unpack(row["texts"]).columns)}
-                ids, ends = unpack(block["ids"])["id"], _unpack_numbers(block["ends"])
-                by_bucket = np.argsort(_unpack_numbers(block["buckets"]), kind="stable")
-                position = np.empty(len(by_bucket), np.int64)
-                position[by_bucket] = np.arange(len(by_bucket))
-                of_block = pa.concat_arrays([answers[k] for k in sorted(answers)]) if answers else pa.array([], value_type)
-                columns = finish(ends, position[_unpack_numbers(block["places"])], of_block)
-                answers = {}
-                yield pa.record_batch([ids, *columns.values()], names=["doc_id", *columns])
+        for row in _single_rows(batches):
+            if row["words"] is not None:
+                answers[row["bucket"]] = unpack(row["words"])["value"]
+                continue
+            texts, places, buckets = (unpack(part) for part in unpack(row["texts"])["part"].to_pylist())
+            by_bucket = np.argsort(buckets["bucket"].to_numpy(), kind="stable")
+            position = np.empty(len(by_bucket), np.uint32)
+            position[by_bucket] = np.arange(len(by_bucket), dtype=np.uint32)
+            places = position[places["place"].to_numpy()]
+            answered = pa.concat_arrays([answers[k] for k in sorted(answers)]) if answers else pa.array([], value_type)
+            answers = {}
+            ends = np.concatenate([[0], texts["end"].to_numpy()]).astype(np.int64)
+            start = 0
+            while start < len(ends) - 1:
+                stop = max(start + 1, int(np.searchsorted(ends, ends[start] + FINISHED_WORDS)) - 1)
+                own = finish(ends[start : stop + 1] - ends[start], places[ends[start] : ends[stop]], answered)
+                yield pa.record_batch([texts["doc_id"][start:stop], *own.values()], names=["doc_id", *own])
+                start = stop
 
     return (
         docs.select("doc_id", "text")
@@ -161,6 +154,11 @@ def with_word_values(
     )
 
 
+def _single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows one at a time: packed blocks are large."""
+    return (row for batch in batches for place in range(batch.num_rows) for row in batch.slice(place, 1).to_pylist())
+
+
 def _rows(rows: list[tuple]) -> pa.RecordBatch:
     types = (("block", pa.int64()), ("bucket", pa.int32()), ("words", pa.binary()), ("texts", pa.binary()))
     return pa.record_batch([pa.array(column, kind) for column, (_, kind) in zip(zip(*rows), types)], names=[n for n, _ in types])

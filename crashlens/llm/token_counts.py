@@ -39,9 +39,8 @@ def prefix_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         encoded = load_tokenizer(definition).encode_batch_fast(words, add_special_tokens=False)
         return [(len(encoding), len(word.encode())) for word, encoding in zip(words, encoded)]
 
-    def running(ends: np.ndarray, places: np.ndarray, values: pa.Array) -> dict[str, pa.Array]:
+    def running(offsets: np.ndarray, places: np.ndarray, values: pa.Array) -> dict[str, pa.Array]:
         each = values.flatten().to_numpy().reshape(-1, 2)
-        offsets = np.concatenate([[0], ends]).astype(np.int64)
         columns = {}
         for name, own in (("prefix_tokens", each[:, 0]), ("prefix_bytes", each[:, 1])):
             total = np.concatenate([[0], np.cumsum(own[places], dtype=np.int64)])
