@@ -30,7 +30,7 @@ SAMPLES, SKETCH_BITS, BANDS, BAND_ROWS = 128, 256, 15, 4
 #: Sketches this far below the threshold, over four standard errors, rule a pair out.
 SKETCH_MARGIN = 0.15
 #: Members of a bucket that one task compares with as many others.
-BLOCK_MEMBERS = 1000
+BLOCK_MEMBERS = 500
 
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 63, SAMPLES + 4, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -124,42 +124,58 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
     return joined.mapInArrow(confirm, "src long, dst long")
 
 
-def cross_component_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one bucket but different components whose sketches allow a link.
+def links_across_components(members: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links ``(src, dst)`` between different components that meet in a bucket.
 
-    ``members`` has ``bucket``, ``bucket_size``, ``set_id``, ``component``,
-    ``n_shingles`` and ``sketch``.
+    ``members`` has ``bucket``, ``band``, ``bucket_size``, ``set_id``,
+    ``component``, ``sketch``, ``bands`` and ``shingles``.  A link merges its
+    components for the rest of the block, so that a block yields a link per
+    component, not per pair.  A pair that meets in several bands is compared in
+    the first.
     """
-    blocks = F.ceil(F.col("bucket_size") / BLOCK_MEMBERS)
+    parts = ("set_id", "component", "sketch", "bands", "shingles")
     packed = (
-        members.withColumn("block", F.pmod(F.col("set_id"), blocks))
-        .groupBy("bucket", "block")
-        .agg(F.collect_list(F.struct("set_id", "component", "n_shingles", "sketch")).alias("members"))
+        members.withColumn("block", F.pmod(F.col("set_id"), F.ceil(F.col("bucket_size") / BLOCK_MEMBERS)))
+        .groupBy("bucket", "band", "block")
+        .agg(F.collect_list(F.struct(*parts)).alias("members"))
     )
     others = packed.select("bucket", F.col("block").alias("other_block"), F.col("members").alias("others"))
-    pairs = packed.join(others, "bucket").where(F.col("block") <= F.col("other_block")).select("members", "others")
+    pairs = packed.join(others, "bucket").where(F.col("block") <= F.col("other_block")).select("band", "members", "others")
+
+    def side(own: pa.StructArray) -> tuple[np.ndarray, ...]:
+        sketches = np.frombuffer(b"".join(own.field("sketch").to_pylist()), np.uint64).reshape(len(own), -1)
+        bands = own.field("bands").flatten().to_numpy().reshape(len(own), -1)
+        sets = [np.frombuffer(one.as_buffer(), np.uint64) for one in own.field("shingles")]
+        return own.field("set_id").to_numpy(), own.field("component").to_numpy().copy(), sketches, bands, sets
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: list[np.ndarray] = [np.zeros((0, 2), np.int64)]
-            for row in range(batch.num_rows):
-                sides = []
-                for name in ("members", "others"):
-                    own = batch[name][row].values
-                    sketches = np.frombuffer(b"".join(own.field("sketch").to_pylist()), np.uint64)
-                    numbers = [own.field(part).to_numpy() for part in ("set_id", "component", "n_shingles")]
-                    sides.append((*numbers, sketches.reshape(len(own), -1)))
-                (ids, components, sizes, sketches), (other_ids, other_components, other_sizes, other_sketches) = sides
-                for k in range(len(ids)):
-                    fits = 100 * np.minimum(sizes[k], other_sizes) >= percent * np.maximum(sizes[k], other_sizes)
-                    fits &= (other_components != components[k])
-                    fits &= sketched_similarity(sketches[k], other_sketches) >= percent / 100 - SKETCH_MARGIN
-                    partners = other_ids[fits]
-                    found.append(np.column_stack([np.minimum(partners, ids[k]), np.maximum(partners, ids[k])]))
-            links = np.unique(np.concatenate(found), axis=0)
-            yield pa.record_batch([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["src", "dst"])
-
-    return pairs.mapInArrow(compare, "src long, dst long").distinct()
+        for row in (batch.slice(place, 1) for batch in batches for place in range(batch.num_rows)):
+            band = row["band"][0].as_py()
+            ids, components, sketches, bands, sets = side(row["members"][0].values)
+            other_ids, other_components, other_sketches, other_bands, other_sets = side(row["others"][0].values)
+            sizes = np.array([len(one) for one in other_sets])
+            within = row["members"][0] == row["others"][0]
+            links = []
+            for k, own in enumerate(sets):
+                fits = (other_components != components[k]) & ((other_ids > ids[k]) | (not within))
+                fits &= 100 * np.minimum(len(own), sizes) >= percent * np.maximum(len(own), sizes)
+                fits &= sketched_similarity(sketches[k], other_sketches) >= percent / 100 - SKETCH_MARGIN
+                fits &= ~(other_bands[:, :band] == bands[k, :band]).any(1)
+                partners = np.flatnonzero(fits)
+                if not len(partners):
+                    continue
+                shingles = np.concatenate([other_sets[partner] for partner in partners])
+                found = own[np.minimum(np.searchsorted(own, shingles), len(own) - 1)] == shingles
+                common = np.add.reduceat(found, np.cumsum(sizes[partners]) - sizes[partners], dtype=np.int64)
+                linked = partners[100 * common >= percent * (len(own) + sizes[partners] - common)]
+                for component, first in zip(*np.unique(other_components[linked], return_index=True)):
+                    links.append((ids[k], other_ids[linked[first]]))
+                    components[components == component] = components[k]
+                    other_components[other_components == component] = components[k]
+            columns = zip(*links) if links else ([], [])
+            yield pa.record_batch([pa.array(column, pa.int64()) for column in columns], names=["src", "dst"])
+
+    return pairs.mapInArrow(compare, "src long, dst long")
 
 
 def near_duplicate_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -176,7 +192,7 @@ def near_duplicate_documents(docs: DataFrame, width: int = 5, percent: int = 80)
     )
     sets = stage(sets, "near-documents")
     banded = sets.select("set_id", F.posexplode("bands").alias("band", "value"))
-    banded = banded.select("set_id", F.xxhash64("band", "value").alias("bucket"))
+    banded = banded.select("set_id", "band", F.xxhash64("band", "value").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.min("set_id").alias("first_id"), F.count(F.lit(1)).alias("bucket_size"))
     members = stage(banded.join(shared.where("bucket_size > 1"), "bucket"), "near-documents")
 
@@ -189,12 +205,12 @@ def near_duplicate_documents(docs: DataFrame, width: int = 5, percent: int = 80)
     components = connected_components(links)
     placed = (
         members.join(components, members["set_id"] == components["node"], "left")
-        .select("bucket", "bucket_size", "set_id", F.coalesce("component", "set_id").alias("component"))
+        .select("bucket", "band", "bucket_size", "set_id", F.coalesce("component", "set_id").alias("component"))
     )
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     open_members = placed.join(mixed.where("low != high").select("bucket"), "bucket", "left_semi")
-    open_members = open_members.join(sets.select("set_id", "n_shingles", "sketch"), "set_id")
-    more = stage(confirmed_links(cross_component_pairs(open_members, percent), contents, percent), "near-documents")
+    open_members = open_members.join(sets.select("set_id", "sketch", "bands"), "set_id").join(contents, "set_id")
+    more = stage(links_across_components(open_members, percent), "near-documents")
 
     components = connected_components(links.unionByName(more))
     placed = sets.join(components, sets["set_id"] == components["node"], "left").select(
