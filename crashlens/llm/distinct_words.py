@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.packing import pack, unpack
+from crashlens.llm.packing import pack, single_rows, unpack
 
 #: UTF-8 bytes of text that one block holds, unless a single text is longer.
 BLOCK_BYTES = 24 << 20
@@ -111,7 +111,7 @@ def with_word_values(
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, known = -1, {}
-        for row in _single_rows(batches):
+        for row in single_rows(batches):
             if row["words"] is not None:
                 if row["bucket"] != bucket:
                     bucket, known = row["bucket"], {}
@@ -123,7 +123,7 @@ def with_word_values(
 
     def join_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         answers: dict[int, pa.Array] = {}
-        for row in _single_rows(batches):
+        for row in single_rows(batches):
             if row["words"] is not None:
                 answers[row["bucket"]] = unpack(row["words"])["value"]
                 continue
@@ -154,11 +154,6 @@ def with_word_values(
     )
 
 
-def _single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    """Rows one at a time: packed blocks are large."""
-    return (row for batch in batches for place in range(batch.num_rows) for row in batch.slice(place, 1).to_pylist())
-
-
 def _rows(rows: list[tuple]) -> pa.RecordBatch:
     types = (("block", pa.int64()), ("bucket", pa.int32()), ("words", pa.binary()), ("texts", pa.binary()))
     return pa.record_batch([pa.array(column, kind) for column, (_, kind) in zip(zip(*rows), types)], names=[n for n, _ in types])

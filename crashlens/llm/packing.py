@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -29,3 +31,8 @@ def pack(**columns: pa.Array) -> bytes:
 def unpack(packed: bytes) -> dict[str, pa.Array]:
     table = pq.read_table(pa.BufferReader(packed))
     return {name: table[name].combine_chunks() for name in table.column_names}
+
+
+def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows one at a time: packed blocks are large."""
+    return (row for batch in batches for place in range(batch.num_rows) for row in batch.slice(place, 1).to_pylist())
