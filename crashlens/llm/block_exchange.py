@@ -10,6 +10,7 @@ a key that is everywhere costs one entry per block.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -38,16 +39,16 @@ def text_blocks(docs: DataFrame, name: str, most: int = BLOCK_BYTES) -> DataFram
 
 def ask_other_blocks(
     blocks: DataFrame,
-    questions: Callable[[dict[str, pa.Array]], tuple[np.ndarray, np.ndarray]],
+    questions: Callable[[dict[str, pa.Array]], tuple[np.ndarray, np.ndarray, Any]],
     answer: Callable[[np.ndarray, np.ndarray], np.ndarray],
-    finish: Callable[[dict[str, pa.Array], np.ndarray], Iterable[pa.RecordBatch]],
+    finish: Callable[[dict[str, pa.Array], Any, np.ndarray], Iterable[pa.RecordBatch]],
     returns: str,
 ) -> DataFrame:
     """Let blocks ask, and finish each with its answers.
 
     ``questions(block)`` gives distinct keys (uint64) and a number (int64) with
-    each.  ``answer(keys, numbers)`` gets everything asked about a share of all
-    keys and returns a uint8 per entry.  ``finish(block, answers)`` gets the
+    each, and what it worked out for them, which ``finish`` gets too.  ``answer(keys, numbers)`` gets everything asked about a share of all
+    keys and returns a uint8 per entry.  ``finish(block, worked_out, answers)`` gets the
     answers in the order of the questions and returns batches of ``returns``;
     ``block["block"]`` is the block's number.
     """
@@ -65,7 +66,7 @@ def ask_other_blocks(
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in single_rows(batches):
-            keys, numbers = questions(unpack(row["texts"]))
+            keys, numbers, _ = questions(unpack(row["texts"]))
             order, cuts = by_bucket(keys)
             for k in np.flatnonzero(np.diff(cuts)):
                 own = order[cuts[k] : cuts[k + 1]]
@@ -93,10 +94,11 @@ def ask_other_blocks(
             block = unpack(row["texts"]) | {"block": row["block"]}
             given = np.concatenate([np.zeros(0, np.uint8), *answers])
             answers = []
-            order, _ = by_bucket(questions(block)[0])
+            keys, _, worked_out = questions(block)
+            order, _ = by_bucket(keys)
             in_order = np.empty(len(order), np.uint8)
             in_order[order] = given
-            yield from finish(block, in_order)
+            yield from finish(block, worked_out, in_order)
 
     replies = blocks.mapInArrow(ask, message).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(reply, message)
     own = blocks.select("block", F.lit(None).cast("int").alias("bucket"), F.lit(None).cast("binary").alias("asked"), "texts")

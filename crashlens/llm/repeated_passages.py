@@ -34,9 +34,10 @@ def _words(block: dict[str, pa.Array]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return distinct, np.concatenate([np.zeros(0, np.uint32), *texts]), bounds
 
 
-def _deep_nodes(block: dict[str, pa.Array], width: int) -> tuple[np.ndarray, ...]:
+def _deep_nodes(
+    block: dict[str, pa.Array], distinct: np.ndarray, places: np.ndarray, bounds: np.ndarray, width: int
+) -> tuple[np.ndarray, ...]:
     """Fingerprint of every window, where it starts, and its document's number."""
-    distinct, places, bounds = _words(block)
     hashed = pd.util.hash_array(distinct, categorize=False)[places]
     count = max(len(places) - width + 1, 0)
     nodes = np.zeros(count, np.uint64)
@@ -66,19 +67,19 @@ def without_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
     id spare each other.
     """
 
-    def questions(block: dict[str, pa.Array]) -> tuple[np.ndarray, np.ndarray]:
-        nodes, _, documents = _deep_nodes(block, width)
-        return _first_documents(nodes, documents)[:2]
+    def questions(block: dict[str, pa.Array]) -> tuple[np.ndarray, np.ndarray, tuple]:
+        words = _words(block)
+        nodes, starts, documents = _deep_nodes(block, *words, width)
+        distinct, smallest, entry = _first_documents(nodes, documents)
+        return distinct, smallest, (*words, starts, smallest[entry] < documents, entry)
 
     def answer(nodes: np.ndarray, documents: np.ndarray) -> np.ndarray:
         _, smallest, entry = _first_documents(nodes, documents)
         return (smallest[entry] < documents).astype(np.uint8)
 
-    def finish(block: dict[str, pa.Array], earlier_elsewhere: np.ndarray) -> Iterator[pa.RecordBatch]:
-        distinct, places, bounds = _words(block)
-        nodes, starts, documents = _deep_nodes(block, width)
-        _, smallest, entry = _first_documents(nodes, documents)
-        repeated = starts[(earlier_elsewhere[entry] > 0) | (smallest[entry] < documents)]
+    def finish(block: dict[str, pa.Array], found: tuple, earlier_elsewhere: np.ndarray) -> Iterator[pa.RecordBatch]:
+        distinct, places, bounds, starts, earlier_here, entry = found
+        repeated = starts[(earlier_elsewhere[entry] > 0) | earlier_here]
         change = np.bincount(repeated, minlength=len(places) + width + 1) - np.bincount(
             repeated + width, minlength=len(places) + width + 1
         )

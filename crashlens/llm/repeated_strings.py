@@ -199,35 +199,33 @@ def without_repeated_strings(docs: DataFrame, width: int = 400) -> DataFrame:
         texts, runs = block["part"].to_pylist()
         return unpack(texts), unpack(runs)
 
-    def ask_anchors(block: dict[str, pa.Array]) -> tuple[np.ndarray, np.ndarray]:
-        _, _, anchors, contents = Shard(block["text"], width).runs()
-        return _anchor_questions(anchors, contents)[:2]
-
-    def classify(block: dict[str, pa.Array], answers: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def ask_anchors(block: dict[str, pa.Array]) -> tuple[np.ndarray, np.ndarray, tuple]:
         starts, lasts, anchors, contents = Shard(block["text"], width).runs()
-        _, content, entry, runs = _anchor_questions(anchors, contents)
+        distinct, content, entry, runs = _anchor_questions(anchors, contents)
+        return distinct, content, (starts, lasts, content, entry, runs)
+
+    def classify(block: dict[str, pa.Array], found: tuple, answers: np.ndarray) -> Iterator[pa.RecordBatch]:
+        starts, lasts, content, entry, runs = found
         one_content = content != _MANY
         repeated = one_content & ((answers == 1) | ((answers == 0) & (runs > 1)))
         unsure = ~one_content | (answers == 2)
         kind = np.where(repeated, 1, np.where(unsure, 2, 0)).astype(np.uint8)[entry]
         kept = kind > 0
-        found = pack(start=pa.array(starts[kept]), last=pa.array(lasts[kept]), kind=pa.array(kind[kept]))
+        sorted_out = pack(start=pa.array(starts[kept]), last=pa.array(lasts[kept]), kind=pa.array(kind[kept]))
         texts = pack(doc_id=block["doc_id"], text=block["text"])
-        packed = pa.array([pack(part=pa.array([texts, found]))], pa.binary())
+        packed = pa.array([pack(part=pa.array([texts, sorted_out]))], pa.binary())
         yield pa.record_batch([pa.array([block["block"]]), packed], names=["block", "texts"])
 
-    def unsure_windows(block: dict[str, pa.Array]) -> tuple[Shard, np.ndarray, tuple[np.ndarray, ...]]:
+    def ask_strings(block: dict[str, pa.Array]) -> tuple[np.ndarray, np.ndarray, tuple]:
         texts, runs = parts(block)
         shard = Shard(texts["text"], width)
         starts, lasts, kind = (runs[name].to_numpy() for name in ("start", "last", "kind"))
-        return shard, _positions(starts[kind == 1], lasts[kind == 1]), _open_windows(shard, starts[kind == 2], lasts[kind == 2])
-
-    def ask_strings(block: dict[str, pa.Array]) -> tuple[np.ndarray, np.ndarray]:
-        strings = unsure_windows(block)[2][1]
-        return strings, np.zeros(len(strings), np.int64)
+        windows, strings, entry, count = _open_windows(shard, starts[kind == 2], lasts[kind == 2])
+        repeated = _positions(starts[kind == 1], lasts[kind == 1])
+        return strings, np.zeros(len(strings), np.int64), (texts["doc_id"], shard, repeated, windows, entry, count)
 
-    def remove(block: dict[str, pa.Array], elsewhere: np.ndarray) -> Iterator[pa.RecordBatch]:
-        shard, repeated, (windows, _, entry, count) = unsure_windows(block)
+    def remove(block: dict[str, pa.Array], found: tuple, elsewhere: np.ndarray) -> Iterator[pa.RecordBatch]:
+        ids, shard, repeated, windows, entry, count = found
         repeated = np.concatenate([repeated, windows[((elsewhere > 0) | (count > 1))[entry]]])
         change = np.bincount(repeated, minlength=len(shard.data) + 1).astype(np.int32)
         change -= np.bincount(repeated + width, minlength=len(shard.data) + 1).astype(np.int32)
@@ -239,12 +237,12 @@ def without_repeated_strings(docs: DataFrame, width: int = 400) -> DataFrame:
             rows.append((end - start, int(own.sum()), spans, shard.data[start:end][~own].tobytes()))
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
         columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]
-        yield pa.record_batch([parts(block)[0]["doc_id"], *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+        yield pa.record_batch([ids, *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     blocks = text_blocks(docs, "repeated-strings", SHARD_BYTES)
-    sorted_out = ask_other_blocks(blocks, ask_anchors, _compare_contents, classify, "block long, texts binary")
+    runs = ask_other_blocks(blocks, ask_anchors, _compare_contents, classify, "block long, texts binary")
     returns = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary"
-    return ask_other_blocks(stage(sorted_out, "repeated-strings"), ask_strings, _found_elsewhere, remove, returns)
+    return ask_other_blocks(stage(runs, "repeated-strings"), ask_strings, _found_elsewhere, remove, returns)
 
 
 def document_strings(spark: SparkSession, folder: str) -> DataFrame:
