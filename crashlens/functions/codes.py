@@ -9,9 +9,9 @@ from crashlens.functions.text import col_of
 
 # A vehicle identification number: 17 characters, digits and capital letters
 # except I, O and Q.
-VIN_PATTERN = "^[0-9A-HJ-NPR-Z]{17}$"
-ZIP5_PATTERN = "^[0-9]{5}$"
-ZIP9_PATTERN = "^[0-9]{5}-[0-9]{4}$"
+VIN_PATTERN = r"\A[0-9A-HJ-NPR-Z]{17}\z"
+ZIP5_PATTERN = r"\A[0-9]{5}\z"
+ZIP9_PATTERN = r"\A[0-9]{5}-[0-9]{4}\z"
 
 # Driver age bands: (label, lowest age, highest age); the last band is open.
 AGE_BANDS = (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.text import col_of
 
 # An integer written as an optional sign followed by one or more ASCII digits.
-INTEGER_TEXT = "^[+-]?[0-9]+$"
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 
 
 def is_integer_text(c: str | Column) -> Column:
@@ -26,6 +26,12 @@ def cast_int(c: str | Column) -> Column:
     return F.when(trimmed.rlike(INTEGER_TEXT), trimmed.try_cast("int"))
 
 
+def cast_count(c: str | Column) -> Column:
+    """:func:`cast_int` as BIGINT, for counts that are added up."""
+    trimmed = F.trim(col_of(c))
+    return F.when(trimmed.rlike(INTEGER_TEXT), trimmed.try_cast("bigint"))
+
+
 def add_columns(a: str | Column, b: str | Column) -> Column:
     """``a + b``; NULL when either side is NULL."""
     return col_of(a) + col_of(b)

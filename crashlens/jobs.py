@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.plans import analyses as A
 from crashlens.plans import approximate as AP
 from crashlens.plans import linkage, profiles, quality, risk_model, timeline
-from crashlens.plans.curation import read_keyed_table, write_keyed_table, write_latest_crashes
+from crashlens.plans.curation import merge_crash_extract, read_latest_crashes, write_table
 from crashlens.plans.report import write_result
+from crashlens.sources.csv import load_csv
 from crashlens.sources.schemas import EXTRACT_NAMES
 from crashlens.sources.tables import read_extract
 from crashlens.storage import fresh_shared_path
@@ -35,9 +36,14 @@ def _all_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def _report(result: DataFrame, out_dir: str | None, folder: str) -> DataFrame:
-    if out_dir is not None:
-        write_result(result, f"{out_dir.rstrip('/')}/{folder}")
-    return result
+    """Write a result to its numbered CSV folder, replacing old contents, and return it read back.
+
+    Without ``out_dir`` the folder lies in a new report of this run in the
+    shared folder.
+    """
+    path = f"{(out_dir or fresh_shared_path(result.sparkSession, 'report')).rstrip('/')}/{folder}"
+    write_result(result, path)
+    return load_csv(result.sparkSession, path, result.schema)
 
 
 # --- the ten report analyses ---------------------------------------------------
@@ -136,8 +142,7 @@ def run_crash_summary(spark: SparkSession, data_dir: str, table_path: str | None
     )
     path = table_path or fresh_shared_path(spark, "tables", "crash_summary")
     summary = profiles.crash_summary(crashes, units, persons, charges, damages)
-    write_keyed_table(summary, path, "CRASH_ID")
-    return read_keyed_table(spark, path, summary.columns)
+    return write_table(summary, path)
 
 
 def run_make_casualty_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,8 +227,8 @@ def run_crash_latest_version(spark: SparkSession, data_dir: str, table_path: str
     """Write the curated latest-version crash table and return it."""
     (crashes,) = _tables(spark, data_dir, "crashes")
     path = table_path or fresh_shared_path(spark, "tables", "crash_latest_version")
-    write_latest_crashes(crashes, path)
-    return read_keyed_table(spark, path, crashes.columns)
+    merge_crash_extract(path, crashes)
+    return read_latest_crashes(spark, path)
 
 
 def run_monthly_crash_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,8 +282,7 @@ def run_dedup_units(spark: SparkSession, data_dir: str, table_path: str | None =
     """Write the units extract without exact repeats and return it."""
     (units,) = _tables(spark, data_dir, "units")
     path = table_path or fresh_shared_path(spark, "tables", "units_dedup")
-    write_keyed_table(quality.dedup_units(units), path, "CRASH_ID")
-    return read_keyed_table(spark, path, units.columns)
+    return write_table(quality.dedup_units(units), path)
 
 
 def run_orphan_child_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,9 @@ analyses therefore prefer semi- and anti-joins (existence tests that never
 multiply rows) and pre-aggregate each side per crash before a join whose
 multiplicity matters.
 
-No join here is hinted blindly: Spark's adaptive execution turns a sort-merge
-join into a broadcast join at run time when a side's measured size is under
-``spark.sql.adaptive.autoBroadcastJoinThreshold``.  :func:`join_small` is for
-callers that want the broadcast decided up front; it checks the row count
-first and falls back to an ordinary shuffle join beyond the bound.
+No join here is hinted: Spark's adaptive execution turns a sort-merge join into
+a broadcast join at run time when a side's measured size is under
+``spark.sql.adaptive.autoBroadcastJoinThreshold``.
 """
 
 from __future__ import annotations
@@ -18,7 +16,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 CRASH_KEY = ("CRASH_ID",)
 UNIT_KEY = ("CRASH_ID", "UNIT_NBR")
@@ -61,19 +58,6 @@ def join_three_way(
     return first.join(second, list(on), "inner").join(third, list(on), "inner")
 
 
-def join_small(
-    left: DataFrame,
-    small: DataFrame,
-    on: Sequence[str] = CRASH_KEY,
-    how: str = "inner",
-    max_rows: int = 1_000_000,
-) -> DataFrame:
-    """Join with ``small`` broadcast if it really holds at most ``max_rows`` rows.
-
-    The check runs ``small.limit(max_rows + 1).count()``, which stops reading as
-    soon as the bound is passed.  Beyond the bound the join is left to the
-    planner (sort-merge, or a broadcast chosen by adaptive execution).
-    """
-    if small.limit(max_rows + 1).count() <= max_rows:
-        return left.join(F.broadcast(small), list(on), how)
+def join_small(left: DataFrame, small: DataFrame, on: Sequence[str] = CRASH_KEY, how: str = "inner") -> DataFrame:
+    """Join with a side expected to be small; adaptive execution broadcasts it if its measured bytes allow."""
     return left.join(small, list(on), how)

@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.functions.numbers import cast_int
+from crashlens.functions.numbers import cast_count
 from crashlens.functions.text import contains_text
 from crashlens.operators.aggregates import count_distinct
 from crashlens.operators.filters import none_of, not_equal, one_of
@@ -237,7 +237,7 @@ def casualty_rank_makes(units: DataFrame, low: int = 3, high: int = 5) -> DataFr
     Counts are parsed strictly (``NA`` and blanks give NULL); a NULL in either
     count voids that row's total; the ``NA`` and NULL makes take part.
     """
-    casualties = cast_int("DEATH_CNT") + cast_int("TOT_INJRY_CNT")
+    casualties = cast_count("DEATH_CNT") + cast_count("TOT_INJRY_CNT")
     totals = units.groupBy("VEH_MAKE_ID").agg(F.sum(casualties).cast("long").alias("TOT_PRSN"))
     return rank_band(totals, "TOT_PRSN", low, high, name="Rank")
 

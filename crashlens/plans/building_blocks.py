@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crashlens.functions.numbers import add_columns, cast_int
+from crashlens.functions.numbers import add_columns, cast_count, cast_int
 from crashlens.functions.text import string_like
 from crashlens.operators import aggregates as G
 from crashlens.operators import filters as P
@@ -185,7 +185,7 @@ JOIN (SELECT VEH_LIC_STATE_ID FROM units WHERE VEH_LIC_STATE_ID NOT IN ('NA', '9
 
 
 def join_broadcast(units: DataFrame) -> DataFrame:
-    """Broadcast join after a size check: units whose plate state is among the 25 most frequent."""
+    """Join with a small side that adaptive execution can broadcast: units whose plate state is among the 25 most frequent."""
     states = R.frequent_values(units, "VEH_LIC_STATE_ID", ("NA", "98"), 25).select("VEH_LIC_STATE_ID")
     joined = J.join_small(units.select("CRASH_ID", "UNIT_NBR", "VEH_LIC_STATE_ID"), states, ("VEH_LIC_STATE_ID",))
     return joined.select("CRASH_ID", "UNIT_NBR", "VEH_LIC_STATE_ID")
@@ -255,7 +255,7 @@ SELECT VEH_MAKE_ID, CAST(SUM({_DEATHS_SQL} + {_INJURIES_SQL}) AS BIGINT) AS TOT_
 
 def group_sum(units: DataFrame) -> DataFrame:
     """Sum per group skipping NULL (all NULL gives NULL): casualties per make."""
-    return G.group_sum(units, "VEH_MAKE_ID", cast_int("DEATH_CNT") + cast_int("TOT_INJRY_CNT"), "TOT_PRSN").withColumn(
+    return G.group_sum(units, "VEH_MAKE_ID", cast_count("DEATH_CNT") + cast_count("TOT_INJRY_CNT"), "TOT_PRSN").withColumn(
         "TOT_PRSN", F.col("TOT_PRSN").cast("long")
     )
 

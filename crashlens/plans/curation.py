@@ -1,111 +1,44 @@
-"""Curated tables: the latest crash versions, kept current by merging extracts.
+"""Curated tables: the latest crash versions, kept current by appending extracts.
 
-The curated crash table holds one row per ``CRASH_ID``.  It is stored as
-Parquet partitioned by a hash bucket of the key, so a merge rewrites only the
-buckets that an incoming extract touches and reads only those buckets back.
-Writes use Spark's rebalance hint, which lets adaptive execution split large
-buckets over several tasks and files instead of one task per bucket.  A merge:
+The curated crash table holds the newest row of every crash in each extract it
+was given.  A merge appends the extract's newest rows and touches nothing that
+is stored; the reader takes the newest version per crash.  Nothing can get lost
+when a merge fails halfway, whatever it leaves behind: running it again adds
+the same rows, and of identical rows the reader takes one.
 
-1. the extract is reduced to its newest row per crash and staged in the
-   shared folder;
-2. the touched bucket ids (at most ``buckets`` integers) select the stored
-   partitions to read, so untouched buckets are never scanned;
-3. both are combined, newest version winning (ties are identical copies), and
-   staged again, cutting the lineage from the files about to be replaced;
-4. the touched buckets are overwritten in one job commit
-   (``partitionOverwriteMode=dynamic``), and the staging folder is removed.
-
-Applying an extract twice gives the same table, so a failed or repeated merge
-is repaired by running it again.
+A merge costs as much as its extract, not as the table.  Superseded rows pile
+up over time; :func:`compact_crashes` writes the current state to a new folder
+for readers to switch to.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.plans.timeline import latest_versions
 from crashlens.sources.schemas import CRASHES
-from crashlens.storage import fresh_shared_path, remove_own_path
-
-BUCKET_COLUMN = "key_bucket"
-DEFAULT_BUCKETS = 64
-
-
-def key_bucket(key: str | Column, buckets: int) -> Column:
-    """Stable hash bucket of a key, 0 to ``buckets - 1``."""
-    k = F.col(key) if isinstance(key, str) else key
-    return F.pmod(F.xxhash64(k), F.lit(buckets)).cast("int")
-
 
-def write_keyed_table(df: DataFrame, path: str, key: str = "CRASH_ID", buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write ``df`` as a table bucketed by ``key``, replacing whatever ``path`` held."""
-    (
-        df.withColumn(BUCKET_COLUMN, key_bucket(key, buckets))
-        .hint("rebalance", BUCKET_COLUMN)
-        .write.mode("overwrite")
-        .partitionBy(BUCKET_COLUMN)
-        .parquet(path)
-    )
 
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` and read it back; an empty table keeps its columns."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-def read_keyed_table(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Read a table written by :func:`write_keyed_table`, without the bucket column."""
-    df = spark.read.parquet(path)
-    return df.select(columns or [c for c in df.columns if c != BUCKET_COLUMN])
 
+def merge_crash_extract(path: str, extract: DataFrame) -> None:
+    """Add ``extract`` to the curated crash table at ``path``, creating the table if there is none.
 
-def write_latest_crashes(crashes: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Build the curated crash table at ``path`` from raw crash rows.
-
-    Re-running on the same input rewrites the same rows.
+    An incoming row replaces a stored one only if its ``LAST_UPDT_TS`` is
+    greater; new crashes are inserted; nothing is deleted.
     """
-    write_keyed_table(latest_versions(crashes), path, "CRASH_ID", buckets)
-
+    latest_versions(extract.select(CRASHES.fieldNames())).write.mode("append").parquet(path)
 
-def merge_crash_extract(
-    spark: SparkSession,
-    path: str,
-    extract: DataFrame,
-    buckets: int = DEFAULT_BUCKETS,
-) -> None:
-    """Upsert ``extract`` into the curated crash table at ``path``, newest version winning.
 
-    An incoming row replaces the stored row only if its ``LAST_UPDT_TS`` is
-    greater; new crashes are inserted; nothing is deleted.
-    """
-    columns = [f.name for f in CRASHES.fields]
-    staging = fresh_shared_path(spark, "merge-staging")
-    try:
-        incoming = latest_versions(extract.select(columns)).withColumn(BUCKET_COLUMN, key_bucket("CRASH_ID", buckets))
-        incoming.write.parquet(f"{staging}/incoming")
-        incoming = spark.read.parquet(f"{staging}/incoming")
-        # At most ``buckets`` small integers: safe to bring to the driver for static partition pruning.
-        touched = [r[0] for r in incoming.select(BUCKET_COLUMN).distinct().collect()]
-        if not touched:
-            return
-        stored = spark.read.parquet(path).where(F.col(BUCKET_COLUMN).isin(touched))
-        combined = stored.select(columns).unionByName(incoming.select(columns))
-        merged = latest_versions(combined).withColumn(BUCKET_COLUMN, key_bucket("CRASH_ID", buckets))
-        merged.write.parquet(f"{staging}/merged")
-        (
-            spark.read.parquet(f"{staging}/merged")
-            .hint("rebalance", BUCKET_COLUMN)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET_COLUMN)
-            .parquet(path)
-        )
-    finally:
-        remove_own_path(spark, staging)
+def read_latest_crashes(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of every crash in the curated table at ``path``."""
+    return latest_versions(spark.read.schema(CRASHES).parquet(path))
 
 
-def merge_crash_batch(spark: SparkSession, path: str, batch: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge one batch into the curated table, creating the table on the first batch."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hadoop_path):
-        merge_crash_extract(spark, path, batch, buckets)
-    else:
-        write_latest_crashes(batch, path, buckets)
+def compact_crashes(spark: SparkSession, path: str, target: str) -> None:
+    """Write the current state of the curated table at ``path`` to the new folder ``target``."""
+    read_latest_crashes(spark, path).write.parquet(target)

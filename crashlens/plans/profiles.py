@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.codes import age_band, valid_vin, zip5
-from crashlens.functions.numbers import cast_int
+from crashlens.functions.numbers import cast_count
 from crashlens.functions.text import normalize_free_text, normalize_label
 from crashlens.operators.aggregates import distinct_with_flag, sum_or_zero
 from crashlens.operators.filters import not_equal
@@ -132,8 +132,8 @@ def make_casualty_totals(units: DataFrame) -> DataFrame:
     totals = units.groupBy("VEH_MAKE_ID").agg(
         F.count(F.lit(1)).alias("units"),
         F.count_distinct("CRASH_ID").alias("crashes"),
-        sum_or_zero(cast_int("DEATH_CNT")).alias("deaths"),
-        sum_or_zero(cast_int("TOT_INJRY_CNT")).alias("injuries"),
+        sum_or_zero(cast_count("DEATH_CNT")).alias("deaths"),
+        sum_or_zero(cast_count("TOT_INJRY_CNT")).alias("injuries"),
     )
     ranked = rank_desc(totals.withColumn("_casualties", F.col("deaths") + F.col("injuries")), "_casualties", "casualty_rank")
     return ranked.select("VEH_MAKE_ID", "units", "crashes", "deaths", "injuries", "casualty_rank")

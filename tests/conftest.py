@@ -11,16 +11,11 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from helpers import data_dir
+
 from crashlens.sources.schemas import EXTRACT_NAMES
 from crashlens.sources.tables import read_extract
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(scale: str) -> str:
-    return os.path.join(DATA_ROOT, scale)
-
-
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")

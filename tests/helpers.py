@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -11,6 +12,11 @@ from pyspark.sql import DataFrame
 from crashlens.sources.schemas import EXTRACT_NAMES
 
 
+def data_dir(scale: str) -> str:
+    """A scale's folder below TEST_DATA_DIR, which holds sf0.001, sf0.01 and sf0.1."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def _norm(value):
     if isinstance(value, float):
         return None if math.isnan(value) else round(value, 9)

@@ -260,15 +260,23 @@ def test_repeated_persons_double_pair_counts_only(spark, sf001):
     assert A.no_damage_record_crashes(units, damages).collect() == A.no_damage_record_crashes(units.repartition(3), damages).collect()
 
 
-def test_size_checked_broadcast_join_both_paths(spark):
+def test_small_join_keeps_matching_rows(spark):
     from crashlens.operators.joins import join_small
 
     big = spark.range(100).withColumnRenamed("id", "CRASH_ID")
     small = spark.createDataFrame([(1, "a"), (2, "b")], "CRASH_ID long, tag string")
-    broadcast = join_small(big, small, max_rows=10)
-    shuffled = join_small(big, small, max_rows=1)
-    assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().executedPlan().toString()
-    assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, shuffled.collect())) == [(1, "a"), (2, "b")]
+    assert sorted(map(tuple, join_small(big, small).collect())) == [(1, "a"), (2, "b")]
+
+
+def test_counts_and_codes_are_parsed_strictly(spark):
+    from crashlens.functions.numbers import cast_count, is_integer_text
+    from crashlens.plans.analyses import casualty_rank_makes
+
+    texts = spark.createDataFrame([("12\n",), ("2147483648",), (" 7",)], "t string")
+    assert [r[0] for r in texts.select(is_integer_text("t")).collect()] == [False, True, True]
+    assert [r[0] for r in texts.select(cast_count("t")).collect()] == [None, 2147483648, 7]
+    units = spark.createDataFrame([("M", "2147483647", "1")], "VEH_MAKE_ID string, DEATH_CNT string, TOT_INJRY_CNT string")
+    assert casualty_rank_makes(units, 1, 1).first()["TOT_PRSN"] == 2147483648
 
 
 def test_semi_and_anti_joins_ignore_repeated_keys(spark):

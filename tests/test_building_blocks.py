@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import data_dir
-from helpers import duckdb_rows, rows_of
+from helpers import data_dir, duckdb_rows, rows_of
 
 from crashlens.plans import building_blocks as B
 

@@ -6,8 +6,7 @@ import glob
 import os
 import uuid
 
-from conftest import data_dir
-from helpers import duckdb_rows, rows_of
+from helpers import data_dir, duckdb_rows, rows_of
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 

@@ -6,12 +6,11 @@ import os
 import time
 import uuid
 
-from conftest import data_dir
-from helpers import duckdb_rows, rows_of
+from helpers import data_dir, duckdb_rows, rows_of
 from pyspark.sql import functions as F
 
 from crashlens.plans import analyses as A
-from crashlens.plans.curation import merge_crash_extract, read_keyed_table, write_latest_crashes
+from crashlens.plans.curation import compact_crashes, merge_crash_extract, read_latest_crashes
 from crashlens.plans.timeline import LATEST_CRASHES_SQL, latest_versions
 from crashlens.streaming import crash_streams as S
 
@@ -25,28 +24,40 @@ def fresh(scratch_dir: str, name: str) -> str:
 def test_merge_equals_latest_over_everything_and_is_idempotent(spark, scratch_dir, sf001):
     crashes = sf001["crashes"]
     path = fresh(scratch_dir, "curated")
-    write_latest_crashes(crashes.where(F.unix_seconds("LAST_UPDT_TS") < CUTOFF), path)
+    merge_crash_extract(path, crashes.where(F.unix_seconds("LAST_UPDT_TS") < CUTOFF))
     extract = crashes.where(F.unix_seconds("LAST_UPDT_TS") >= CUTOFF)
-    merge_crash_extract(spark, path, extract)
+    merge_crash_extract(path, extract)
     expected = duckdb_rows(data_dir("sf0.01"), LATEST_CRASHES_SQL)
-    assert rows_of(read_keyed_table(spark, path, crashes.columns)) == expected
-    merge_crash_extract(spark, path, extract)
-    assert rows_of(read_keyed_table(spark, path, crashes.columns)) == expected
+    assert rows_of(read_latest_crashes(spark, path)) == expected
+    merge_crash_extract(path, extract)
+    assert rows_of(read_latest_crashes(spark, path)) == expected
 
 
 def test_older_version_never_overwrites(spark, scratch_dir, sf001):
     crashes = sf001["crashes"]
     path = fresh(scratch_dir, "curated_newest")
-    write_latest_crashes(crashes, path)
+    merge_crash_extract(path, crashes)
     older = crashes.withColumn("LAST_UPDT_TS", F.col("LAST_UPDT_TS") - F.expr("INTERVAL 400 DAYS")).withColumn(
         "CRASH_SEV_ID", F.lit("STALE")
     )
-    merge_crash_extract(spark, path, older)
-    table = read_keyed_table(spark, path, crashes.columns)
+    merge_crash_extract(path, older)
+    table = read_latest_crashes(spark, path)
     assert table.where(F.col("CRASH_SEV_ID") == "STALE").count() == 0
     assert rows_of(table) == rows_of(latest_versions(crashes))
 
 
+def test_failed_first_batch_and_compaction_lose_nothing(spark, scratch_dir, sf001):
+    crashes = sf001["crashes"]
+    path, compacted = fresh(scratch_dir, "curated_failed"), fresh(scratch_dir, "compacted")
+    os.makedirs(os.path.join(path, "_temporary", "0"))  # what a write that failed leaves behind
+    assert read_latest_crashes(spark, path).count() == 0
+    merge_crash_extract(path, crashes.limit(0))
+    merge_crash_extract(path, crashes)
+    merge_crash_extract(path, crashes.limit(100))
+    compact_crashes(spark, path, compacted)
+    assert rows_of(read_latest_crashes(spark, compacted)) == rows_of(latest_versions(crashes))
+
+
 def _stage(spark, df, path, slices):
     tagged = df.withColumn("_s", F.pmod(F.xxhash64(*df.columns[:2]), F.lit(slices)))
     for i in range(slices):
@@ -100,7 +111,7 @@ def test_upsert_stream_and_daily_counts(spark, scratch_dir, sf001):
     table, daily = fresh(scratch_dir, "curated_stream"), fresh(scratch_dir, "daily")
     S.start_crash_upsert(spark, source, fresh(scratch_dir, "c4"), table).awaitTermination()
     S.start_daily_crash_counts(spark, source, fresh(scratch_dir, "c5"), daily).awaitTermination()
-    assert rows_of(read_keyed_table(spark, table, crashes.columns)) == duckdb_rows(data_dir("sf0.01"), LATEST_CRASHES_SQL)
+    assert rows_of(read_latest_crashes(spark, table)) == duckdb_rows(data_dir("sf0.01"), LATEST_CRASHES_SQL)
     assert rows_of(spark.read.parquet(daily)) == duckdb_rows(data_dir("sf0.01"), S.DAILY_CRASH_COUNTS_SQL)
 
 
@@ -141,7 +152,7 @@ def test_replayed_upsert_batch_changes_nothing(spark, scratch_dir, sf001):
         tagged.where(F.col("_s") == i).drop("_s").coalesce(1).write.mode("append").parquet(source)
         time.sleep(1.1)
     S.start_crash_upsert(spark, source, checkpoint, table).awaitTermination()
-    expected = rows_of(read_keyed_table(spark, table, crashes.columns))
+    expected = rows_of(read_latest_crashes(spark, table))
     # Forget that the last batch was committed, as after a failure between the sink and the commit.
     commits = os.path.join(checkpoint, "commits")
     last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
@@ -151,7 +162,7 @@ def test_replayed_upsert_batch_changes_nothing(spark, scratch_dir, sf001):
     query = S.start_crash_upsert(spark, source, checkpoint, table)
     query.awaitTermination()
     assert query.lastProgress is not None and query.lastProgress["batchId"] == int(last)
-    assert rows_of(read_keyed_table(spark, table, crashes.columns)) == expected
+    assert rows_of(read_latest_crashes(spark, table)) == expected
 
 
 def test_rerunning_the_curated_table_job_leaves_it_unchanged(spark, scratch_dir):

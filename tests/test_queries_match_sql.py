@@ -9,8 +9,7 @@ used.
 from __future__ import annotations
 
 import pytest
-from conftest import data_dir
-from helpers import duckdb_rows, rows_of
+from helpers import data_dir, duckdb_rows, rows_of
 
 from crashlens.plans import analyses as A
 from crashlens.plans import profiles as P
