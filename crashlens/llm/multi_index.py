@@ -20,8 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.llm.corpus import stage
 from crashlens.llm.packing import pack, unpack
 
+#: Vectors that a task packs at least, so that the packs to compare do not multiply with the number of tasks.
+TASK_VECTORS = 4096
+
 
 @dataclass(frozen=True)
 class Codebooks:
@@ -109,6 +113,12 @@ def nearest_cells(
     return visited
 
 
+def stage_vectors(vectors: DataFrame, name: str) -> DataFrame:
+    """``vectors`` staged, and read back by tasks that hold enough of them to fill their packs."""
+    staged = stage(vectors, name)
+    return staged.coalesce(max(1, -(-staged.count() // TASK_VECTORS)))
+
+
 def matrix(column: pa.Array, length: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, length)
 

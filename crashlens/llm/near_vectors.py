@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from crashlens.llm.components import smallest_linked
 from crashlens.llm.corpus import read_table, stage
 from crashlens.llm.multi_index import (
-    Codebooks, fit_codebooks, matrix, nearest_cells, query_packs, sample_vectors, scored_blocks, squared_distances, usable, vector_packs,
+    Codebooks, fit_codebooks, matrix, nearest_cells, query_packs, sample_vectors, scored_blocks, squared_distances, stage_vectors, usable,
+    vector_packs,
 )
 from crashlens.plans.linkage import connected_components
 
@@ -72,7 +73,7 @@ def near_duplicate_vectors(
     rows = vectors.select("vec_id", "embedding")
     good = rows.where(usable("embedding") & F.col("vec_id").isNotNull())
     distinct = good.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"))
-    distinct = stage(distinct, "near-vectors")
+    distinct = stage_vectors(distinct, "near-vectors")
     units = distinct.select("vec_id", "copies", unit("embedding").alias("embedding"))
     sample = sample_vectors(units, sample_size)
     books = fit_codebooks(sample, codewords)

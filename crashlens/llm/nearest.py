@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlens.llm.corpus import read_table, stage
+from crashlens.llm.corpus import read_table
 from crashlens.llm.multi_index import (
-    Codebooks, fit_codebooks, nearest_cells, query_packs, sample_vectors, scored_blocks, usable, vector_packs,
+    Codebooks, fit_codebooks, nearest_cells, query_packs, sample_vectors, scored_blocks, stage_vectors, usable, vector_packs,
 )
 
 
@@ -60,7 +60,7 @@ def nearest_neighbours(
     same_length = F.size("embedding") == books.size
     smallest = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     indexed = good.where(same_length).withColumn("copy", smallest).where(F.col("copy") <= k + 1).drop("copy")
-    packs = stage(vector_packs(indexed, books), "nearest")
+    indexed = stage_vectors(indexed, "nearest")
 
     def cell_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,8 +98,8 @@ def nearest_neighbours(
             )
 
     asked = queries.where(usable("embedding") & F.col("vec_id").isNotNull() & same_length).select("vec_id", "embedding")
-    searched = asked.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"))
-    pairs = packs.join(query_packs(searched, books, visits), "first")
+    searched = stage_vectors(asked.groupBy("embedding").agg(F.min("vec_id").alias("vec_id")), "nearest")
+    pairs = vector_packs(indexed, books).join(query_packs(searched, books, visits), "first")
     found = pairs.select("queries", "vectors").mapInArrow(best, "searched_id long, vec_id long, score double")
     order = Window.partitionBy("searched_id").orderBy(F.desc("score"), "vec_id")
     lists = (
