@@ -1,99 +1,51 @@
 """Approximate answers for extracts too large to count exactly in one pass.
 
-* Distinct crash counts use HyperLogLog++ (``approx_count_distinct``) with a
-  1% relative standard deviation: a fixed few kilobytes of state per group,
-  merged partially in every task.  For a handful of values a single register
-  collision is already several percent of the count, so groups whose estimate
-  is below ``EXACT_BELOW`` are recounted exactly; only their rows are
-  shuffled by value, found with a semi-join on the (few) small group keys.
+* Distinct crash counts use theta sketches: exact up to ``2 ** SKETCH_LOG_ENTRIES``
+  values per group, with a relative standard error of about 0.8% above.  Every
+  group gets one sketch of bounded size, merged partially in every task.
 * Age quartiles use Spark's percentile sketch (``percentile_approx``) with an
   accuracy of 10,000, i.e. a rank error of at most 0.01% of the group size.
-* Heavy-hitter makes use a Misra-Gries summary: every partition keeps at most
-  ``counters`` candidate makes with lower-bound counts, summaries are summed
-  by Spark, and the largest sums are reported.  A count never exceeds the
-  truth and falls short by at most ``rows / (counters + 1)``.
+* Heavy-hitter makes are counted exactly: makes are few next to units, and every
+  task sends one partial count per make.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.text import contains_text
 from crashlens.plans.analyses import non_female_state_rows
 
-# Relative standard deviation of the HyperLogLog++ distinct counts.
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of the values that a distinct-count sketch keeps.
+SKETCH_LOG_ENTRIES = 14
 # Accuracy parameter of percentile_approx (rank error <= n / accuracy).
 QUANTILE_ACCURACY = 10_000
 QUARTILES = (0.25, 0.5, 0.75)
-# Groups estimated below this many distinct values are counted exactly.
-EXACT_BELOW = 1000
-
-
-def approx_distinct_by_group(
-    df: DataFrame,
-    keys: list[str],
-    value: str,
-    name: str,
-    exact_below: int = EXACT_BELOW,
-    extra: tuple[Column, ...] = (),
-) -> DataFrame:
-    """Distinct ``value`` per group of ``keys`` (NULL keys form groups), estimated for large groups.
-
-    Large groups get the HyperLogLog++ estimate; groups estimated below
-    ``exact_below`` get their exact count.  ``extra`` aggregates are computed
-    in the same pass as the estimates.  See :func:`approx_distinct` for the
-    whole input as one group.
-    """
-    group_keys = list(keys)
-    rows = df
-    estimates = rows.groupBy(*group_keys).agg(
-        F.approx_count_distinct(value, DISTINCT_RSD).cast("long").alias("_estimate"), *extra
-    )
-    small = estimates.where(F.col("_estimate") < exact_below).select(*[F.col(k).alias(f"_small_{k}") for k in group_keys])
-    match = [rows[k].eqNullSafe(small[f"_small_{k}"]) for k in group_keys]
-    exact = (
-        rows.join(small, match, "left_semi")
-        .groupBy(*group_keys)
-        .agg(F.count_distinct(value).alias("_exact"))
-        .select(*[F.col(k).alias(f"_exact_{k}") for k in group_keys], "_exact")
-    )
-    joined = estimates.join(exact, [estimates[k].eqNullSafe(exact[f"_exact_{k}"]) for k in group_keys], "left")
-    extra_names = [c for c in estimates.columns if c not in group_keys and c != "_estimate"]
-    return joined.select(*keys, F.coalesce("_exact", "_estimate").alias(name), *extra_names)
 
 
-def approx_distinct(df: DataFrame, value: str, name: str, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct ``value`` over the whole input: one row, 0 when empty.
-
-    The estimate is a scalar subquery; only if it is below ``exact_below`` do
-    the rows pass the filter into an exact count, so a large input is counted
-    by the sketch alone.
-    """
-    estimate = df.agg(F.approx_count_distinct(value, DISTINCT_RSD).cast("long")).scalar()
-    exact = df.where(estimate < F.lit(exact_below)).agg(F.count_distinct(value).alias("_exact"))
-    return exact.select(F.when(estimate < F.lit(exact_below), F.col("_exact")).otherwise(estimate).alias(name))
+def approx_distinct(value: str) -> Column:
+    """Aggregate: the estimated number of distinct non-NULL ``value``s, 0 when there are none."""
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg(value, SKETCH_LOG_ENTRIES))
+    return F.coalesce(estimate, F.lit(0)).cast("long")
 
 
 def approx_two_wheeler_crashes(units: DataFrame) -> DataFrame:
     """Estimated distinct crashes with a motorcycle body style (case-sensitive)."""
     motorcycles = units.where(contains_text("VEH_BODY_STYL_ID", "MOTORCYCLE"))
-    return approx_distinct(motorcycles, "CRASH_ID", "Two_Wheeler_Acccident_Count")
+    return motorcycles.agg(approx_distinct("CRASH_ID").alias("Two_Wheeler_Acccident_Count"))
 
 
 def approx_state_crash_counts(persons: DataFrame) -> DataFrame:
     """Estimated distinct crashes per licence state over non-female person rows; the state set is exact."""
-    return approx_distinct_by_group(non_female_state_rows(persons), ["DRVR_LIC_STATE_ID"], "CRASH_ID", "Crash_Count")
+    rows = non_female_state_rows(persons)
+    return rows.groupBy("DRVR_LIC_STATE_ID").agg(approx_distinct("CRASH_ID").alias("Crash_Count"))
 
 
 def approx_make_crash_counts(units: DataFrame) -> DataFrame:
     """Per make: estimated distinct crashes and the exact unit row count."""
-    return approx_distinct_by_group(
-        units, ["VEH_MAKE_ID"], "CRASH_ID", "crashes", extra=(F.count(F.lit(1)).alias("units"),)
+    return units.groupBy("VEH_MAKE_ID").agg(
+        approx_distinct("CRASH_ID").alias("crashes"), F.count(F.lit(1)).alias("units")
     )
 
 
@@ -109,39 +61,7 @@ def approx_driver_age_quantiles(persons: DataFrame) -> DataFrame:
     )
 
 
-def _misra_gries(column: str, counters: int):
-    """Per-partition Misra-Gries summary over Arrow batches of one column.
-
-    Each batch is counted exactly (vectorised) and merged into the running
-    summary; whenever more than ``counters`` candidates remain, the
-    ``counters + 1``-th largest count is subtracted from all and non-positive
-    entries are dropped.  This is the mergeable form of the summary, so the
-    per-partition undercount stays within ``partition_rows / (counters + 1)``.
-    """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch[column].dropna().value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        yield pd.DataFrame({column: summary.index.astype(object), "units": summary.values.astype("int64")})
-
-    return summarize
-
-
-def approx_top_makes(units: DataFrame, top: int = 20, counters: int = 1000) -> DataFrame:
-    """Heavy-hitter makes by unit rows, from one pass with bounded memory per task.
-
-    With ``counters`` = 1000 every estimate is within 0.1% of all rows below
-    the true count, so every make above 5% of the rows is among the ``top``
-    = 20 largest estimates.  NULL makes are ignored.
-    """
-    summaries = units.select("VEH_MAKE_ID").mapInPandas(
-        _misra_gries("VEH_MAKE_ID", counters), "VEH_MAKE_ID string, units long"
-    )
-    totals = summaries.groupBy("VEH_MAKE_ID").agg(F.sum("units").cast("long").alias("units"))
+def approx_top_makes(units: DataFrame, top: int = 20) -> DataFrame:
+    """The ``top`` makes by unit rows; NULL makes are ignored."""
+    totals = units.where(F.col("VEH_MAKE_ID").isNotNull()).groupBy("VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("units"))
     return totals.orderBy(F.col("units").desc(), F.col("VEH_MAKE_ID").asc()).limit(top)

@@ -86,12 +86,12 @@ def filter_not_equal(units: DataFrame) -> DataFrame:
     return units.where(P.not_equal("VEH_MAKE_ID", "NA"))
 
 
-FILTER_RANGE_SQL = "SELECT * FROM persons WHERE DEATH_CNT > 2 OR (PRSN_AGE BETWEEN 16 AND 24)"
+FILTER_RANGE_SQL = "SELECT * FROM persons WHERE DEATH_CNT > 2 OR PRSN_AGE <= 3 OR (PRSN_AGE BETWEEN 16 AND 24)"
 
 
 def filter_range(persons: DataFrame) -> DataFrame:
-    """Ranges: persons recording more than two deaths, or aged 16 to 24 inclusive."""
-    return persons.where(P.greater_than("DEATH_CNT", 2) | P.between("PRSN_AGE", 16, 24))
+    """Ranges: persons recording more than two deaths, or aged at most 3 or 16 to 24 inclusive."""
+    return persons.where(P.greater_than("DEATH_CNT", 2) | P.at_most("PRSN_AGE", 3) | P.between("PRSN_AGE", 16, 24))
 
 
 FILTER_IN_SQL = (
@@ -112,12 +112,12 @@ def filter_not_in(persons: DataFrame) -> DataFrame:
     return persons.where(P.none_of("DRVR_LIC_STATE_ID", *EXCLUDED_LICENCE_STATES))
 
 
-FILTER_NULL_SQL = "SELECT * FROM persons WHERE DRVR_ZIP IS NOT NULL AND PRSN_ALC_RSLT_ID IS NOT NULL"
+FILTER_NULL_SQL = "SELECT * FROM persons WHERE DRVR_ZIP IS NULL AND PRSN_ALC_RSLT_ID IS NOT NULL"
 
 
 def filter_null(persons: DataFrame) -> DataFrame:
-    """NULL tests: persons with a ZIP and an alcohol result."""
-    return persons.where(P.is_not_null("DRVR_ZIP") & P.is_not_null("PRSN_ALC_RSLT_ID"))
+    """NULL tests: persons with an alcohol result but no ZIP."""
+    return persons.where(P.is_null("DRVR_ZIP") & P.is_not_null("PRSN_ALC_RSLT_ID"))
 
 
 FILTER_BOOLEAN_SQL = f"""

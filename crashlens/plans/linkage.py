@@ -16,6 +16,8 @@ When done, every node points at the smallest node of its component.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,7 +63,7 @@ def _converged(edges: DataFrame) -> bool:
     return multi.limit(1).count() == 0 and chained.limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Map every node of ``edges`` to the smallest node of its component.
 
     Returns ``(node, component)`` for nodes that have at least one edge.  Each
@@ -78,13 +80,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         return spark.read.parquet(path)
 
     current = materialize(edges.select("src", "dst").where(F.col("src") != F.col("dst")), 0)
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         current = materialize(_small_star(_large_star(current)), round_no)
         remove_own_path(spark, f"{root}/round-{round_no - 1}")
         if _converged(current):
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     members = current.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     roots = current.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
     return members.unionByName(roots)

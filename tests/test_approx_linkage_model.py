@@ -58,28 +58,23 @@ def test_age_quartiles_within_rank_error(sf001):
             assert sum(a < v for a in values) <= (f + 0.01) * n
 
 
-def test_heavy_hitters_bounds(spark, sf001):
+def test_top_makes_have_their_exact_counts(spark, sf001):
     units = sf001["units"]
-    # Spread rows over many partitions so that per-partition summaries really merge.
-    spread = units.repartition(16)
-    n = units.count()
     exact = {r.VEH_MAKE_ID: r.u for r in units.where(F.col("VEH_MAKE_ID").isNotNull()).groupBy("VEH_MAKE_ID").agg(F.count("*").alias("u")).collect()}
-    result = {r.VEH_MAKE_ID: r.units for r in AP.approx_top_makes(spread, counters=30).collect()}
-    assert len(result) <= 20
-    for make, u in exact.items():
-        if u > 0.05 * n:
-            assert make in result
-    for make, est in result.items():
-        assert est <= exact[make]
-        assert exact[make] - est <= n / 31
-
-
-def test_heavy_hitters_skewed_make(spark):
-    # Made-up units: one make holds a third of the rows, the rest are singletons.
-    rows = [(i, 1, "HOT") for i in range(3000)] + [(10_000 + i, 1, f"M{i}") for i in range(6000)]
-    units = spark.createDataFrame(rows, "CRASH_ID long, UNIT_NBR int, VEH_MAKE_ID string").repartition(8)
-    result = {r.VEH_MAKE_ID: r.units for r in AP.approx_top_makes(units, counters=100).collect()}
-    assert 3000 - 9000 / 101 <= result["HOT"] <= 3000
+    result = {r.VEH_MAKE_ID: r.units for r in AP.approx_top_makes(units.repartition(16)).collect()}
+    assert result == dict(sorted(exact.items(), key=lambda item: (-item[1], item[0]))[:20])
+
+
+def test_groups_larger_than_the_sketch(spark):
+    # Made-up units: HOT has more crashes than a sketch keeps and a third of all rows, the rest are singletons.
+    hot = spark.range(50_000).selectExpr("id AS CRASH_ID", "'HOT' AS VEH_MAKE_ID")
+    others = spark.range(100_000).selectExpr("id AS CRASH_ID", "concat('M', id % 5000) AS VEH_MAKE_ID")
+    units = hot.unionByName(others)
+    result = {r.VEH_MAKE_ID: (r.crashes, r.units) for r in AP.approx_make_crash_counts(units).collect()}
+    assert len(result) == 5001
+    assert abs(result.pop("HOT")[0] - 50_000) <= 0.05 * 50_000
+    assert set(result.values()) == {(20, 20)}
+    assert AP.approx_top_makes(units).first().units == 50_000
 
 
 def _union_find_groups(pairs):

@@ -6,6 +6,7 @@ import glob
 import os
 import uuid
 
+import pytest
 from helpers import data_dir, duckdb_rows, rows_of
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +28,17 @@ def write_text(path: str, text: str) -> str:
     return path
 
 
+def test_files_with_other_column_orders(spark, scratch_dir):
+    # Made-up rows; the second file swaps its columns.
+    folder = fresh(scratch_dir, "orders")
+    first = write_text(f"{folder}/a", "CRASH_ID,DRVR_ZIP\n1,78701\n") + "/part-0.csv"
+    second = write_text(f"{folder}/b", "DRVR_ZIP,CRASH_ID\n78702,2\n") + "/part-0.csv"
+    rows = load_extract_csv(spark, [first, second], "persons").select("CRASH_ID", "DRVR_ZIP").collect()
+    assert sorted(map(tuple, rows)) == [(1, "78701"), (2, "78702")]
+    with pytest.raises(Exception, match="header"):
+        load_extract_csv(spark, f"{folder}/*", "persons").collect()
+
+
 def test_load_binds_by_header_and_keeps_text(spark, scratch_dir):
     # Made-up persons rows: reordered columns, an unknown column, quotes, padding and an empty string.
     text = (
