@@ -139,7 +139,7 @@ def test_watermark_drops_late_reports(spark, scratch_dir):
     for batch in ([1, 2], [3], [6], [4], [5]):
         df.where(F.col("CRASH_ID").isin(batch)).coalesce(1).write.mode("append").parquet(source)
         time.sleep(1.1)  # files are streamed in modification-time order
-    S.start_windowed_crash_counts(spark, source, fresh(scratch_dir, "c6"), out, lateness="2 days").awaitTermination()
+    S.start_windowed_crash_counts(spark, source, fresh(scratch_dir, "c6"), out, files_per_batch=1, lateness="2 days").awaitTermination()
     got = sorted((r.window_start.isoformat(), r.crashes) for r in spark.read.parquet(out).collect())
     assert got == [("2024-01-01T10:00:00", 2), ("2024-01-10T09:00:00", 2)]
 
