@@ -84,3 +84,16 @@ def distinct_with_flag(
         F.count(F.lit(1)).alias(count_name),
         F.count(F.when(F.col("_flag"), F.lit(1))).alias(flagged_name),
     )
+
+
+def count_distinct_nested(
+    df: DataFrame, keys: Sequence[str], outer: str, inner: Sequence[str], inner_name: str, outer_name: str
+) -> DataFrame:
+    """Per group: distinct ``(outer, *inner)`` tuples, and distinct values of ``outer``.
+
+    For key columns that are never NULL.  Counting within each ``outer`` value
+    first needs one distinct aggregate at a time; two in one aggregation would
+    duplicate every input row.
+    """
+    per_outer = df.groupBy(*keys, outer).agg(F.count_distinct(*inner).alias("_inner"))
+    return per_outer.groupBy(*keys).agg(F.sum("_inner").alias(inner_name), F.count(F.col(outer)).alias(outer_name))

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from crashlens.functions.codes import age_band, valid_vin, zip5
 from crashlens.functions.numbers import cast_count
 from crashlens.functions.text import normalize_free_text, normalize_label
-from crashlens.operators.aggregates import distinct_with_flag, sum_or_zero
+from crashlens.operators.aggregates import count_distinct_nested, distinct_with_flag, sum_or_zero
 from crashlens.operators.filters import not_equal
 from crashlens.operators.joins import UNIT_KEY, join_anti, join_semi
 from crashlens.operators.ranking import rank_desc
 from crashlens.plans.analyses import licence_charge_crashes, non_female_state_rows
+from crashlens.storage import ensure_checkpoint_dir
 
 PERSON_KEY = ("CRASH_ID", "UNIT_NBR", "PRSN_NBR")
 KILLED = "KILLED"
@@ -128,13 +129,17 @@ SELECT *, CAST(RANK() OVER (ORDER BY deaths + injuries DESC) AS INTEGER) AS casu
 
 
 def make_casualty_totals(units: DataFrame) -> DataFrame:
-    """Per make (NULL one row): units, distinct crashes, deaths, injuries and casualty rank over all makes."""
+    """Per make (NULL one row): units, distinct crashes, deaths, injuries and casualty rank over all makes.
+
+    Ranking reads the totals twice, so they are checkpointed: the units are read once.
+    """
+    ensure_checkpoint_dir(units.sparkSession)
     totals = units.groupBy("VEH_MAKE_ID").agg(
         F.count(F.lit(1)).alias("units"),
         F.count_distinct("CRASH_ID").alias("crashes"),
         sum_or_zero(cast_count("DEATH_CNT")).alias("deaths"),
         sum_or_zero(cast_count("TOT_INJRY_CNT")).alias("injuries"),
-    )
+    ).checkpoint()
     ranked = rank_desc(totals.withColumn("_casualties", F.col("deaths") + F.col("injuries")), "_casualties", "casualty_rank")
     return ranked.select("VEH_MAKE_ID", "units", "crashes", "deaths", "injuries", "casualty_rank")
 
@@ -180,13 +185,9 @@ FROM pos WHERE zip5 IS NOT NULL GROUP BY zip5
 def alcohol_positive_zip_counts(persons: DataFrame) -> DataFrame:
     """Per cleaned five-digit ZIP: distinct alcohol-positive persons and their crashes."""
     positive = persons.where(F.upper(F.trim("PRSN_ALC_RSLT_ID")) == "POSITIVE").withColumn("zip5", zip5("DRVR_ZIP"))
-    return (
-        positive.where(F.col("zip5").isNotNull())
-        .groupBy("zip5")
-        .agg(
-            F.count_distinct(*PERSON_KEY).alias("positive_persons"),
-            F.count_distinct("CRASH_ID").alias("positive_crashes"),
-        )
+    known = positive.where(F.col("zip5").isNotNull())
+    return count_distinct_nested(
+        known, ["zip5"], "CRASH_ID", ["UNIT_NBR", "PRSN_NBR"], "positive_persons", "positive_crashes"
     )
 
 
@@ -422,8 +423,6 @@ def endorsement_restriction_summary(endorsements: DataFrame, restrictions: DataF
     ).unionByName(
         restrictions.select(F.lit("restriction").alias("kind"), F.col("DRVR_LIC_RESTRIC_ID").alias("code"), *UNIT_KEY)
     )
-    return codes.groupBy("kind", "code").agg(
-        F.count_distinct(*UNIT_KEY).alias("units"), F.count_distinct("CRASH_ID").alias("crashes")
-    )
+    return count_distinct_nested(codes, ["kind", "code"], "CRASH_ID", ["UNIT_NBR"], "units", "crashes")
 
 

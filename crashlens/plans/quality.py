@@ -10,7 +10,7 @@ table and unpivot the one-row result with ``stack``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 from crashlens.functions.codes import ZIP_CLASSES, zip_class
 from crashlens.functions.numbers import is_integer_text
 from crashlens.functions.text import is_blank, normalize_label
-from crashlens.operators.aggregates import count_where
-from crashlens.operators.joins import CRASH_KEY, UNIT_KEY, join_anti
+from crashlens.operators.aggregates import count_where, sum_or_zero
+from crashlens.operators.joins import CRASH_KEY, UNIT_KEY
 
 
 def _sql_string(text: str) -> str:
@@ -83,31 +83,29 @@ NO_CRASH_CHECKED = ("units", "persons", "charges", "damages", "endorsements", "r
 NO_UNIT_CHECKED = ("persons", "charges", "endorsements", "restrictions")
 
 
-def orphan_child_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows whose crash has no crash report, or whose unit has no units row.
+def _rows_without_parent(
+    tables: Mapping[str, DataFrame], names: Sequence[str], parent: str, key: Sequence[str], check: str
+) -> DataFrame:
+    """Per child table, the rows whose ``key`` no row of ``parent`` has.
 
-    The parent key sets are computed once per plan and reused by every check
-    (Spark reuses the identical exchange).  Each child table is first reduced
-    to its keys with row counts, then anti-joined, so a key repeated millions
-    of times is one row in the join; the counts are summed afterwards.
+    Parents and children meet in one aggregation per key.  Its partial step
+    reduces a key repeated millions of times to one row per task.
     """
-    crash_ids = tables["crashes"].select(*CRASH_KEY).distinct()
-    unit_ids = tables["units"].select(*UNIT_KEY).distinct()
-    parts = []
-    for check, names, parents, key in (
-        ("no_crash", NO_CRASH_CHECKED, crash_ids, CRASH_KEY),
-        ("no_unit", NO_UNIT_CHECKED, unit_ids, UNIT_KEY),
-    ):
-        for name in names:
-            # Child keys with their row counts: a key repeated millions of times is one row here.
-            keyed = tables[name].groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"))
-            orphans = join_anti(keyed, parents, key)
-            parts.append(
-                orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("rows")).select(
-                    F.lit(name).alias("table_name"), F.lit(check).alias("check"), "rows"
-                )
-            )
-    return _union_all(parts)
+    stacked = tables[parent].dropna(subset=list(key)).select(*key, F.lit(None).cast("string").alias("_child"))
+    for name in names:
+        stacked = stacked.unionByName(tables[name].select(*key, F.lit(name).alias("_child")))
+    per_key = stacked.groupBy(*key).agg(
+        F.max(F.col("_child").isNull()).alias("_has_parent"), *(count_where(F.col("_child") == n).alias(n) for n in names)
+    )
+    orphans = per_key.where(~F.col("_has_parent")).agg(*(sum_or_zero(n).alias(n) for n in names))
+    return orphans.unpivot([], list(names), "table_name", "rows").select("table_name", F.lit(check).alias("check"), "rows")
+
+
+def orphan_child_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows whose crash has no crash report, or whose unit has no units row; NULL keys have neither."""
+    return _rows_without_parent(tables, NO_CRASH_CHECKED, "crashes", CRASH_KEY, "no_crash").unionByName(
+        _rows_without_parent(tables, NO_UNIT_CHECKED, "units", UNIT_KEY, "no_unit")
+    )
 
 
 ORPHAN_CHILD_ROWS_SQL = "\nUNION ALL\n".join(

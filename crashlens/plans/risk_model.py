@@ -2,12 +2,9 @@
 
 A logistic regression over person attributes (type, age, gender, restraint
 and helmet use, alcohol result) and attributes of the person's own unit (unit
-type, body style, model year, contributing factor).  Indexing, encoding and
-training (tree-aggregated gradients) are Spark ML stages.  Scoring does not
-call the fitted model: its coefficients (one per category label plus the
-numeric inputs, a size fixed by the label vocabularies) become one built-in
-expression, a label-to-weight map per column and a logistic function, which
-runs inside generated code with no model object shipped to the executors.
+type, body style, model year, contributing factor).  Labels are free text, so
+they are hashed into a feature vector of fixed width: the model does not grow
+with the vocabulary, and no label travels through the driver.
 
 Persons are deduplicated on their key first, since re-sent copies would
 otherwise weigh twice.  A deterministic hash of the person key holds out one
@@ -18,18 +15,18 @@ retrained model can be compared with the last one.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import chain
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.text import normalize_label
 from crashlens.operators.joins import UNIT_KEY
-from crashlens.storage import ensure_checkpoint_dir
+from crashlens.storage import ensure_checkpoint_dir, fresh_shared_path
 
 PERSON_KEY = ("CRASH_ID", "UNIT_NBR", "PRSN_NBR")
 PERSON_CATEGORIES = ("PRSN_TYPE_ID", "PRSN_GNDR_ID", "PRSN_AIRBAG_ID", "PRSN_HELMET_ID", "PRSN_ALC_RSLT_ID")
@@ -37,30 +34,16 @@ UNIT_CATEGORIES = ("UNIT_DESC_ID", "VEH_BODY_STYL_ID", "CONTRIB_FACTR_1_ID")
 CATEGORIES = PERSON_CATEGORIES + UNIT_CATEGORIES
 NUMERIC = ("age", "age_unknown", "model_year", "model_year_unknown")
 HOLDOUT_BUCKETS = 5
+#: Width of the hashed feature vector.
+FEATURES = 1 << 13
 
 
 @dataclass
 class RiskModel:
-    """Fitted weights and the area under the ROC curve on held-out persons."""
+    """The fitted stages and the area under the ROC curve on held-out persons."""
 
-    intercept: float
-    numeric: dict[str, float]
-    categories: dict[str, dict[str, float]]
-    unknown: dict[str, float]
-    holdout_auc: float = float("nan")
-
-    def logit(self) -> Column:
-        """The linear score as a built-in expression over the feature columns."""
-        z = F.lit(self.intercept)
-        for name, weight in self.numeric.items():
-            z = z + F.col(name) * F.lit(weight)
-        for name, weights in self.categories.items():
-            lookup = F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in weights.items()))
-            z = z + F.coalesce(lookup[F.col(name)], F.lit(self.unknown[name]))
-        return z
-
-    def probability(self) -> Column:
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.logit()))
+    stages: PipelineModel
+    holdout_auc: float
 
 
 def person_features(persons: DataFrame, units: DataFrame) -> DataFrame:
@@ -84,51 +67,27 @@ def person_features(persons: DataFrame, units: DataFrame) -> DataFrame:
     )
 
 
-def _encoding() -> Pipeline:
-    indexed = [f"{c}_idx" for c in CATEGORIES]
-    encoded = [f"{c}_vec" for c in CATEGORIES]
-    return Pipeline(
-        stages=[
-            StringIndexer(inputCols=list(CATEGORIES), outputCols=indexed, handleInvalid="keep"),
-            OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep", dropLast=False),
-            VectorAssembler(inputCols=[*NUMERIC, *encoded], outputCol="features"),
-        ]
-    )
-
-
 def train_fatality_model(features: DataFrame) -> RiskModel:
-    """Fit on the training persons, read the weights per input, and measure AUC on the held-out ones."""
-    training = features.where(~F.col("held_out"))
-    encoding = _encoding().fit(training)
-    assembled = encoding.transform(training)
-    fitted = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001).fit(assembled)
-    weights = fitted.coefficients.toArray()
-    attrs = assembled.schema["features"].metadata["ml_attr"]["attrs"]
-    slot = {a["name"]: a["idx"] for a in chain.from_iterable(attrs.values())}
-    labels = encoding.stages[0].labelsArray
-    model = RiskModel(
-        intercept=float(fitted.intercept),
-        numeric={name: float(weights[slot[name]]) for name in NUMERIC},
-        categories={
-            c: {label: float(weights[slot[f"{c}_vec_{label}"]]) for label in labels[i]} for i, c in enumerate(CATEGORIES)
-        },
-        unknown={c: float(weights[slot[f"{c}_vec___unknown"]]) for c in CATEGORIES},
-    )
-    held_out = features.where(F.col("held_out")).select("label", model.logit().alias("score"))
-    model.holdout_auc = float(
-        BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="score", metricName="areaUnderROC").evaluate(
-            held_out
-        )
-    )
-    return model
+    """Fit on the training persons and measure AUC on the held-out ones.
+
+    The model is saved to the shared folder and read back: a model fresh from
+    training still holds its session, which tasks cannot be sent.
+    """
+    hasher = FeatureHasher(inputCols=[*NUMERIC, *CATEGORIES], outputCol="features", numFeatures=FEATURES)
+    regression = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
+    path = fresh_shared_path(features.sparkSession, "fatality-model")
+    Pipeline(stages=[hasher, regression]).fit(features.where(~F.col("held_out"))).save(path)
+    stages = PipelineModel.load(path)
+    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC")
+    return RiskModel(stages, float(auc.evaluate(stages.transform(features.where("held_out")))))
 
 
 def score_persons(model: RiskModel, features: DataFrame) -> DataFrame:
     """Every person's predicted probability of being killed."""
-    return features.select(
+    return model.stages.transform(features).select(
         *PERSON_KEY,
         F.col("label").cast("int").alias("killed"),
-        model.probability().alias("kill_probability"),
+        vector_to_array("probability")[1].alias("kill_probability"),
         "held_out",
         F.lit(model.holdout_auc).alias("holdout_auc"),
     )
@@ -137,7 +96,7 @@ def score_persons(model: RiskModel, features: DataFrame) -> DataFrame:
 def fatality_risk_model(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Train the model and score every distinct person.
 
-    The feature table feeds indexing, every training pass, evaluation and
+    The feature table feeds every training pass, evaluation and
     scoring, so it is checkpointed once to the shared folder instead of
     re-running its deduplication and join each time.
     """
