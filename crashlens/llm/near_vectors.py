@@ -50,8 +50,9 @@ def walking_distance(sample: np.ndarray, books: Codebooks, cosine: float, recall
 
 
 def unit(vector: str) -> F.Column:
+    """The vector at length 1.  The norm is an inner function's argument, so it is worked out once, not per component."""
     norm = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
-    return F.transform(vector, lambda x: x.cast("double") / norm)
+    return F.transform(F.array(norm), lambda length: F.transform(vector, lambda x: x.cast("double") / length))[0]
 
 
 def near_duplicate_vectors(
