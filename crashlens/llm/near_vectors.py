@@ -2,10 +2,10 @@
 
 A vector in the cell of another centroid is at least as far away as the plane
 halfway between the two centroids.  The cells are walked by the sum of those
-distances for both halves.  How far the walk must go is measured: vectors at
-exactly the linking cosine, in random directions from sampled ones, tell the
-sum within which nearly all partners lie.  A pair counts as soon as one of the
-two walks meets the other vector, which squares the small chance of a miss.
+squared distances for both halves.  The plane lies between the two vectors of a
+pair, so the sums of their two walks add up to at most their squared distance,
+2 - 2 * cosine for unit vectors.  One of the walks therefore meets the other
+vector within 1 - cosine, and no link is lost, however the vectors are spread.
 Found pairs are verified in double precision.
 """
 
@@ -21,11 +21,16 @@ from pyspark.sql import functions as F
 from crashlens.llm.components import smallest_linked
 from crashlens.llm.corpus import read_table, stage
 from crashlens.llm.multi_index import (
-    Codebooks, fit_codebooks, matrix, nearest_cells, query_packs, sample_vectors, scored_blocks, squared_distances, stage_vectors, usable,
+    fit_codebooks, matrix, nearest_cells, query_packs, sample_vectors, scored_blocks, squared_distances, stage_vectors, usable,
     vector_packs,
 )
 from crashlens.plans.linkage import connected_components
 
+#: Added to the walk's limit, well above the rounding errors of the distances.
+ROUNDING = 1e-6
+#: Planes between centroids closer than this are too inexact to keep anything apart.
+LEAST_APART = 1e-4
+
 
 def least_squared_distance(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     """How near (squared) any vector in each centroid's cell can be to each point."""
@@ -33,20 +38,7 @@ def least_squared_distance(points: np.ndarray, centroids: np.ndarray) -> np.ndar
     nearest = to_centroids.argmin(1)
     apart = np.sqrt(squared_distances(centroids, centroids))[nearest]
     beyond = to_centroids - to_centroids[np.arange(len(points)), nearest][:, None]
-    return (beyond / np.maximum(2 * apart, 1e-12) * (apart > 1e-12)) ** 2
-
-
-def walking_distance(sample: np.ndarray, books: Codebooks, cosine: float, recall: float) -> float:
-    """The sum of half distances within which ``recall`` of the partners at ``cosine`` lie."""
-    if not len(sample):
-        return 0.0
-    aside = np.random.default_rng(0).normal(size=sample.shape)
-    aside -= (aside * sample).sum(1)[:, None] * sample
-    aside /= np.maximum(np.linalg.norm(aside, axis=1), 1e-12)[:, None]
-    partners = cosine * sample + np.sqrt(1 - cosine**2) * aside
-    row, cells = np.arange(len(sample)), books.cells(partners)
-    halves = zip(books.halves(sample), (books.first, books.second), cells)
-    return float(np.quantile(sum(least_squared_distance(half, book)[row, cell] for half, book, cell in halves), recall))
+    return (beyond / np.maximum(2 * apart, LEAST_APART) * (apart > LEAST_APART)) ** 2
 
 
 def unit(vector: str) -> F.Column:
@@ -56,7 +48,7 @@ def unit(vector: str) -> F.Column:
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, cosine: float = 0.95, recall: float = 0.999, codewords: int = 64, sample_size: int = 20_000
+    vectors: DataFrame, cosine: float = 0.95, codewords: int = 64, sample_size: int = 20_000
 ) -> DataFrame:
     """Links between vectors of at least ``cosine``, and their connected components.
 
@@ -67,19 +59,17 @@ def near_duplicate_vectors(
     and zero vectors, vectors with NULL or non-finite components or of another
     length than most, and rows without an id link with nothing.
 
-    Codebooks and walking distance come from at most ``sample_size`` vectors;
-    every vector is indexed and searched for.  ``recall`` holds for one walk
-    and for partners at ``cosine``; nearer ones are missed less.
+    The codebooks come from at most ``sample_size`` vectors; every vector is
+    indexed and searched for, and every link is found.
     """
     rows = vectors.select("vec_id", "embedding")
     good = rows.where(usable("embedding") & F.col("vec_id").isNotNull())
     distinct = good.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"))
     distinct = stage_vectors(distinct, "near-vectors")
     units = distinct.select("vec_id", "copies", unit("embedding").alias("embedding"))
-    sample = sample_vectors(units, sample_size)
-    books = fit_codebooks(sample, codewords)
+    books = fit_codebooks(sample_vectors(units, sample_size), codewords)
     units = units.where(F.size("embedding") == books.size)
-    farthest = walking_distance(sample, books, cosine, recall)
+    farthest = 1 - cosine + ROUNDING
 
     def distances(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         first, second = books.halves(points)

@@ -165,6 +165,19 @@ def test_vectors_equal_brute_force(spark):
         assert [row["vec_id"] for row in sorted(nearest, key=lambda r: r["rank"]) if row["query_id"] == query] == expected
 
 
+def test_links_along_the_widest_spread_are_found(spark):
+    rng = np.random.default_rng(11)
+    spread = np.where(np.arange(64) % 32 < 3, 1.0, 0.02)
+    base = rng.normal(size=(1500, 64)) * spread
+    vectors = np.concatenate([base, base + rng.normal(size=base.shape) * spread * 0.3])
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    links = unit @ unit.T >= 0.95
+    np.fill_diagonal(links, False)
+    table = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {row["vec_id"]: row["n_links"] for row in near_duplicate_vectors(table).collect()}
+    assert [found[n] for n in range(len(vectors))] == links.sum(1).tolist()
+
+
 def test_quality_tells_held_out_documents_apart(spark):
     def text(n):  # good texts mix words, bad ones shout
         words = word_text(n, 60)
