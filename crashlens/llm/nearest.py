@@ -18,8 +18,8 @@ from crashlens.llm.multi_index import (
 def share_to_search(sample: np.ndarray, books: Codebooks, k: int, recall: float, probes: int = 256) -> float:
     """Share of the vectors that a search must look at to find ``recall`` of the true neighbours.
 
-    Measured on the sample: for ``probes`` of its vectors, how many vectors lie
-    in the cells walked before the one that holds a true neighbour.
+    Measured on the sample, whose vectors all differ: for ``probes`` of them, how
+    many vectors lie in the cells walked up to the one that holds a true neighbour.
     """
     if len(sample) <= k + 1:
         return 1.0
@@ -46,8 +46,10 @@ def nearest_neighbours(
     ``vectors``.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
     ``score`` (in double precision); ties go to the smaller ``vec_id``.
 
-    The codebooks and the share of cells to search, set for ``recall``, come
-    from at most ``sample_size`` vectors; every vector is indexed.  Of equal
+    The codebooks and the share of vectors to search, set for ``recall``, come
+    from at most ``sample_size`` different vectors; every vector is indexed.
+    Copies find each other at once, so counting them would make the search look
+    easier than it is for vectors without any.  Of equal
     vectors only the ``k + 1`` smallest ids can be among anyone's neighbours,
     so only those are indexed, and equal queries are searched once.  Rows that
     repeat an id are rows of their own, but never a neighbour of it.  NULL and
@@ -55,12 +57,12 @@ def nearest_neighbours(
     another length than most take no part.
     """
     good = vectors.where(usable("embedding") & F.col("vec_id").isNotNull()).select("vec_id", "embedding")
-    sample = sample_vectors(good, sample_size)
+    smallest = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    indexed = stage_vectors(good.withColumn("copy", smallest).where(F.col("copy") <= k + 1), "nearest")
+    sample = sample_vectors(indexed.where("copy = 1"), sample_size)
     books = fit_codebooks(sample, codewords)
     same_length = F.size("embedding") == books.size
-    smallest = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    indexed = good.where(same_length).withColumn("copy", smallest).where(F.col("copy") <= k + 1).drop("copy")
-    indexed = stage_vectors(indexed, "nearest")
+    indexed = indexed.where(same_length)
 
     def cell_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,7 +71,7 @@ def nearest_neighbours(
             yield pa.record_batch([pa.array(cells), pa.array(counts)], names=["cell", "vectors"])
 
     sizes = np.zeros(len(books.first) * len(books.second))
-    counted = indexed.select("embedding").mapInArrow(cell_sizes, "cell long, vectors long")
+    counted = indexed.where("copy = 1").select("embedding").mapInArrow(cell_sizes, "cell long, vectors long")
     for row in counted.groupBy("cell").agg(F.sum("vectors").alias("vectors")).collect():
         sizes[row["cell"]] = row["vectors"]
     enough = share_to_search(sample, books, k, recall) * sizes.sum()
@@ -99,7 +101,7 @@ def nearest_neighbours(
 
     asked = queries.where(usable("embedding") & F.col("vec_id").isNotNull() & same_length).select("vec_id", "embedding")
     searched = stage_vectors(asked.groupBy("embedding").agg(F.min("vec_id").alias("vec_id")), "nearest")
-    pairs = vector_packs(indexed, books).join(query_packs(searched, books, visits), "first")
+    pairs = vector_packs(indexed.drop("copy"), books).join(query_packs(searched, books, visits), "first")
     found = pairs.select("queries", "vectors").mapInArrow(best, "searched_id long, vec_id long, score double")
     order = Window.partitionBy("searched_id").orderBy(F.desc("score"), "vec_id")
     lists = (

@@ -178,6 +178,19 @@ def test_links_along_the_widest_spread_are_found(spark):
     assert [found[n] for n in range(len(vectors))] == links.sum(1).tolist()
 
 
+def test_copies_do_not_cost_other_vectors_their_neighbours(spark):
+    rng = np.random.default_rng(3)
+    single, copied = rng.normal(size=(3000, 32)), np.repeat(rng.normal(size=(60, 32)), 200, axis=0)
+    vectors = np.concatenate([single, copied])
+    table = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, table.where("vec_id < 300"), k=20).groupBy("query_id").agg(F.collect_list("score").alias("scores"))
+    recall = []
+    for row in found.collect():
+        scores = np.delete(vectors @ vectors[row["query_id"]], row["query_id"])
+        recall.append(np.mean([score >= np.sort(scores)[-20] - 1e-9 for score in row["scores"]]))
+    assert len(recall) == 300 and np.mean(recall) > 0.93
+
+
 def test_quality_tells_held_out_documents_apart(spark):
     def text(n):  # good texts mix words, bad ones shout
         words = word_text(n, 60)
