@@ -2,8 +2,8 @@
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern.
 Other words can give the same person away: a word that occurs hardly anywhere
-but next to one address says as much as the address.  In terms of information,
-a word t discloses of an entity e
+but in texts with one address says as much as the address.  In terms of
+information, a word t discloses of an entity e
 
     log2(P(e | t) / P(e))
 
@@ -81,29 +81,35 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), F.lit(0)))
 
 
-def revealing_terms(found: DataFrame, disclosure: float, min_contexts: int, reach: int = 60) -> DataFrame:
+def revealing_terms(found: DataFrame, disclosure: float, min_contexts: int) -> DataFrame:
     """Words (``term``) that disclose an entity.
 
-    ``found`` has ``doc_id``, ``text`` and ``spans``.  A word counts as near an
-    entity within ``reach`` characters.  It needs ``min_contexts`` different
-    surroundings, so that copies of one text prove nothing.
+    ``found`` has ``text`` and ``spans``.  A word and an entity count together
+    wherever they stand in the same text.  They need ``min_contexts`` different
+    texts, so that copies of one text prove nothing.
     """
-    mentions = found.where(F.size("spans") > 0).select("doc_id", "text", F.explode("spans").alias("span"))
-    start, end = F.col("span.start"), F.col("span.end")
-    before = F.substring("text", F.greatest(start - reach, F.lit(0)) + 1, F.least(start, F.lit(reach)))
-    around = F.concat(before, F.lit(" "), F.substring("text", end + 1, F.lit(reach)))
-    mentions = mentions.select("doc_id", F.substring("text", start + 1, end - start).alias("entity"), around.alias("around"))
-    mentions = stage(mentions, "personal-data")
+    entity = F.transform("spans", lambda span: F.substring(F.col("text"), span["start"] + 1, span["end"] - span["start"]))
+    texts = (
+        found.where(F.size("spans") > 0)
+        .select(F.xxhash64("text").alias("text_id"), F.array_distinct(entity).alias("entities"), _terms(F.col("text")).alias("terms"))
+        .groupBy("text_id")
+        .agg(F.count(F.lit(1)).alias("copies"), F.first("entities").alias("entities"), F.first("terms").alias("terms"))
+    )
+    texts = stage(texts, "personal-data")
+    mentions = texts.select("text_id", "copies", F.explode("entities").alias("entity"))
+    entities = mentions.groupBy("entity").agg(F.sum("copies").alias("with_entity"), F.count(F.lit(1)).alias("contexts"))
+    entities = stage(entities.where(F.col("contexts") >= min_contexts).drop("contexts"), "personal-data")
+    repeated = mentions.join(entities, "entity", "left_semi").groupBy("text_id").agg(F.collect_list("entity").alias("repeated"))
     near = (
-        mentions.select("doc_id", "entity", F.xxhash64("around").alias("context"), F.explode(_terms(F.col("around"))).alias("term"))
-        .groupBy("term", "entity", "doc_id")
-        .agg(F.min("context").alias("context"))
+        texts.select("text_id", "copies", "terms")
+        .join(repeated, "text_id")
+        .select("copies", "terms", F.explode("repeated").alias("entity"))
+        .select("copies", "entity", F.explode("terms").alias("term"))
         .groupBy("term", "entity")
-        .agg(F.count(F.lit(1)).alias("together"), F.count_distinct("context").alias("contexts"))
+        .agg(F.sum("copies").alias("together"), F.count(F.lit(1)).alias("contexts"))
         .where(F.col("contexts") >= min_contexts)
     )
     near = stage(near, "personal-data")
-    entities = mentions.select("entity", "doc_id").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity"))
     with_term = (
         found.select(F.explode(_terms(F.col("text"))).alias("term"))
         .join(near.select("term").distinct(), "term", "left_semi")

@@ -217,6 +217,16 @@ def test_personal_data_and_revealing_words(spark):
     assert "[TERM] [EMAIL] wrote from [IP]" in clean[0] and clean[50] is None and clean[10] == rows[6][1]
 
 
+def test_names_reveal_from_anywhere_in_the_text(spark):
+    # Names and addresses are made up for the test.
+    filler = " ".join(["plain text of no one in particular"] * 5)
+    rows = [(n, f"Kimberley {n} {filler} kim@mail.example") for n in range(5)] + [(n, f"{filler} {n}") for n in range(20, 60)]
+    rows += [(n, "Leonora leonora@copy.example") for n in range(70, 75)]
+    clean = {row["doc_id"]: row["text"] for row in sanitise_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert clean[0] == f"[TERM] 0 {filler} [EMAIL]"
+    assert clean[20] == rows[5][1] and clean[70] == "Leonora [EMAIL]"
+
+
 def test_empty_tables(spark, no_docs):
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     labels = spark.createDataFrame([], "doc_id long, quality int")
