@@ -9,7 +9,8 @@ information, a word t discloses of an entity e
 
 of the -log2 P(e) bits that naming it would.  The probabilities come from
 counts over all documents.  Words that disclose more than a set share are
-sanitised along with the entities.
+sanitised along with the entities.  Words may have any length.  Scripts without
+spaces between words count by pairs of neighbouring letters instead.
 
 Everything is built from DataFrame functions.
 """
@@ -30,7 +31,13 @@ ENTITY_PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _OCTETS = r"^(?:0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})(?:\.|$)){4}$"
-_TERM = r"\p{L}{4,}+"
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese characters.
+_UNSPACED = (
+    r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u31F0-\u31FF"
+    r"\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}"
+)
+_LETTER = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]"
+_UNSPACED_LETTER = rf"[\u0E00-\x{{3FFFF}}&&[{_UNSPACED}]&&[\p{{L}}\p{{M}}]]"
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -78,7 +85,20 @@ def entity_spans(text: Column) -> Column:
 
 
 def _terms(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), F.lit(0)))
+    """Different words of a text, and pairs of neighbouring letters where words have no spaces between them."""
+    lower = F.lower(text)
+    words = F.regexp_extract_all(lower, F.lit(f"{_LETTER}++"), F.lit(0))
+    pairs = F.regexp_extract_all(lower, F.lit(f"(?=({_UNSPACED_LETTER}{{2}}))"), F.lit(1))
+    return F.array_distinct(F.concat(words, pairs))
+
+
+def _term_pattern(terms: Column) -> Column:
+    """A pattern for whole words, and for runs of letters that pairs cover; ``(?!)`` stands for no term."""
+    paired = F.filter(terms, lambda term: term.rlike(f"^{_UNSPACED_LETTER}"))
+    words = F.array_join(F.concat(F.array(F.lit("(?!)")), F.array_except(terms, paired)), "|")
+    either = F.transform(paired, lambda t: F.concat(t, F.lit("|(?<="), F.substring(t, 1, 1), F.lit(")"), F.substring(t, 2, 1)))
+    pairs = F.array_join(F.concat(F.array(F.lit("(?!)")), either), "|")
+    return F.concat(F.lit(f"(?iu)(?<!{_LETTER})(?:"), words, F.lit(f")(?!{_LETTER})|(?:"), pairs, F.lit(")++"))
 
 
 def revealing_terms(found: DataFrame, disclosure: float, min_contexts: int) -> DataFrame:
@@ -141,8 +161,7 @@ def personal_data_spans(docs: DataFrame, disclosure: float = 0.9, min_contexts:
         .agg(F.collect_set("term").alias("_terms"))
     )
     own_terms = stage(own_terms, "personal-data")
-    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("_terms", "|"), F.lit(r")(?!\p{L})"))
-    words = F.when(F.col("_terms").isNotNull(), pattern_spans(text, "term", pattern)).otherwise(F.array().cast(_SPANS))
+    words = F.when(F.col("_terms").isNotNull(), pattern_spans(text, "term", _term_pattern(F.col("_terms")))).otherwise(F.array().cast(_SPANS))
     apart = F.filter(
         words, lambda word: ~F.exists("entities", lambda e: (e["start"] < word["end"]) & (word["start"] < e["end"]))
     )

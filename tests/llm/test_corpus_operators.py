@@ -227,6 +227,19 @@ def test_names_reveal_from_anywhere_in_the_text(spark):
     assert clean[20] == rows[5][1] and clean[70] == "Leonora [EMAIL]"
 
 
+def test_short_and_unspaced_names_reveal(spark):
+    # Names and addresses are made up for the test.
+    filler = " ".join(["plain text of no one in particular"] * 5)
+    rows = [(n, f"Kim {n} {filler} kim@mail.example") for n in range(5)]
+    rows += [(n, f"\u6211\u662f\u738b\u5c0f\u660e\u3002 {n} {filler} wang@post.example") for n in range(10, 15)]
+    rows += [(n, f"\u6211\u662f\u8c01\u3002 {filler} international {n}") for n in range(20, 60)]
+    rows += [(n, "Lee lee@copy.example") for n in range(70, 75)]
+    clean = {row["doc_id"]: row["text"] for row in sanitise_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert clean[0] == f"[TERM] 0 {filler} [EMAIL]"
+    assert clean[10] == f"\u6211[TERM]\u3002 10 {filler} [EMAIL]"  # pairs take in the letter before the name
+    assert clean[20] == rows[10][1] and clean[70] == "Lee [EMAIL]"
+
+
 def test_empty_tables(spark, no_docs):
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     labels = spark.createDataFrame([], "doc_id long, quality int")
