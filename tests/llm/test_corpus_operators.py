@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from crashlens.llm.bpe import decode_ids, encode_documents
 from crashlens.llm.mixing import mix_documents, mix_hash, plan_mix, sized_documents, with_copies
 from crashlens.llm.near_documents import near_duplicate_documents
@@ -240,6 +241,14 @@ def test_short_and_unspaced_names_reveal(spark):
     assert clean[20] == rows[10][1] and clean[70] == "Lee [EMAIL]"
 
 
+def test_pipeline_keeps_one_row_of_each_group(spark):
+    other = word_text(8, 60)
+    rows = [(1, PASSAGE), (1, PASSAGE), (None, PASSAGE + " end"), (None, other), (None, other + " end"), (7, None), (7, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((str(row["doc_id"]), (row["text"] or "")[:5]) for row in kept) == [("1", "word0"), ("7", ""), ("7", ""), ("None", other[:5])]
+
+
 def test_empty_tables(spark, no_docs):
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     labels = spark.createDataFrame([], "doc_id long, quality int")
