@@ -1,22 +1,24 @@
-"""Curated tables: the latest crash versions, kept current by appending extracts.
+"""The curated crash table: one row per crash, its newest version, kept current by merges.
 
-The curated crash table holds the newest row of every crash in each extract it
-was given.  A merge appends the extract's newest rows and touches nothing that
-is stored; the reader takes the newest version per crash.  Nothing can get lost
-when a merge fails halfway, whatever it leaves behind: running it again adds
-the same rows, and of identical rows the reader takes one.
-
-A merge costs as much as its extract, not as the table.  Superseded rows pile
-up over time; :func:`compact_crashes` writes the current state to a new folder
-for readers to switch to.
+Rows are stored in buckets by a hash of CRASH_ID.  A merge compares the extract
+with the ids and version times stored, rewrites only the buckets in which
+something changes, and then switches readers to the new version at once (see
+:mod:`crashlens.sources.versions`).  An extract that brings nothing new leaves
+the table as it is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashlens.plans.timeline import latest_versions
 from crashlens.sources.schemas import CRASHES
+from crashlens.sources.versions import data_folder, publish_version, read_version
+from crashlens.storage import fresh_shared_path, remove_own_path
+
+#: Crashes per bucket, about; the number of buckets doubles as the table grows.
+BUCKET_ROWS = 1_000_000
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -25,20 +27,59 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def merge_crash_extract(path: str, extract: DataFrame) -> None:
-    """Add ``extract`` to the curated crash table at ``path``, creating the table if there is none.
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("CRASH_ID"), F.lit(buckets)).cast("int")
 
-    An incoming row replaces a stored one only if its ``LAST_UPDT_TS`` is
-    greater; new crashes are inserted; nothing is deleted.
-    """
-    latest_versions(extract.select(CRASHES.fieldNames())).write.mode("append").parquet(path)
 
+def _read_buckets(spark: SparkSession, path: str, folders: dict[str, str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], CRASHES)
+    return spark.read.schema(CRASHES).parquet(*(f"{path}/{folder}/_bucket={bucket}" for bucket, folder in folders.items()))
 
-def read_latest_crashes(spark: SparkSession, path: str) -> DataFrame:
-    """The newest version of every crash in the curated table at ``path``."""
-    return latest_versions(spark.read.schema(CRASHES).parquet(path))
 
+def merge_crash_extract(path: str, extract: DataFrame, bucket_rows: int = BUCKET_ROWS) -> bool:
+    """Bring the curated crash table at ``path`` up to date with ``extract``; creates the table if there is none.
 
-def compact_crashes(spark: SparkSession, path: str, target: str) -> None:
-    """Write the current state of the curated table at ``path`` to the new folder ``target``."""
-    read_latest_crashes(spark, path).write.parquet(target)
+    An incoming row replaces the stored one only if its ``LAST_UPDT_TS`` is
+    greater; new crashes are inserted; nothing is deleted.  Returns whether
+    anything changed.  If the merge fails, the table stays as it was.
+    """
+    spark = extract.sparkSession
+    number, manifest = read_version(spark, path)
+    folders, buckets, rows = manifest.get("folders", {}), manifest.get("buckets", 1), manifest.get("rows", 0)
+
+    stored = _read_buckets(spark, path, folders)
+    known = stored.select(F.struct("CRASH_ID", "LAST_UPDT_TS").alias("_stored"))
+    incoming = latest_versions(extract.select(CRASHES.fieldNames()))
+    newer = (F.col("LAST_UPDT_TS") > F.col("_stored.LAST_UPDT_TS")) | (F.col("_stored.LAST_UPDT_TS").isNull() & F.col("LAST_UPDT_TS").isNotNull())
+    is_new = F.col("_stored").isNull()
+    compared = incoming.join(known, F.col("CRASH_ID").eqNullSafe(F.col("_stored.CRASH_ID")), "left").where(is_new | newer)
+    working = fresh_shared_path(spark, "merge")
+    try:
+        changes = write_table(compared.withColumn("_new", is_new).drop("_stored"), working)
+        changed = changes.groupBy(_bucket(buckets).alias("bucket")).agg(F.count_if("_new").alias("inserted")).collect()
+        if not changed and number:
+            return False
+        rows += sum(row["inserted"] for row in changed)
+        touched = {str(row["bucket"]) for row in changed}
+        if rows > 2 * buckets * bucket_rows:
+            buckets = 1 << (rows // bucket_rows).bit_length()
+            touched, folders = set(folders), dict(folders)
+        kept = _read_buckets(spark, path, {bucket: folder for bucket, folder in folders.items() if bucket in touched})
+        changed_id = changes.select(F.struct("CRASH_ID").alias("_changed"))
+        kept = kept.join(changed_id, F.col("CRASH_ID").eqNullSafe(F.col("_changed.CRASH_ID")), "left_anti")
+        target = data_folder()
+        merged = kept.unionByName(changes.drop("_new")).withColumn("_bucket", _bucket(buckets))
+        merged.repartition("_bucket").write.partitionBy("_bucket").parquet(f"{path}/{target}")
+        written = merged.select("_bucket").distinct().collect()
+        folders = {bucket: folder for bucket, folder in folders.items() if bucket not in touched}
+        folders |= {str(row["_bucket"]): target for row in written}
+        publish_version(spark, path, number + 1, {"buckets": buckets, "rows": rows, "folders": folders})
+        return True
+    finally:
+        remove_own_path(spark, working)
+
+
+def read_latest_crashes(spark: SparkSession, path: str) -> DataFrame:
+    """The curated table at ``path`` as it stands: one row per crash; no rows before the first merge."""
+    return _read_buckets(spark, path, read_version(spark, path)[1].get("folders", {}))

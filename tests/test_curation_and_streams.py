@@ -6,12 +6,16 @@ import os
 import time
 import uuid
 
+import pyarrow.parquet as pq
+import pytest
 from helpers import data_dir, duckdb_rows, rows_of
 from pyspark.sql import functions as F
 
 from crashlens.plans import analyses as A
-from crashlens.plans.curation import compact_crashes, merge_crash_extract, read_latest_crashes
+from crashlens.plans import curation
+from crashlens.plans.curation import merge_crash_extract, read_latest_crashes
 from crashlens.plans.timeline import LATEST_CRASHES_SQL, latest_versions
+from crashlens.sources.versions import VersionConflict, publish_version, read_version, unused_folders
 from crashlens.streaming import crash_streams as S
 
 CUTOFF = 1704067200  # 2024-01-01 00:00 UTC
@@ -46,16 +50,79 @@ def test_older_version_never_overwrites(spark, scratch_dir, sf001):
     assert rows_of(table) == rows_of(latest_versions(crashes))
 
 
-def test_failed_first_batch_and_compaction_lose_nothing(spark, scratch_dir, sf001):
+def stored_rows(spark, path: str) -> int:
+    """Rows in the files that the current version refers to, read without any merging."""
+    _, manifest = read_version(spark, path)
+    return sum(
+        pq.read_table(os.path.join(path, folder, f"_bucket={bucket}"), columns=["CRASH_ID"]).num_rows
+        for bucket, folder in manifest["folders"].items()
+    )
+
+
+def test_one_stored_row_per_crash_and_repeats_change_nothing(spark, scratch_dir, sf001):
     crashes = sf001["crashes"]
-    path, compacted = fresh(scratch_dir, "curated_failed"), fresh(scratch_dir, "compacted")
-    os.makedirs(os.path.join(path, "_temporary", "0"))  # what a write that failed leaves behind
+    path, expected = fresh(scratch_dir, "curated_keyed"), rows_of(latest_versions(crashes))
     assert read_latest_crashes(spark, path).count() == 0
-    merge_crash_extract(path, crashes.limit(0))
+    assert merge_crash_extract(path, crashes.limit(0)) and stored_rows(spark, path) == 0
+    assert merge_crash_extract(path, crashes.where("CRASH_ID % 3 = 0"), bucket_rows=100)
+    assert merge_crash_extract(path, crashes, bucket_rows=100)  # grows past the first number of buckets
+    version = read_version(spark, path)
+    assert version[1]["buckets"] > 1 and version[1]["rows"] == stored_rows(spark, path) == len(expected)
+    assert not merge_crash_extract(path, crashes, bucket_rows=100) and not merge_crash_extract(path, crashes.limit(100))
+    assert read_version(spark, path) == version and rows_of(read_latest_crashes(spark, path)) == expected
+
+
+def test_small_merge_rewrites_only_its_buckets(spark, scratch_dir, sf001):
+    crashes = latest_versions(sf001["crashes"])
+    path = fresh(scratch_dir, "curated_buckets")
+    merge_crash_extract(path, crashes, bucket_rows=200)
+    before = read_version(spark, path)[1]["folders"]
+    amended = crashes.limit(1).withColumn("LAST_UPDT_TS", F.col("LAST_UPDT_TS") + F.expr("INTERVAL 1 DAY"))
+    assert merge_crash_extract(path, amended, bucket_rows=200)
+    after = read_version(spark, path)[1]["folders"]
+    assert len(before) > 4 and sum(before[bucket] != after[bucket] for bucket in before) == 1
+    assert stored_rows(spark, path) == crashes.count()
+
+
+def test_crashes_without_id_or_version_time(spark, scratch_dir, sf001):
+    lost = sf001["crashes"].limit(1).withColumn("CRASH_ID", F.lit(None).cast("long"))
+    undated = lost.withColumn("LAST_UPDT_TS", F.lit(None).cast("timestamp"))
+    path = fresh(scratch_dir, "curated_nulls")
+    assert merge_crash_extract(path, undated) and merge_crash_extract(path, lost)
+    assert not merge_crash_extract(path, undated) and rows_of(read_latest_crashes(spark, path)) == rows_of(lost)
+
+
+@pytest.mark.parametrize("step", ["write", "publish"])
+def test_interrupted_merge_leaves_the_old_version(spark, scratch_dir, sf001, monkeypatch, step):
+    crashes = sf001["crashes"]
+    path = fresh(scratch_dir, "curated_failed")
+    merge_crash_extract(path, crashes.where("CRASH_ID % 2 = 0"))
+    before = rows_of(read_latest_crashes(spark, path))
+
+    def fail(*_):
+        raise RuntimeError("lost")
+
+    with monkeypatch.context() as patch:
+        if step == "write":
+            broken = F.udf(fail, "string")("CITY_NAME")
+            with pytest.raises(Exception):
+                merge_crash_extract(path, crashes.withColumn("CITY_NAME", broken))
+        else:
+            patch.setattr(curation, "publish_version", fail)
+            with pytest.raises(RuntimeError):
+                merge_crash_extract(path, crashes)
+            assert len(unused_folders(spark, path)) == 1
+    assert rows_of(read_latest_crashes(spark, path)) == before
     merge_crash_extract(path, crashes)
-    merge_crash_extract(path, crashes.limit(100))
-    compact_crashes(spark, path, compacted)
-    assert rows_of(read_latest_crashes(spark, compacted)) == rows_of(latest_versions(crashes))
+    assert rows_of(read_latest_crashes(spark, path)) == rows_of(latest_versions(crashes))
+
+
+def test_only_one_of_two_jobs_publishes_a_version(spark, scratch_dir):
+    path = fresh(scratch_dir, "conflict")
+    publish_version(spark, path, 1, {"folders": {}, "from": "first"})
+    with pytest.raises(VersionConflict):
+        publish_version(spark, path, 1, {"folders": {}, "from": "second"})
+    assert read_version(spark, path) == (1, {"folders": {}, "from": "first"})
 
 
 def _stage(spark, df, path, slices):
