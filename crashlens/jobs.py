@@ -7,9 +7,10 @@ builds one lazy plan and returns the result DataFrame; nothing is collected.
 
 Jobs of the ten report analyses also write their result as CSV into
 ``<out_dir>/<n>`` when ``out_dir`` is given.  Jobs that produce curated tables
-write them to ``table_path`` and return the written table; without a path they
-write to a new folder under the session's shared checkpoint folder, so no
-earlier output is ever replaced by accident.
+write them to ``table_path`` and return the written table; a re-run replaces it
+at once or, if it fails, not at all.  Without a path they write to a new folder
+under the session's shared checkpoint folder, so no earlier output is ever
+replaced by accident.
 """
 
 from __future__ import annotations
@@ -18,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.plans import analyses as A
 from crashlens.plans import approximate as AP
-from crashlens.plans import linkage, profiles, quality, risk_model, timeline
+from crashlens.plans import cleaning, facts, fatal_risk, histories, linkage, profiles, quality, risk_model, timeline
 from crashlens.plans.curation import merge_crash_extract, read_latest_crashes, write_table
 from crashlens.plans.report import write_result
 from crashlens.sources.csv import load_csv
 from crashlens.sources.schemas import EXTRACT_NAMES
 from crashlens.sources.tables import read_extract
+from crashlens.sources.versions import publish_tables, read_published
 from crashlens.storage import fresh_shared_path
 
 
@@ -231,6 +233,44 @@ def run_crash_latest_version(spark: SparkSession, data_dir: str, table_path: str
     return read_latest_crashes(spark, path)
 
 
+def run_crash_report_history(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Write every version of every crash report with its period of validity and return the table."""
+    (crashes,) = _tables(spark, data_dir, "crashes")
+    path = table_path or fresh_shared_path(spark, "tables", "crash_report_history")
+    publish_tables(spark, path, {"crash_report_history": histories.crash_report_history(crashes)})
+    return read_published(spark, path, "crash_report_history")
+
+
+def run_vehicle_crash_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return histories.vehicle_crash_history(*_tables(spark, data_dir, "crashes", "units"))
+
+
+def run_secondary_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return histories.secondary_crashes(*_tables(spark, data_dir, "crashes"))
+
+
+def run_fatal_crash_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fatal_risk.fatal_crash_risk_factors(*_tables(spark, data_dir, "crashes", "units"))
+
+
+def run_fatal_narrative_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fatal_risk.fatal_narrative_words(*_tables(spark, data_dir, "crashes"))
+
+
+def run_person_crash_facts(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Write one wide row per person and return the table."""
+    tables = _tables(spark, data_dir, "crashes", "units", "persons", "charges", "endorsements", "restrictions")
+    path = table_path or fresh_shared_path(spark, "tables", "person_crash_facts")
+    publish_tables(spark, path, {"person_crash_facts": facts.person_crash_facts(*tables)})
+    return read_published(spark, path, "person_crash_facts")
+
+
+def run_curate_extracts(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Write all cleaned extracts and the rows set aside; return the account of every row."""
+    path = table_path or fresh_shared_path(spark, "tables", "curated_extracts")
+    return cleaning.curate_extracts(spark, _all_tables(spark, data_dir), path)
+
+
 def run_monthly_crash_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     (crashes,) = _tables(spark, data_dir, "crashes")
     return timeline.monthly_crash_trend(crashes)

@@ -12,6 +12,7 @@ import pytest
 from helpers import data_dir, duckdb_rows, rows_of
 
 from crashlens.plans import analyses as A
+from crashlens.plans import facts, fatal_risk, histories
 from crashlens.plans import profiles as P
 from crashlens.plans import quality as Q
 from crashlens.plans import timeline as TL
@@ -126,6 +127,21 @@ CASES = {
     "zip_code_check": (lambda t: Q.zip_code_check(t["persons"]), Q.ZIP_CODE_CHECK_SQL),
     "sentinel_profile": (lambda t: Q.sentinel_profile(t), Q.sentinel_profile_sql(EXTRACT_SCHEMAS)),
     "case_variant_values": (lambda t: Q.case_variant_values(t), Q.CASE_VARIANT_VALUES_SQL),
+    "crash_report_history": (lambda t: histories.crash_report_history(t["crashes"]), histories.CRASH_REPORT_HISTORY_SQL),
+    "vehicle_crash_history": (
+        lambda t: histories.vehicle_crash_history(t["crashes"], t["units"]),
+        histories.VEHICLE_CRASH_HISTORY_SQL,
+    ),
+    "secondary_crashes": (lambda t: histories.secondary_crashes(t["crashes"]), histories.SECONDARY_CRASHES_SQL),
+    "fatal_crash_risk_factors": (
+        lambda t: fatal_risk.fatal_crash_risk_factors(t["crashes"], t["units"]),
+        fatal_risk.FATAL_CRASH_RISK_FACTORS_SQL,
+    ),
+    "fatal_narrative_words": (lambda t: fatal_risk.fatal_narrative_words(t["crashes"]), fatal_risk.FATAL_NARRATIVE_WORDS_SQL),
+    "person_crash_facts": (
+        lambda t: facts.person_crash_facts(*(t[name] for name in ("crashes", "units", "persons", "charges", "endorsements", "restrictions"))),
+        facts.PERSON_CRASH_FACTS_SQL,
+    ),
 }
 
 
