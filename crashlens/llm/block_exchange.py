@@ -23,6 +23,8 @@ from crashlens.llm.distinct_words import bounded_slices
 from crashlens.llm.packing import pack, single_rows, unpack
 
 BLOCK_BYTES = 12 << 20
+#: Blocks for each bucket of keys, so that the questions of one bucket fit in memory however many blocks ask.
+BUCKET_BLOCKS = 4
 
 
 def text_blocks(docs: DataFrame, name: str, most: int = BLOCK_BYTES) -> DataFrame:
@@ -52,7 +54,8 @@ def ask_other_blocks(
     answers in the order of the questions and returns batches of ``returns``;
     ``block["block"]`` is the block's number.
     """
-    buckets = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(partitions, blocks.count() // BUCKET_BLOCKS)
     message = "block long, bucket int, asked binary, texts binary"
 
     def by_bucket(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

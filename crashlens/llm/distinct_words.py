@@ -32,6 +32,9 @@ from crashlens.llm.packing import pack, single_rows, unpack
 #: UTF-8 bytes of text that one block holds, unless a single text is longer.
 BLOCK_BYTES = 24 << 20
 
+#: Bytes of text for each bucket of words, so that the words of one fit in memory however large the corpus.
+BUCKET_BYTES = 64 << 20
+
 #: Words whose values are joined back at a time, unless a single text has more.
 FINISHED_WORDS = 500_000
 
@@ -78,7 +81,8 @@ def with_word_values(
     ``doc_id`` in the result.  One row per row of ``docs``, repeats included.
     """
     session = docs.sparkSession
-    buckets = int(session.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(int(session.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +110,7 @@ def with_word_values(
             texts = pack(doc_id=batch["doc_id"], end=pa.array(np.frombuffer(ends, np.uint32)))
             coded = pack(place=pa.array(places)), pack(bucket=pa.array(bucket))
             block = pack(part=pa.array([texts, *coded]))
-            rows.append((first + number, number % buckets, None, block))
+            rows.append((first + number, ((first >> 32) + 31 * number) % buckets, None, block))  # tasks begin at different buckets
             yield _rows(rows)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,8 +5,10 @@ product is a fine grid of cells from two small codebooks, and the distance of a
 query to a cell is the sum of its halves' distances to two centroids.
 
 Vectors travel in packs: all vectors of one task whose first half has the same
-centroid, sorted by cell.  A search sends each query to the packs that hold its
-cells and scores only those cells there.
+centroid.  Packs of one centroid meet in blocks of bounded size, and a search
+sends each query to the blocks that hold its cells.  What a block finds for a
+query leaves the task as one list.  Codebooks grow with the table, so that
+cells hold fewer of its vectors.
 """
 
 from __future__ import annotations
@@ -21,10 +23,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm.corpus import stage
-from crashlens.llm.packing import pack, unpack
+from crashlens.llm.packing import pack, single_rows, unpack
 
-#: Vectors that a task packs at least, so that the packs to compare do not multiply with the number of tasks.
+#: Vectors that a task packs at least, so that packs do not multiply with the number of tasks.
 TASK_VECTORS = 4096
+#: Vectors and queries that meet in one block, about.
+BLOCK_VECTORS = 1 << 16
+BLOCK_QUERIES = 1 << 16
+#: Scores that a task works out at a time.
+SCORES = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -60,13 +67,26 @@ def usable(vector: str | Column) -> Column:
 
 
 def sample_vectors(vectors: DataFrame, most: int) -> np.ndarray:
-    """At most ``most`` vectors, chosen by hash, of the length that most of them have."""
-    rows = vectors.orderBy(F.xxhash64("embedding")).limit(most).select("embedding").collect()
+    """About ``most`` vectors, chosen by hash, of the length that most of them have; all if there are no more.
+
+    Tasks send only what lies below a threshold worked out from the number of
+    vectors, so what reaches the driver does not grow with the table.
+    """
+    count = vectors.count()
+    if count > most:
+        share = int(most / count * (1 << 62))
+        vectors = vectors.where(F.shiftrightunsigned(F.xxhash64("embedding"), 2) < share)
+    rows = vectors.select("embedding").orderBy(F.xxhash64("embedding")).collect()
     lengths = [len(row[0]) for row in rows]
     length = max(set(lengths), key=lambda n: (lengths.count(n), n)) if rows else 2
     return np.array([row[0] for row in rows if len(row[0]) == length], dtype=float).reshape(-1, length)
 
 
+def codebook_size(vectors: int, least: int) -> int:
+    """Centroids per half for a table of that many vectors."""
+    return max(least, int(2.5 * vectors**0.25))
+
+
 def fit_codebooks(sample: np.ndarray, codewords: int, rounds: int = 15) -> Codebooks:
     """Cluster the halves of a sample separately with Lloyd's algorithm."""
 
@@ -160,7 +180,8 @@ def query_packs(
     """
 
     def to_packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (batch.slice(start, 1024) for batch in batches for start in range(0, batch.num_rows, 1024)):
+        step = max(1, min(1024, (1 << 26) // (len(books.first) * len(books.second))))
+        for batch in (batch.slice(start, step) for batch in batches for start in range(0, batch.num_rows, step)):
             cells = visits(matrix(batch["embedding"], books.size))
             centroids = np.flatnonzero(cells.any(axis=(0, 2)))
             packs = []
@@ -177,14 +198,67 @@ def query_packs(
     return queries.mapInArrow(to_packs, "first int, queries binary")
 
 
-def scored_blocks(row: dict, books: Codebooks) -> tuple[pa.RecordBatch, pa.RecordBatch, np.ndarray]:
-    """Queries, vectors and their inner products for a joined pair of packs; -inf in cells not visited."""
-    queries, vectors = unpack(row["queries"]), unpack(row["vectors"])
+def cell_sizes(vectors: DataFrame, books: Codebooks) -> np.ndarray:
+    """How many of ``vectors`` lie in each cell of the grid."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, second = books.cells(matrix(batch["embedding"], books.size))
+            cells, counts = np.unique(first * len(books.second) + second, return_counts=True)
+            yield pa.record_batch([pa.array(cells), pa.array(counts)], names=["cell", "vectors"])
+
+    sizes = np.zeros(len(books.first) * len(books.second))
+    counted = vectors.select("embedding").mapInArrow(count, "cell long, vectors long")
+    for row in counted.groupBy("cell").agg(F.sum("vectors").alias("vectors")).collect():
+        sizes[row["cell"]] = row["vectors"]
+    return sizes.reshape(len(books.first), len(books.second))
+
+
+def search_blocks(
+    vectors: DataFrame,
+    queries: DataFrame,
+    sizes: np.ndarray,
+    n_queries: int,
+    search: Callable[[dict[str, pa.Array], dict[str, pa.Array]], Iterator[pa.RecordBatch]],
+    returns: str,
+) -> DataFrame:
+    """Let packs of queries meet all vectors they visit, block by block.
+
+    ``vectors`` and ``queries`` are packs; ``sizes`` has the vectors per cell.
+    A centroid with many vectors has several blocks of them, and many queries
+    are dealt over several copies of each block.  ``search(queries, vectors)`` gets
+    a pack of queries and a whole block, and returns batches of ``returns``.
+    """
+    parts = F.array(*(F.lit(int(n // BLOCK_VECTORS) + 1) for n in sizes.sum(1)))
+    parts, turns = F.get(parts, F.col("first")), F.lit(n_queries // BLOCK_QUERIES + 1)
+    every = lambda count: F.explode(F.sequence(F.lit(0), count - 1))
+    stored = vectors.withColumn("part", F.pmod(F.xxhash64("vectors"), parts).cast("int")).withColumn("turn", every(turns))
+    asked = queries.withColumn("turn", F.pmod(F.xxhash64("queries"), turns).cast("int")).withColumn("part", every(parts))
+    both = stored.unionByName(asked, allowMissingColumns=True).select("first", "part", "turn", "vectors", "queries")
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, packs, block = None, [], None
+        for row in single_rows(batches):
+            if (own := (row["first"], row["part"], row["turn"])) != key:
+                key, packs, block = own, [], None
+            if row["vectors"] is not None:
+                packs.append(unpack(row["vectors"]))
+            elif packs:
+                block = block or {name: pa.concat_arrays([pack[name] for pack in packs]) for name in packs[0]}
+                yield from search(unpack(row["queries"]), block)
+
+    order = ("first", "part", "turn", F.col("queries").isNotNull())
+    return both.repartition("first", "part", "turn").sortWithinPartitions(*order).mapInArrow(meet, returns)
+
+
+def scored(
+    queries: dict[str, pa.Array], vectors: dict[str, pa.Array], books: Codebooks
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """Some queries at a time, and their inner products with all vectors; -inf in cells not visited."""
     asked, stored = matrix(queries["embedding"], books.size), matrix(vectors["embedding"], books.size)
     wanted = np.unpackbits(np.array(queries["seconds"].to_pylist(), np.uint8), axis=1).astype(bool)
-    scores = np.full((len(asked), len(stored)), -np.inf)
-    cells, starts = np.unique(vectors["second"].to_numpy(), return_index=True)
-    for cell, start, end in zip(cells, starts, [*starts[1:], len(stored)]):
-        own = np.flatnonzero(wanted[:, cell])
-        scores[own, start:end] = asked[own] @ stored[start:end].T
-    return queries, vectors, scores
+    second = vectors["second"].to_numpy()
+    step = max(1, SCORES // max(1, len(stored)))
+    for start in range(0, len(asked), step):
+        some = slice(start, min(start + step, len(asked)))
+        yield some, np.where(wanted[some][:, second], asked[some] @ stored.T, -np.inf)

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from crashlens.llm.components import smallest_linked
 from crashlens.llm.corpus import read_table, stage
 from crashlens.llm.multi_index import (
-    fit_codebooks, matrix, nearest_cells, query_packs, sample_vectors, scored_blocks, squared_distances, stage_vectors, usable,
-    vector_packs,
+    cell_sizes, codebook_size, fit_codebooks, matrix, nearest_cells, query_packs, sample_vectors, scored, search_blocks,
+    squared_distances, stage_vectors, usable, vector_packs,
 )
 from crashlens.plans.linkage import connected_components
 
@@ -67,7 +67,7 @@ def near_duplicate_vectors(
     distinct = good.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"))
     distinct = stage_vectors(distinct, "near-vectors")
     units = distinct.select("vec_id", "copies", unit("embedding").alias("embedding"))
-    books = fit_codebooks(sample_vectors(units, sample_size), codewords)
+    books = fit_codebooks(sample_vectors(units, sample_size), codebook_size(distinct.count(), codewords))
     units = units.where(F.size("embedding") == books.size)
     farthest = 1 - cosine + ROUNDING
 
@@ -82,18 +82,19 @@ def near_duplicate_vectors(
             cells[query][tuple(zip(*nearest_cells(to_first[query], to_second[query], farthest=farthest)))] = True
         return cells
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            asked, stored, scores = scored_blocks(row, books)
-            query_ids, vector_ids = asked["vec_id"].to_numpy(), stored["vec_id"].to_numpy()
+    def link(asked: dict[str, pa.Array], stored: dict[str, pa.Array]) -> Iterator[pa.RecordBatch]:
+        vector_ids, copies = stored["vec_id"].to_numpy(), stored["copies"].to_numpy()
+        vectors = matrix(stored["embedding"], books.size)
+        for chunk, scores in scored(asked, stored, books):
+            query_ids = asked["vec_id"].to_numpy()[chunk]
             links = (scores >= cosine) & (query_ids[:, None] != vector_ids)
             some, others = np.flatnonzero(links.any(1)), np.flatnonzero(links.any(0))
             links = links[np.ix_(some, others)]
-            first, second = books.cells(matrix(asked["embedding"], books.size)[some])
-            to_first, to_second = distances(matrix(stored["embedding"], books.size)[others])
+            first, second = books.cells(matrix(asked["embedding"], books.size)[chunk][some])
+            to_first, to_second = distances(vectors[others])
             met_back = (to_first[:, first] + to_second[:, second]).T <= farthest
-            counts = links @ stored["copies"].to_numpy()[others]
-            counts_back = asked["copies"].to_numpy()[some] @ (links & ~met_back)
+            counts = links @ copies[others]
+            counts_back = asked["copies"].to_numpy()[chunk][some] @ (links & ~met_back)
             to_rows, to_columns = smallest_linked(links, query_ids[some], vector_ids[others])
             yield pa.record_batch(
                 [
@@ -104,8 +105,9 @@ def near_duplicate_vectors(
                 names=["src", "dst", "links"],
             )
 
-    pairs = vector_packs(units, books).join(query_packs(units, books, visits), "first")
-    found = stage(pairs.select("queries", "vectors").mapInArrow(link, "src long, dst long, links long"), "near-vectors")
+    packs = vector_packs(units, books), query_packs(units, books, visits)
+    linked = search_blocks(*packs, cell_sizes(units, books), distinct.count(), link, "src long, dst long, links long")
+    found = stage(linked, "near-vectors")
     counts = found.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
     components = connected_components(found.select("src", "dst").distinct())
     described = (
@@ -118,14 +120,14 @@ def near_duplicate_vectors(
             F.coalesce("component", "vec_id").alias("component"),
         )
     )
+    linked_rows = good.join(described, F.col("embedding") == F.col("vector")).select("vec_id", "links", "component")
     takes_part = usable("embedding") & F.col("vec_id").isNotNull()
-    own = F.when(takes_part, F.col("embedding"))
-    component = F.coalesce("component", "vec_id")
-    return rows.join(described, own == F.col("vector"), "left").select(
+    alone = rows.where(~takes_part).select("vec_id", F.lit(0).cast("long").alias("links"), F.col("vec_id").alias("component"))
+    return linked_rows.unionByName(alone).select(
         "vec_id",
-        F.coalesce("links", F.lit(0)).alias("n_links"),
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("vec_id")).alias("kept"),
+        F.col("links").alias("n_links"),
+        F.col("component").alias("component_id"),
+        F.col("component").eqNullSafe(F.col("vec_id")).alias("kept"),
     )
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.corpus import read_table
 from crashlens.llm.multi_index import (
-    Codebooks, fit_codebooks, nearest_cells, query_packs, sample_vectors, scored_blocks, stage_vectors, usable, vector_packs,
+    Codebooks, cell_sizes, codebook_size, fit_codebooks, nearest_cells, query_packs, sample_vectors, scored, search_blocks,
+    stage_vectors, usable, vector_packs,
 )
 
 
@@ -59,23 +60,13 @@ def nearest_neighbours(
     good = vectors.where(usable("embedding") & F.col("vec_id").isNotNull()).select("vec_id", "embedding")
     smallest = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     indexed = stage_vectors(good.withColumn("copy", smallest).where(F.col("copy") <= k + 1), "nearest")
-    sample = sample_vectors(indexed.where("copy = 1"), sample_size)
-    books = fit_codebooks(sample, codewords)
+    different = indexed.where("copy = 1")
+    sample = sample_vectors(different, sample_size)
+    books = fit_codebooks(sample, codebook_size(different.count(), codewords))
     same_length = F.size("embedding") == books.size
     indexed = indexed.where(same_length)
-
-    def cell_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            first, second = books.cells(np.array(batch["embedding"].to_pylist(), float).reshape(-1, books.size))
-            cells, counts = np.unique(first * len(books.second) + second, return_counts=True)
-            yield pa.record_batch([pa.array(cells), pa.array(counts)], names=["cell", "vectors"])
-
-    sizes = np.zeros(len(books.first) * len(books.second))
-    counted = indexed.where("copy = 1").select("embedding").mapInArrow(cell_sizes, "cell long, vectors long")
-    for row in counted.groupBy("cell").agg(F.sum("vectors").alias("vectors")).collect():
-        sizes[row["cell"]] = row["vectors"]
+    sizes = cell_sizes(indexed.where("copy = 1"), books)
     enough = share_to_search(sample, books, k, recall) * sizes.sum()
-    sizes = sizes.reshape(len(books.first), len(books.second))
 
     def visits(asked: np.ndarray) -> np.ndarray:
         first, second = books.halves(asked)
@@ -85,24 +76,28 @@ def nearest_neighbours(
             cells[query][tuple(zip(*nearest_cells(to_first[query], to_second[query], sizes, enough)))] = True
         return cells
 
-    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            asked, stored, scores = scored_blocks(row, books)
-            query_ids, vector_ids = asked["vec_id"].to_numpy(), stored["vec_id"].to_numpy()
-            by_id = np.argsort(vector_ids, kind="stable")
-            vector_ids, scores = vector_ids[by_id], scores[:, by_id]
-            order = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
-            found = np.take_along_axis(scores, order, axis=1)
-            query, place = np.nonzero(np.isfinite(found))
+    def best(asked: dict[str, pa.Array], stored: dict[str, pa.Array]) -> Iterator[pa.RecordBatch]:
+        query_ids, vector_ids = asked["vec_id"].to_numpy(), stored["vec_id"].to_numpy()
+        for some, scores in scored(asked, stored, books):
+            last = max(scores.shape[1] - k - 1, 0)
+            good = (scores >= np.partition(scores, last, axis=1)[:, last, None]) & np.isfinite(scores)
+            query, vector = np.nonzero(good)
+            found = scores[query, vector]
+            order = np.lexsort((vector_ids[vector], -found, query))
+            query, vector, found = query[order], vector[order], found[order]
+            place = np.arange(len(query)) - np.searchsorted(query, query)
+            kept = place <= k
             yield pa.record_batch(
-                [pa.array(query_ids[query]), pa.array(vector_ids[order[query, place]]), pa.array(found[query, place])],
+                [pa.array(query_ids[some][query[kept]]), pa.array(vector_ids[vector[kept]]), pa.array(found[kept])],
                 names=["searched_id", "vec_id", "score"],
             )
 
     asked = queries.where(usable("embedding") & F.col("vec_id").isNotNull() & same_length).select("vec_id", "embedding")
     searched = stage_vectors(asked.groupBy("embedding").agg(F.min("vec_id").alias("vec_id")), "nearest")
-    pairs = vector_packs(indexed.drop("copy"), books).join(query_packs(searched, books, visits), "first")
-    found = pairs.select("queries", "vectors").mapInArrow(best, "searched_id long, vec_id long, score double")
+    found = search_blocks(
+        vector_packs(indexed.drop("copy"), books), query_packs(searched, books, visits), cell_sizes(indexed, books), searched.count(),
+        best, "searched_id long, vec_id long, score double",
+    )
     order = Window.partitionBy("searched_id").orderBy(F.desc("score"), "vec_id")
     lists = (
         found.withColumn("place", F.row_number().over(order))

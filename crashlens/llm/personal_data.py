@@ -9,14 +9,21 @@ information, a word t discloses of an entity e
 
 of the -log2 P(e) bits that naming it would.  The probabilities come from
 counts over all documents.  Words that disclose more than a set share are
-sanitised along with the entities.  Words may have any length.  Scripts without
-spaces between words count by pairs of neighbouring letters instead.
+sanitised along with the entities.  Words are runs of letters and digits of any
+length, so staff numbers and user names count too.  Scripts without spaces
+between words count by pairs of neighbouring letters instead.
+
+A word in f of N documents can disclose the share d of an entity in c documents
+only if f <= c^d * N^(1-d).  Most words are too frequent for most entities, so
+few pairs are counted.
 
 Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,9 +43,11 @@ _UNSPACED = (
     r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u31F0-\u31FF"
     r"\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}"
 )
-_LETTER = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]"
+_LETTER = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]"
 _UNSPACED_LETTER = rf"[\u0E00-\x{{3FFFF}}&&[{_UNSPACED}]&&[\p{{L}}\p{{M}}]]"
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
+#: Spans are gathered in lists of this length, since adding to a list copies it.
+_GATHERED = 256
 
 
 def luhn_valid(digits: Column) -> Column:
@@ -70,12 +79,16 @@ def pattern_spans(text: Column, kind: str, pattern: Column, valid=lambda match:
         end = start + F.coalesce(F.char_length(step["match"]), F.lit(0))
         span = F.array(F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end")))
         wanted = step["match"].isNotNull() & valid(step["match"])
-        found = F.when(wanted, F.concat(state["found"], span)).otherwise(state["found"])
-        return F.struct(end.alias("at"), found.cast(_SPANS).alias("found"))
+        full = F.size(state["recent"]) >= _GATHERED
+        earlier = F.when(full, F.concat(state["earlier"], F.array(state["recent"]))).otherwise(state["earlier"])
+        recent = F.when(full, F.array().cast(_SPANS)).otherwise(state["recent"])
+        recent = F.when(wanted, F.concat(recent, span)).otherwise(recent)
+        return F.struct(end.alias("at"), recent.cast(_SPANS).alias("recent"), earlier.alias("earlier"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("found"))
-    spans = F.aggregate(steps, start, follow, lambda state: state["found"])
-    return F.when(F.rlike(text, pattern), spans).otherwise(F.array().cast(_SPANS))
+    nothing = F.array().cast(_SPANS)
+    start = F.struct(F.lit(0).alias("at"), nothing.alias("recent"), F.array().cast(f"array<{_SPANS}>").alias("earlier"))
+    spans = F.aggregate(steps, start, follow, lambda state: F.flatten(F.concat(state["earlier"], F.array(state["recent"]))))
+    return F.when(F.rlike(text, pattern), spans).otherwise(nothing)
 
 
 def entity_spans(text: Column) -> Column:
@@ -101,100 +114,99 @@ def _term_pattern(terms: Column) -> Column:
     return F.concat(F.lit(f"(?iu)(?<!{_LETTER})(?:"), words, F.lit(f")(?!{_LETTER})|(?:"), pairs, F.lit(")++"))
 
 
+def _kind_label(kind: Column) -> Column:
+    return F.concat(F.lit("["), F.upper(kind), F.lit("]"))
+
+
+def without_personal_data(text: Column, spans: Column, label: Callable[[Column], Column] = _kind_label) -> Column:
+    """The text with each span generalised to its kind, such as ``[EMAIL]``; overlapping spans become one."""
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
+
+    def replace(state: Column, span: Column) -> Column:
+        kept = F.substring(text, state["at"] + 1, span["start"] - state["at"])
+        done = F.when(span["start"] >= state["at"], F.concat(state["done"], kept, label(span["kind"]))).otherwise(state["done"])
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), done.alias("done"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
+    rest = F.aggregate(
+        ordered, start, replace, lambda state: F.concat(state["done"], F.substring(text, state["at"] + 1, F.char_length(text)))
+    )
+    return F.when(F.size(spans) > 0, rest).otherwise(text)
+
+
 def revealing_terms(found: DataFrame, disclosure: float, min_contexts: int) -> DataFrame:
-    """Words (``term``) that disclose an entity.
+    """Rows ``id`` and ``terms``: the words of each text that disclose an entity of any text.
 
-    ``found`` has ``text`` and ``spans``.  A word and an entity count together
-    wherever they stand in the same text.  They need ``min_contexts`` different
-    texts, so that copies of one text prove nothing.
+    ``found`` has ``id``, ``text`` and ``entities``.  A word and an entity count
+    together wherever they stand in the same text.  They need ``min_contexts``
+    different texts, so that copies of one text prove nothing.  Parts of an
+    entity are not words of their text.
     """
-    entity = F.transform("spans", lambda span: F.substring(F.col("text"), span["start"] + 1, span["end"] - span["start"]))
+    documents = float(max(found.count(), 1))
+    entity = F.transform("entities", lambda span: F.substring(F.col("text"), span["start"] + 1, span["end"] - span["start"]))
+    terms = _terms(without_personal_data(F.col("text"), F.col("entities"), lambda kind: F.lit(" ")))
     texts = (
-        found.where(F.size("spans") > 0)
-        .select(F.xxhash64("text").alias("text_id"), F.array_distinct(entity).alias("entities"), _terms(F.col("text")).alias("terms"))
+        found.where(F.size("entities") > 0)
+        .select(F.xxhash64("text").alias("text_id"), F.array_distinct(entity).alias("entities"), terms.alias("terms"))
         .groupBy("text_id")
         .agg(F.count(F.lit(1)).alias("copies"), F.first("entities").alias("entities"), F.first("terms").alias("terms"))
     )
     texts = stage(texts, "personal-data")
     mentions = texts.select("text_id", "copies", F.explode("entities").alias("entity"))
     entities = mentions.groupBy("entity").agg(F.sum("copies").alias("with_entity"), F.count(F.lit(1)).alias("contexts"))
-    entities = stage(entities.where(F.col("contexts") >= min_contexts).drop("contexts"), "personal-data")
-    repeated = mentions.join(entities, "entity", "left_semi").groupBy("text_id").agg(F.collect_list("entity").alias("repeated"))
+    frequent = F.pow("with_entity", F.lit(disclosure)) * documents ** (1 - disclosure) * (1 + 1e-9)
+    entities = stage(
+        entities.where((F.col("contexts") >= min_contexts) & (F.col("with_entity") < documents)).withColumn("most", frequent).drop("contexts"),
+        "personal-data",
+    )
+    repeated = mentions.join(entities, "entity").groupBy("text_id").agg(F.collect_list(F.struct("entity", "most")).alias("repeated"))
+    said = texts.select("text_id", "copies", F.explode("terms").alias("term")).join(repeated.select("text_id"), "text_id", "left_semi")
+    highest = entities.agg(F.max("most")).first()[0] or 0.0
+    seen = said.groupBy("term").agg(F.sum("copies").alias("seen"), F.count(F.lit(1)).alias("contexts"))
+    seen = seen.where((F.col("contexts") >= min_contexts) & (F.col("seen") <= highest)).drop("contexts")
     near = (
-        texts.select("text_id", "copies", "terms")
+        said.join(seen, "term")
         .join(repeated, "text_id")
-        .select("copies", "terms", F.explode("repeated").alias("entity"))
-        .select("copies", "entity", F.explode("terms").alias("term"))
+        .select("copies", "term", F.explode(F.filter("repeated", lambda one: one["most"] >= F.col("seen"))["entity"]).alias("entity"))
         .groupBy("term", "entity")
         .agg(F.sum("copies").alias("together"), F.count(F.lit(1)).alias("contexts"))
         .where(F.col("contexts") >= min_contexts)
     )
     near = stage(near, "personal-data")
-    with_term = (
-        found.select(F.explode(_terms(F.col("text"))).alias("term"))
-        .join(near.select("term").distinct(), "term", "left_semi")
-        .groupBy("term")
-        .agg(F.count(F.lit(1)).alias("with_term"))
-    )
-    documents = found.count()
-    share = F.col("with_entity") / F.lit(float(max(documents, 1)))
+    occurrences = found.select("id", F.explode(terms).alias("term")).join(near.select("term").distinct(), "term", "left_semi")
+    occurrences = stage(occurrences, "personal-data")
+    share = F.col("with_entity") / F.lit(documents)
     disclosed = F.log2(F.col("together") / F.col("with_term") / share)
-    counted = near.join(entities, "entity").join(with_term, "term").where(share < 1)
-    return counted.where(disclosed >= -disclosure * F.log2(share)).select("term").distinct()
+    counted = near.join(entities, "entity").join(occurrences.groupBy("term").agg(F.count(F.lit(1)).alias("with_term")), "term")
+    revealing = counted.where(disclosed >= -disclosure * F.log2(share)).select("term").distinct()
+    return occurrences.join(revealing, "term").groupBy("id").agg(F.collect_list("term").alias("terms"))
 
 
 def personal_data_spans(docs: DataFrame, disclosure: float = 0.9, min_contexts: int = 3) -> DataFrame:
-    """``docs`` with ``entities`` and ``revealing``: spans of personal data and of words that reveal it.
+    """Each row of ``docs`` as ``row``, with ``entities`` and ``revealing``: spans of personal data and of words that reveal it.
 
-    ``docs`` has ``doc_id`` and ``text``; other columns are kept.  Words count
-    as revealing from a share of ``disclosure`` of an entity's information on.
-    Revealing words inside an entity belong to the entity.  NULL texts have no
-    spans.
+    ``docs`` has ``text``; other columns, whatever their names, only travel along
+    in ``row``.  Words count as revealing from a share of ``disclosure`` of an
+    entity's information on.  Revealing words inside an entity belong to the
+    entity.  NULL texts have no spans.
     """
     text = F.coalesce("text", F.lit(""))
-    found = docs.select("doc_id", text.alias("text"), entity_spans(text).alias("spans"))
-    revealing = stage(revealing_terms(found, disclosure, min_contexts), "personal-data")
-    own_terms = (
-        docs.select(F.col("doc_id").alias("_owner"), F.explode(_terms(text)).alias("term"))
-        .join(revealing, "term")
-        .groupBy("_owner")
-        .agg(F.collect_set("term").alias("_terms"))
-    )
-    own_terms = stage(own_terms, "personal-data")
-    words = F.when(F.col("_terms").isNotNull(), pattern_spans(text, "term", _term_pattern(F.col("_terms")))).otherwise(F.array().cast(_SPANS))
+    marked = docs.select(F.struct("*").alias("row"), entity_spans(text).alias("entities"))
+    marked = stage(marked.withColumn("id", F.monotonically_increasing_id()), "personal-data")
+    text = F.coalesce("row.text", F.lit(""))
+    terms = stage(revealing_terms(marked.select("id", text.alias("text"), "entities"), disclosure, min_contexts), "personal-data")
+    words = F.when(F.col("terms").isNotNull(), pattern_spans(text, "term", _term_pattern(F.col("terms")))).otherwise(F.array().cast(_SPANS))
     apart = F.filter(
         words, lambda word: ~F.exists("entities", lambda e: (e["start"] < word["end"]) & (word["start"] < e["end"]))
     )
-    return (
-        docs.withColumn("entities", entity_spans(text))
-        .join(own_terms, F.col("doc_id") == F.col("_owner"), "left")
-        .withColumn("revealing", apart)
-        .drop("_owner", "_terms")
-    )
-
-
-def without_personal_data(text: Column, spans: Column) -> Column:
-    """The text with each span generalised to its kind, such as ``[EMAIL]``; overlapping spans become one."""
-    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
-
-    def replace(state: Column, span: Column) -> Column:
-        label = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        kept = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        done = F.when(span["start"] >= state["at"], F.concat(state["done"], kept, label)).otherwise(state["done"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), done.alias("done"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-    rest = F.aggregate(
-        ordered, start, replace, lambda state: F.concat(state["done"], F.substring(text, state["at"] + 1, F.char_length(text)))
-    )
-    return F.when(F.size(spans) > 0, rest).otherwise(text)
+    return marked.join(terms, "id", "left").select("row", "entities", apart.alias("revealing"))
 
 
 def sanitise_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data and the words that reveal it generalised in ``text``."""
     marked = personal_data_spans(docs)
-    clean = without_personal_data(F.col("text"), F.concat("entities", "revealing"))
-    return marked.withColumn("text", clean).select(docs.columns)
+    clean = without_personal_data(F.col("row.text"), F.concat("entities", "revealing"))
+    return marked.select(*(clean.alias(name) if name == "text" else F.col("row")[name].alias(name) for name in docs.columns))
 
 
 def _written(spans: Column | str) -> Column:
@@ -209,7 +221,7 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(F.filter("entities", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return marked.select(
-        "doc_id",
+        "row.doc_id",
         *(count(kind) for kind in ENTITY_PATTERNS),
         F.sha2(_written("entities").cast("binary"), 256).alias("base_sha256"),
         _written(F.concat("entities", "revealing")).alias("spans"),

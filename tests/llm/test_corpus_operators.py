@@ -209,7 +209,7 @@ def test_personal_data_and_revealing_words(spark):
     rows = [(n, f"{word_text(n, 30)} Zacharias zac@mail.example wrote from 10.0.0.{n} {word_text(n + 50, 30)}") for n in range(6)]
     rows += [(n, f"plain wrote from text {n} 999.1.1.1") for n in range(10, 40)] + [(50, None), (51, "4111 1111 1111 1111 +1 (555) 010-9999")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    marked = {row["doc_id"]: row for row in personal_data_spans(docs).collect()}
+    marked = {row["row"]["doc_id"]: row for row in personal_data_spans(docs).collect()}
     assert [span["kind"] for span in marked[0]["entities"]] == ["email", "ip"]
     assert [span["kind"] for span in marked[51]["entities"]] == ["card", "phone"]
     words = {rows[0][1][span["start"] : span["end"]] for span in marked[0]["revealing"]}
@@ -241,6 +241,24 @@ def test_short_and_unspaced_names_reveal(spark):
     assert clean[20] == rows[10][1] and clean[70] == "Lee [EMAIL]"
 
 
+def test_numbers_and_user_names_reveal_in_rows_without_id(spark):
+    # Names, numbers and addresses are made up for the test.
+    filler = " ".join(["plain text of no one in particular"] * 5)
+    schema = "doc_id long, text string, entities string, revealing int, _terms string, id int, row string"
+    rows = [(None, f"kim92 with number 10442 {n} {filler} kim@mail.example", "e", 1, "t", 2, "r") for n in range(5)]
+    rows += [(n, f"{filler} {n} 104", "e", 1, "t", 2, "r") for n in range(20, 60)]
+    clean = sanitise_documents(spark.createDataFrame(rows, schema)).collect()
+    assert clean[0].asDict() == dict(zip(("doc_id", "text", "entities", "revealing", "_terms", "id", "row"), (None, clean[0]["text"], "e", 1, "t", 2, "r")))
+    texts = {row["text"] for row in clean}
+    assert f"[TERM] [TERM] [TERM] [TERM] 0 {filler} [EMAIL]" in texts and rows[5][1] in texts
+
+
+def test_many_spans_in_one_text(spark):
+    text = "a@b.example " * 3000
+    row = personal_data_spans(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert [(span["start"], span["end"]) for span in row["entities"]] == [(12 * n, 12 * n + 11) for n in range(3000)]
+
+
 def test_pipeline_keeps_one_row_of_each_group(spark):
     other = word_text(8, 60)
     rows = [(1, PASSAGE), (1, PASSAGE), (None, PASSAGE + " end"), (None, other), (None, other + " end"), (7, None), (7, "")]
