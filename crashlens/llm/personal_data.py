@@ -134,20 +134,24 @@ def without_personal_data(text: Column, spans: Column, label: Callable[[Column],
     return F.when(F.size(spans) > 0, rest).otherwise(text)
 
 
+def _own_terms() -> Column:
+    """Words of ``text`` outside its ``entities``."""
+    return _terms(without_personal_data(F.col("text"), F.col("entities"), lambda kind: F.lit(" ")))
+
+
 def revealing_terms(found: DataFrame, disclosure: float, min_contexts: int) -> DataFrame:
-    """Rows ``id`` and ``terms``: the words of each text that disclose an entity of any text.
+    """Words (``term``) that disclose an entity of any text.
 
-    ``found`` has ``id``, ``text`` and ``entities``.  A word and an entity count
+    ``found`` has ``text`` and ``entities``.  A word and an entity count
     together wherever they stand in the same text.  They need ``min_contexts``
     different texts, so that copies of one text prove nothing.  Parts of an
     entity are not words of their text.
     """
     documents = float(max(found.count(), 1))
     entity = F.transform("entities", lambda span: F.substring(F.col("text"), span["start"] + 1, span["end"] - span["start"]))
-    terms = _terms(without_personal_data(F.col("text"), F.col("entities"), lambda kind: F.lit(" ")))
     texts = (
         found.where(F.size("entities") > 0)
-        .select(F.xxhash64("text").alias("text_id"), F.array_distinct(entity).alias("entities"), terms.alias("terms"))
+        .select(F.xxhash64("text").alias("text_id"), F.array_distinct(entity).alias("entities"), _own_terms().alias("terms"))
         .groupBy("text_id")
         .agg(F.count(F.lit(1)).alias("copies"), F.first("entities").alias("entities"), F.first("terms").alias("terms"))
     )
@@ -172,14 +176,21 @@ def revealing_terms(found: DataFrame, disclosure: float, min_contexts: int) -> D
         .agg(F.sum("copies").alias("together"), F.count(F.lit(1)).alias("contexts"))
         .where(F.col("contexts") >= min_contexts)
     )
-    near = stage(near, "personal-data")
-    occurrences = found.select("id", F.explode(terms).alias("term")).join(near.select("term").distinct(), "term", "left_semi")
-    occurrences = stage(occurrences, "personal-data")
     share = F.col("with_entity") / F.lit(documents)
-    disclosed = F.log2(F.col("together") / F.col("with_term") / share)
-    counted = near.join(entities, "entity").join(occurrences.groupBy("term").agg(F.count(F.lit(1)).alias("with_term")), "term")
-    revealing = counted.where(disclosed >= -disclosure * F.log2(share)).select("term").distinct()
-    return occurrences.join(revealing, "term").groupBy("id").agg(F.collect_list("term").alias("terms"))
+
+    def discloses(with_term: Column) -> Column:
+        return F.log2(F.col("together") / with_term / share) >= -disclosure * F.log2(share)
+
+    # A word is in at least as many documents as in those seen so far, so only these can turn out to disclose.
+    near = near.join(seen, "term").join(entities, "entity").where(discloses(F.col("seen")))
+    near = stage(near.select("term", "with_entity", "together"), "personal-data")
+    with_term = (
+        found.select(F.explode(_own_terms()).alias("term"))
+        .join(near.select("term").distinct(), "term", "left_semi")
+        .groupBy("term")
+        .agg(F.count(F.lit(1)).alias("with_term"))
+    )
+    return near.join(with_term, "term").where(discloses(F.col("with_term"))).select("term").distinct()
 
 
 def personal_data_spans(docs: DataFrame, disclosure: float = 0.9, min_contexts: int = 3) -> DataFrame:
@@ -194,7 +205,10 @@ def personal_data_spans(docs: DataFrame, disclosure: float = 0.9, min_contexts:
     marked = docs.select(F.struct("*").alias("row"), entity_spans(text).alias("entities"))
     marked = stage(marked.withColumn("id", F.monotonically_increasing_id()), "personal-data")
     text = F.coalesce("row.text", F.lit(""))
-    terms = stage(revealing_terms(marked.select("id", text.alias("text"), "entities"), disclosure, min_contexts), "personal-data")
+    found = marked.select("id", text.alias("text"), "entities")
+    revealing = stage(revealing_terms(found, disclosure, min_contexts), "personal-data")
+    terms = found.select("id", F.explode(_own_terms()).alias("term")).join(revealing, "term")
+    terms = stage(terms.groupBy("id").agg(F.collect_list("term").alias("terms")), "personal-data")
     words = F.when(F.col("terms").isNotNull(), pattern_spans(text, "term", _term_pattern(F.col("terms")))).otherwise(F.array().cast(_SPANS))
     apart = F.filter(
         words, lambda word: ~F.exists("entities", lambda e: (e["start"] < word["end"]) & (word["start"] < e["end"]))
