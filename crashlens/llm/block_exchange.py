@@ -45,6 +45,7 @@ def ask_other_blocks(
     answer: Callable[[np.ndarray, np.ndarray], np.ndarray],
     finish: Callable[[dict[str, pa.Array], Any, np.ndarray], Iterable[pa.RecordBatch]],
     returns: str,
+    same_questions: Callable[[dict[str, pa.Array]], tuple[np.ndarray, np.ndarray, Any]] | None = None,
 ) -> DataFrame:
     """Let blocks ask, and finish each with its answers.
 
@@ -52,7 +53,8 @@ def ask_other_blocks(
     each, and what it worked out for them, which ``finish`` gets too.  ``answer(keys, numbers)`` gets everything asked about a share of all
     keys and returns a uint8 per entry.  ``finish(block, worked_out, answers)`` gets the
     answers in the order of the questions and returns batches of ``returns``;
-    ``block["block"]`` is the block's number.
+    ``block["block"]`` is the block's number.  ``same_questions`` may find the
+    keys of ``questions`` again, in the same order, at less expense.
     """
     partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(partitions, blocks.count() // BUCKET_BLOCKS)
@@ -97,7 +99,7 @@ def ask_other_blocks(
             block = unpack(row["texts"]) | {"block": row["block"]}
             given = np.concatenate([np.zeros(0, np.uint8), *answers])
             answers = []
-            keys, _, worked_out = questions(block)
+            keys, _, worked_out = (same_questions or questions)(block)
             order, _ = by_bucket(keys)
             in_order = np.empty(len(order), np.uint8)
             in_order[order] = given

@@ -184,12 +184,8 @@ def revealing_terms(found: DataFrame, disclosure: float, min_contexts: int) -> D
     # A word is in at least as many documents as in those seen so far, so only these can turn out to disclose.
     near = near.join(seen, "term").join(entities, "entity").where(discloses(F.col("seen")))
     near = stage(near.select("term", "with_entity", "together"), "personal-data")
-    with_term = (
-        found.select(F.explode(_own_terms()).alias("term"))
-        .join(near.select("term").distinct(), "term", "left_semi")
-        .groupBy("term")
-        .agg(F.count(F.lit(1)).alias("with_term"))
-    )
+    # All words are counted before they meet these: tasks send each different word once, not its occurrences.
+    with_term = found.select(F.explode(_own_terms()).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     return near.join(with_term, "term").where(discloses(F.col("with_term"))).select("term").distinct()
 
 

@@ -146,18 +146,24 @@ def suffix_ranks(data: np.ndarray, width: int) -> np.ndarray:
     keys = np.zeros(len(data) + width - 7, np.uint64)
     for place in range(8):
         keys = (keys << np.uint64(8)) | padded[place : place + len(keys)]
-    _, entry, size = np.unique(keys, return_inverse=True, return_counts=True)
-    ranks, tied, compared = (np.cumsum(size) - size)[entry], size[entry] > 1, 8
+    order = np.argsort(keys)
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[order[1:]] != keys[order[:-1]]
+    starts = np.flatnonzero(new)
+    size = np.diff(np.append(starts, len(keys)))
+    ranks, tied, compared = np.empty(len(keys), np.int64), np.empty(len(keys), bool), 8
+    ranks[order], tied[order] = np.repeat(starts, size), np.repeat(size > 1, size)
     tied[len(data) :] = False
     while compared < width and tied.any():
         step = min(compared, width - compared)
         suffixes = np.flatnonzero(tied)
-        order = np.lexsort((ranks[suffixes + step], ranks[suffixes]))
-        suffixes = suffixes[order]
-        group, follow = ranks[suffixes], ranks[suffixes + step]
+        both = (ranks[suffixes] << 32) | ranks[suffixes + step]
+        order = np.argsort(both)
+        suffixes, both = suffixes[order], both[order]
+        group, follow = both >> 32, both & 0xFFFFFFFF
         new_group, new_rank = np.ones(len(group), bool), np.ones(len(group), bool)
         new_group[1:] = group[1:] != group[:-1]
-        new_rank[1:] = new_group[1:] | (follow[1:] != follow[:-1])
+        new_rank[1:] = both[1:] != both[:-1]
         place = np.arange(len(group))
         group_start = np.maximum.accumulate(np.where(new_group, place, 0))
         rank_start = np.maximum.accumulate(np.where(new_rank, place, 0))
@@ -168,22 +174,25 @@ def suffix_ranks(data: np.ndarray, width: int) -> np.ndarray:
     return ranks[: len(data)]
 
 
-def _open_windows(shard: Shard, starts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """From the suffix array of what is left: window starts, their distinct strings' fingerprints, entries, counts."""
+def _distinct_strings(shard: Shard, starts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    """Fingerprints of the different strings in what is left, one for each rank in its suffix array."""
     windows = _positions(starts, lasts)
     inside = np.zeros(len(shard.data) + 1, np.int32)
     np.add.at(inside, starts, 1)
     np.add.at(inside, lasts + shard.width, -1)
     inside = np.cumsum(inside[:-1]) > 0
     ranks = suffix_ranks(shard.data[inside], shard.width)[(np.cumsum(inside) - 1)[windows]]
-    _, first, entry, count = np.unique(ranks, return_index=True, return_inverse=True, return_counts=True)
-    return windows, shard.prints.of(windows[first], windows[first] + shard.width), entry, count
+    of_rank = np.full(int(inside.sum()) + shard.width, -1)
+    of_rank[ranks] = windows
+    first = of_rank[of_rank >= 0]
+    return np.unique(shard.prints.of(first, first + shard.width))
 
 
 def _found_elsewhere(strings: np.ndarray, _: np.ndarray) -> np.ndarray:
     """Merge the shards' lists and look each string up by binary search: 1 if another shard has it."""
     merged = np.sort(strings)
-    return (np.searchsorted(merged, strings, "right") - np.searchsorted(merged, strings) > 1).astype(np.uint8)
+    again = np.append(merged[1:] == merged[:-1], False)
+    return again[np.searchsorted(merged, strings)].astype(np.uint8)
 
 
 def without_repeated_strings(docs: DataFrame, width: int = 400) -> DataFrame:
@@ -216,13 +225,20 @@ def without_repeated_strings(docs: DataFrame, width: int = 400) -> DataFrame:
         packed = pa.array([pack(part=pa.array([texts, sorted_out]))], pa.binary())
         yield pa.record_batch([pa.array([block["block"]]), packed], names=["block", "texts"])
 
-    def ask_strings(block: dict[str, pa.Array]) -> tuple[np.ndarray, np.ndarray, tuple]:
+    def ask_strings(block: dict[str, pa.Array]) -> tuple[np.ndarray, np.ndarray, None]:
+        texts, runs = parts(block)
+        starts, lasts, kind = (runs[name].to_numpy() for name in ("start", "last", "kind"))
+        strings = _distinct_strings(Shard(texts["text"], width), starts[kind == 2], lasts[kind == 2])
+        return strings, np.zeros(len(strings), np.int64), None
+
+    def find_strings(block: dict[str, pa.Array]) -> tuple[np.ndarray, np.ndarray, tuple]:
         texts, runs = parts(block)
         shard = Shard(texts["text"], width)
         starts, lasts, kind = (runs[name].to_numpy() for name in ("start", "last", "kind"))
-        windows, strings, entry, count = _open_windows(shard, starts[kind == 2], lasts[kind == 2])
+        windows = _positions(starts[kind == 2], lasts[kind == 2])
+        strings, entry, count = np.unique(shard.prints.of(windows, windows + width), return_inverse=True, return_counts=True)
         repeated = _positions(starts[kind == 1], lasts[kind == 1])
-        return strings, np.zeros(len(strings), np.int64), (texts["doc_id"], shard, repeated, windows, entry, count)
+        return strings, count, (texts["doc_id"], shard, repeated, windows, entry, count)
 
     def remove(block: dict[str, pa.Array], found: tuple, elsewhere: np.ndarray) -> Iterator[pa.RecordBatch]:
         ids, shard, repeated, windows, entry, count = found
@@ -242,7 +258,7 @@ def without_repeated_strings(docs: DataFrame, width: int = 400) -> DataFrame:
     blocks = text_blocks(docs, "repeated-strings", SHARD_BYTES)
     runs = ask_other_blocks(blocks, ask_anchors, _compare_contents, classify, "block long, texts binary")
     returns = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary"
-    return ask_other_blocks(stage(runs, "repeated-strings"), ask_strings, _found_elsewhere, remove, returns)
+    return ask_other_blocks(stage(runs, "repeated-strings"), ask_strings, _found_elsewhere, remove, returns, find_strings)
 
 
 def document_strings(spark: SparkSession, folder: str) -> DataFrame:
