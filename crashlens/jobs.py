@@ -45,7 +45,7 @@ def _report(result: DataFrame, out_dir: str | None, folder: str) -> DataFrame:
     """
     path = f"{(out_dir or fresh_shared_path(result.sparkSession, 'report')).rstrip('/')}/{folder}"
     write_result(result, path)
-    return load_csv(result.sparkSession, path, result.schema)
+    return load_csv(result.sparkSession, path, result.schema, multiLine="true")
 
 
 # --- the ten report analyses ---------------------------------------------------

@@ -180,7 +180,7 @@ def hit_and_run_crashes(units: DataFrame, charges: DataFrame, charge_text: str =
     """Distinct crashes with a ``VEH_HNR_FL = 'Y'`` unit and no charge mentioning a licence."""
     hnr = units.where(F.col("VEH_HNR_FL") == "Y").select("CRASH_ID").distinct()
     kept = join_anti(hnr, licence_charge_crashes(charges, charge_text))
-    return kept.agg(F.count(F.lit(1)).alias("HNR_CRASH"))
+    return kept.agg(F.count("CRASH_ID").alias("HNR_CRASH"))
 
 
 # --- 5: licence state with most crashes among non-female person rows ----------
@@ -363,7 +363,7 @@ def no_damage_record_crashes(
     for column in damage_columns[1:]:
         heavy = heavy | one_of(column, *HEAVY_DAMAGE)
     insured = units.where(not_equal("FIN_RESP_TYPE_ID", "NA") & heavy).select("CRASH_ID").distinct()
-    return join_anti(insured, damages).agg(F.count(F.lit(1)).alias("NO_DAMAGE_CRASH"))
+    return join_anti(insured, damages).agg(F.count("CRASH_ID").alias("NO_DAMAGE_CRASH"))
 
 
 def no_damage_record_crashes_both_scales(units: DataFrame, damages: DataFrame) -> DataFrame:
@@ -442,7 +442,7 @@ def speeding_makes(
     licensed = persons.where(not_equal("DRVR_LIC_TYPE_ID", "UNLICENSED")).select("CRASH_ID")
     crash_makes = candidates.select("CRASH_ID", "VEH_MAKE_ID").distinct()
     qualifying = join_semi(join_semi(crash_makes, speeding), licensed)
-    counts = qualifying.groupBy("VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("Crash_Count"))
+    counts = qualifying.groupBy("VEH_MAKE_ID").agg(F.count("CRASH_ID").alias("Crash_Count"))
     return top_k(counts, "Crash_Count", k, "VEH_MAKE_ID")
 
 

@@ -126,3 +126,23 @@ def test_report_keeps_leading_zeros(spark, scratch_dir):
     back = load_csv(spark, path, T.StructType([T.StructField("DRVR_ZIP", T.StringType())]))
     assert sorted(r.DRVR_ZIP for r in back.collect()) == [" 0777 ", "01234"]
     assert back.where(F.col("DRVR_ZIP") == "01234").count() == 1
+
+
+def test_report_values_may_hold_line_breaks(spark, scratch_dir):
+    # A made-up ZIP text with a line break and a quote.
+    from crashlens.jobs import run_alcohol_zip_codes
+    from crashlens.sources.schemas import EXTRACT_SCHEMAS
+
+    schema = EXTRACT_SCHEMAS["persons"]
+    row = dict.fromkeys(schema.fieldNames()) | {"CRASH_ID": 1, "PRSN_ALC_RSLT_ID": "Positive", "DRVR_ZIP": 'a"\nb'}
+    folder = f"{scratch_dir}/line-breaks"
+    spark.createDataFrame([tuple(row.values())], schema).write.parquet(f"{folder}/persons.parquet")
+    assert [tuple(found) for found in run_alcohol_zip_codes(spark, folder).collect()] == [('a"\nb',)]
+
+
+def test_rows_without_crash_id_are_no_crash(spark, sf001):
+    from crashlens.plans.analyses import hit_and_run_crashes
+
+    units, charges = sf001["units"], sf001["charges"]
+    lost = units.where("VEH_HNR_FL = 'Y'").limit(1).withColumn("CRASH_ID", F.lit(None).cast("long"))
+    assert hit_and_run_crashes(units.unionByName(lost), charges).first() == hit_and_run_crashes(units, charges).first()
