@@ -19,14 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.plans import analyses as A
 from crashlens.plans import approximate as AP
-from crashlens.plans import cleaning, facts, fatal_risk, histories, linkage, profiles, quality, risk_model, timeline
+from crashlens.plans import circumstances, cleaning, facts, fatal_risk, forecast, histories, linkage, profiles, protection, quality
+from crashlens.plans import release, risk_model, timeline
 from crashlens.plans.curation import merge_crash_extract, read_latest_crashes, write_table
 from crashlens.plans.report import write_result
 from crashlens.sources.csv import load_csv
 from crashlens.sources.schemas import EXTRACT_NAMES
 from crashlens.sources.tables import read_extract
 from crashlens.sources.versions import publish_tables, read_published
-from crashlens.storage import fresh_shared_path
+from crashlens.storage import ensure_checkpoint_dir, fresh_shared_path
 
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -271,6 +272,27 @@ def run_curate_extracts(spark: SparkSession, data_dir: str, table_path: str | No
     return cleaning.curate_extracts(spark, _all_tables(spark, data_dir), path)
 
 
+def run_expected_monthly_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.expected_monthly_crashes(*_tables(spark, data_dir, "crashes"))
+
+
+def run_make_protection_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return protection.make_protection_scores(*_tables(spark, data_dir, "units", "persons"))
+
+
+def run_crash_circumstance_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return circumstances.crash_circumstance_sets(*_tables(spark, data_dir, "crashes", "units", "persons"))
+
+
+def run_public_person_release(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Write the person records that may be published and return the table."""
+    ensure_checkpoint_dir(spark)
+    described = release.described_persons(*_tables(spark, data_dir, "crashes", "persons")).checkpoint()
+    path = table_path or fresh_shared_path(spark, "tables", "public_person_release")
+    publish_tables(spark, path, {"public_person_release": release.public_person_release(described)})
+    return read_published(spark, path, "public_person_release")
+
+
 def run_monthly_crash_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     (crashes,) = _tables(spark, data_dir, "crashes")
     return timeline.monthly_crash_trend(crashes)

@@ -12,7 +12,7 @@ import pytest
 from helpers import data_dir, duckdb_rows, rows_of
 
 from crashlens.plans import analyses as A
-from crashlens.plans import facts, fatal_risk, histories
+from crashlens.plans import facts, fatal_risk, forecast, histories, protection, release
 from crashlens.plans import profiles as P
 from crashlens.plans import quality as Q
 from crashlens.plans import timeline as TL
@@ -138,6 +138,12 @@ CASES = {
         fatal_risk.FATAL_CRASH_RISK_FACTORS_SQL,
     ),
     "fatal_narrative_words": (lambda t: fatal_risk.fatal_narrative_words(t["crashes"]), fatal_risk.FATAL_NARRATIVE_WORDS_SQL),
+    "expected_monthly_crashes": (lambda t: forecast.expected_monthly_crashes(t["crashes"]), forecast.EXPECTED_MONTHLY_CRASHES_SQL),
+    "make_matches": (lambda t: protection.make_matches(t["units"], t["persons"]), protection.MAKE_MATCHES_SQL),
+    "public_person_release": (
+        lambda t: release.public_person_release(release.described_persons(t["crashes"], t["persons"])),
+        release.PUBLIC_PERSON_RELEASE_SQL,
+    ),
     "person_crash_facts": (
         lambda t: facts.person_crash_facts(*(t[name] for name in ("crashes", "units", "persons", "charges", "endorsements", "restrictions"))),
         facts.PERSON_CRASH_FACTS_SQL,
