@@ -1,17 +1,23 @@
 """Passages of words that repeat across documents, kept only where they come first.
 
-A suffix tree of the corpus would have an internal node for every repeated
-sequence of words.  It never exists as a whole: suffixes are split by their
-leading words into groups that fit a task, and a group only needs its nodes
-``width`` words deep, since every longer repeat passes through those.  A
-fingerprint of a suffix's first ``width`` words names that node, and a node
-keeps the smallest document below it.
+A suffix tree of the corpus has an internal node for every repeated sequence of
+words.  It never exists as a whole.
+
+1. Short fingerprints of all passages tell which may occur twice.  Only those
+   suffixes enter a tree.  Fingerprints decide nothing else.
+2. Suffixes are split by their leading words into groups that fit in memory.  A
+   prefix is as long as its words are common: one rare word is enough, frequent
+   ones need company.
+3. Each group's subtree is grown word by word, down to ``width`` words, since
+   every longer repeat passes through a node there.  A node keeps the smallest
+   document below it.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -19,9 +25,40 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm.block_exchange import ask_other_blocks, text_blocks
+from crashlens.llm.block_exchange import BUCKET_BLOCKS, ask_other_blocks, text_blocks
 from crashlens.llm.corpus import read_table
 from crashlens.llm.near_documents import scramble
+from crashlens.llm.packing import pack, single_rows, unpack
+from crashlens.storage import ensure_checkpoint_dir
+
+#: Words that make up at least one in this many are frequent; there can be no more of them than this.
+FREQUENT = 10_000
+
+_MESSAGE = "block long, bucket int, asked binary, texts binary"
+
+
+def frequent_words(blocks: DataFrame) -> dict[str, float]:
+    """Share of each frequent word among all words.
+
+    Blocks leave out words too rare in them to matter, so a share can come out
+    slightly low.  Shares only balance the groups.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in single_rows(batches):
+            found: Counter[bytes] = Counter()
+            for text in unpack(row["texts"])["text"]:
+                found.update(text.as_py().encode().split())
+            least = found.total() / (2 * FREQUENT)
+            common = {word.decode(): n for word, n in found.items() if n >= least}
+            columns = [pa.array([None, *common], pa.string()), pa.array([found.total(), *common.values()], pa.int64())]
+            yield pa.record_batch(columns, names=["word", "n"])
+
+    counts = blocks.select("texts").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+    total = counts.where("word is null").first()
+    if total is None:
+        return {}
+    return {row["word"]: row["n"] / total["n"] for row in counts.where(F.col("word").isNotNull() & (F.col("n") * FREQUENT >= total["n"])).collect()}
 
 
 def _words(block: dict[str, pa.Array]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -57,6 +94,88 @@ def _first_documents(nodes: np.ndarray, documents: np.ndarray) -> tuple[np.ndarr
     return distinct, smallest, entry
 
 
+def _same_words(places: np.ndarray, one: np.ndarray, other: np.ndarray, width: int) -> np.ndarray:
+    """Whether the suffixes that start at ``one`` and ``other`` share their first ``width`` words."""
+    same = np.ones(len(one), bool)
+    for depth in range(width):
+        same &= places[one + depth] == places[other + depth]
+    return same
+
+
+def prefix_groups(
+    distinct: np.ndarray, places: np.ndarray, starts: np.ndarray, width: int, shares: dict[str, float], groups: int
+) -> np.ndarray:
+    """The group of each suffix, from as many leading words as make one in 16 * ``groups`` suffixes or fewer.
+
+    The length depends on the words alone, so equal passages meet whichever block they are in.
+    """
+    hashed = pd.util.hash_array(distinct, categorize=False)
+    rarity = -np.log([shares.get(word, 1 / FREQUENT) for word in distinct])
+    prefix, reached = np.zeros(len(starts), np.uint64), np.zeros(len(starts))
+    for depth in range(width):
+        longer = np.flatnonzero(reached < np.log(16 * groups))
+        if not len(longer):
+            break
+        word = places[starts[longer] + depth]
+        prefix[longer] = scramble(prefix[longer] + hashed[word])
+        reached[longer] += rarity[word]
+    return (prefix % np.uint64(groups)).astype(np.int32)
+
+
+def _earlier_below(words: np.ndarray, documents: np.ndarray) -> np.ndarray:
+    """Grow the subtree of suffixes, given as rows of word numbers; whether a smaller document shares all words of each."""
+    earlier = np.zeros(len(words), bool)
+    alive, node = np.arange(len(words)), np.zeros(len(words), np.int64)
+    for depth in range(words.shape[1]):
+        _, node, size = np.unique(node << 32 | words[alive, depth], return_inverse=True, return_counts=True)
+        inner = size[node] > 1
+        alive, node = alive[inner], node[inner]
+    _, smallest, entry = _first_documents(node, documents[alive])
+    earlier[alive] = smallest[entry] < documents[alive]
+    return earlier
+
+
+def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answer the suffixes of each group; notes that blocks left for themselves (buckets below 0) pass through."""
+    for bucket, rows in groupby(single_rows(batches), key=lambda row: row["bucket"]):
+        if bucket < 0:
+            yield from (_message(row["block"], bucket, row["asked"], row["texts"]) for row in rows)
+            continue
+        blocks, documents, codes, vocabularies = [], [], [], []
+        for row in rows:
+            suffixes = unpack(row["asked"])
+            blocks.append(row["block"])
+            documents.append(suffixes.pop("document").to_numpy())
+            codes.append(np.column_stack([column.to_numpy() for column in suffixes.values()]))
+            vocabularies.append(unpack(row["texts"])["word"])
+        number = pa.chunked_array(vocabularies).dictionary_encode().combine_chunks().indices.to_numpy()
+        known = np.split(number, np.cumsum([len(words) for words in vocabularies])[:-1])
+        earlier = _earlier_below(np.concatenate([own[code] for own, code in zip(known, codes)]), np.concatenate(documents))
+        for block, own in zip(blocks, np.split(earlier, np.cumsum([len(code) for code in codes])[:-1])):
+            yield _message(block, bucket, pack(earlier=pa.array(own)), None)
+
+
+def _message(block: int, bucket: int, asked: bytes, texts: bytes | None) -> pa.RecordBatch:
+    columns = [pa.array([block], pa.int64()), pa.array([bucket], pa.int32()), pa.array([asked], pa.binary()), pa.array([texts], pa.binary())]
+    return pa.record_batch(columns, names=["block", "bucket", "asked", "texts"])
+
+
+def _without_words(block: dict[str, pa.Array], repeated: np.ndarray, width: int) -> pa.RecordBatch:
+    """A block's texts without the words of the passages that start at ``repeated``, counted over the whole block."""
+    texts = [text.as_py().encode().split() for text in block["text"]]
+    bounds = np.concatenate([[0], np.cumsum([len(text) for text in texts])]).astype(np.int64)
+    size = bounds[-1] + width + 1
+    removed = np.cumsum(np.bincount(repeated, minlength=size) - np.bincount(repeated + width, minlength=size)) > 0
+    dropped = np.diff(np.concatenate([[0], np.cumsum(removed)])[bounds])
+    kept = []
+    for text, start, fewer in zip(texts, bounds, dropped):
+        if fewer:
+            text = [text[place] for place in np.flatnonzero(~removed[start : start + len(text)])]
+        kept.append(b" ".join(text).decode())
+    columns = [block["doc_id"], pa.array(np.diff(bounds)), pa.array(dropped), pa.array(kept, pa.string())]
+    return pa.record_batch(columns, names=["doc_id", "n_words", "n_removed", "text"])
+
+
 def without_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
     """Drop the words of every passage of ``width`` words that a smaller ``doc_id`` has too.
 
@@ -66,33 +185,80 @@ def without_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
     Passages are judged on the input.  NULL ids rank last; rows with the same
     id spare each other.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
+    blocks = text_blocks(docs, "repeated-passages")
+    shares, count = frequent_words(blocks), blocks.count()
+    groups = max(int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")), count // BUCKET_BLOCKS)
+    # Some 2 million passages a block: one in 64 that occur once is taken for a repeat, whatever the corpus size.
+    short = np.uint64((1 << min(27 + count.bit_length(), 64)) - 1)
 
     def questions(block: dict[str, pa.Array]) -> tuple[np.ndarray, np.ndarray, tuple]:
         words = _words(block)
         nodes, starts, documents = _deep_nodes(block, *words, width)
-        distinct, smallest, entry = _first_documents(nodes, documents)
-        return distinct, smallest, (*words, starts, smallest[entry] < documents, entry)
-
-    def answer(nodes: np.ndarray, documents: np.ndarray) -> np.ndarray:
-        _, smallest, entry = _first_documents(nodes, documents)
-        return (smallest[entry] < documents).astype(np.uint8)
-
-    def finish(block: dict[str, pa.Array], found: tuple, earlier_elsewhere: np.ndarray) -> Iterator[pa.RecordBatch]:
-        distinct, places, bounds, starts, earlier_here, entry = found
-        repeated = starts[(earlier_elsewhere[entry] > 0) | earlier_here]
-        change = np.bincount(repeated, minlength=len(places) + width + 1) - np.bincount(
-            repeated + width, minlength=len(places) + width + 1
-        )
-        removed = np.cumsum(change)[: len(places)] > 0
-        kept = [
-            " ".join(distinct[places[start:end][~removed[start:end]]]) for start, end in zip(bounds[:-1], bounds[1:])
-        ]
-        dropped = np.diff(np.concatenate([[0], np.cumsum(removed)])[bounds])
-        columns = [block["doc_id"], pa.array(np.diff(bounds)), pa.array(dropped), pa.array(kept, pa.string())]
-        yield pa.record_batch(columns, names=["doc_id", "n_words", "n_removed", "text"])
+        distinct, smallest, entry = _first_documents(nodes & short, documents)
+        several = np.zeros(len(distinct), np.int64)
+        several[entry[smallest[entry] < documents]] = 1
+        return distinct, several, (*words[:2], starts, documents, entry)
+
+    def answer(nodes: np.ndarray, several: np.ndarray) -> np.ndarray:
+        _, entry, asked = np.unique(nodes, return_inverse=True, return_counts=True)
+        again = asked > 1
+        again[entry[several > 0]] = True
+        return again[entry].astype(np.uint8)
+
+    def suffixes(block: dict[str, pa.Array], found: tuple, again: np.ndarray) -> Iterator[pa.RecordBatch]:
+        distinct, places, starts, documents, entry = found
+        chosen = again[entry] > 0
+        starts, documents, entry = starts[chosen], documents[chosen], entry[chosen]
+        # A passage that the block has several times goes once, with its smallest document.
+        first = np.zeros(len(again), np.int64)
+        first[entry[::-1]] = starts[::-1]
+        origin = np.where(_same_words(places, starts, first[entry], width), first[entry], starts)
+        sent, smallest, entry = _first_documents(origin, documents)
+        bucket = prefix_groups(distinct, places, sent, width, shares, groups)
+        order = np.argsort(bucket, kind="stable")
+        cuts = np.searchsorted(bucket[order], np.arange(groups + 1))
+        for k in np.flatnonzero(np.diff(cuts)):
+            own = order[cuts[k] : cuts[k + 1]]
+            used, codes = np.unique(places[sent[own] + np.arange(width)[:, None]], return_inverse=True)
+            codes = codes.reshape(width, -1).astype(np.uint32)
+            asked = pack(document=pa.array(smallest[own]), **{f"word{depth}": pa.array(column) for depth, column in enumerate(codes)})
+            yield _message(block["block"], int(k), asked, pack(word=pa.array(distinct[used], pa.string())))
+        # Starts and entries mostly rise by one, so their steps take little room.
+        steps = {"start": np.diff(starts, prepend=0), "entry": np.diff(entry, prepend=0), "earlier": smallest[entry] < documents}
+        notes = pack(**{name: pa.array(column) for name, column in steps.items()})
+        yield _message(block["block"], -1 - block["block"] % groups, pack(bucket=pa.array(bucket)), notes)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in groupby(single_rows(batches), key=lambda row: row["block"]):
+            notes = next(rows)
+            bucket, steps = unpack(notes["asked"])["bucket"].to_numpy(), unpack(notes["texts"])
+            earlier = np.zeros(len(bucket), bool)
+            order, done = np.argsort(bucket, kind="stable"), 0
+            for row in rows:
+                if row["bucket"] is None:
+                    start, entry = (np.cumsum(steps[name].to_numpy()) for name in ("start", "entry"))
+                    here = steps["earlier"].to_numpy(zero_copy_only=False)
+                    yield _without_words(unpack(row["texts"]), start[earlier[entry] | here], width)
+                else:
+                    given = unpack(row["asked"])["earlier"].to_numpy(zero_copy_only=False)
+                    earlier[order[done : done + len(given)]] = given
+                    done += len(given)
 
+    answered = (
+        ask_other_blocks(blocks, questions, answer, suffixes, _MESSAGE)
+        .repartition("bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(_subtrees, _MESSAGE)
+    )
+    own = blocks.select("block", F.lit(None).cast("int").alias("bucket"), F.lit(None).cast("binary").alias("asked"), "texts")
     returns = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, n_removed long, text string"
-    return ask_other_blocks(text_blocks(docs, "repeated-passages"), questions, answer, finish, returns)
+    return (
+        answered.unionByName(own)
+        .repartition("block")
+        .sortWithinPartitions("block", F.col("bucket").asc_nulls_last())
+        .mapInArrow(finish, returns)
+    )
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
