@@ -5,9 +5,10 @@ words.  It never exists as a whole.
 
 1. Short fingerprints of all passages tell which may occur twice.  Only those
    suffixes enter a tree.  Fingerprints decide nothing else.
-2. Suffixes are split by their leading words into groups that fit in memory.  A
-   prefix is as long as its words are common: one rare word is enough, frequent
-   ones need company.
+2. Suffixes are split into groups that fit in memory, by the ``LANDMARK`` words
+   with the smallest hash among their first ``width``.  Equal passages have the
+   same landmark, and neighbours mostly share one, so a stretch of text travels
+   once for several suffixes.
 3. Each group's subtree is grown word by word, down to ``width`` words, since
    every longer repeat passes through a node there.  A node keeps the smallest
    document below it.
@@ -15,7 +16,7 @@ words.  It never exists as a whole.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -29,38 +30,13 @@ from crashlens.llm.block_exchange import BUCKET_BLOCKS, ask_other_blocks, text_b
 from crashlens.llm.corpus import read_table
 from crashlens.llm.near_documents import scramble
 from crashlens.llm.packing import pack, single_rows, unpack
-from crashlens.storage import ensure_checkpoint_dir
 
-#: Words that make up at least one in this many are frequent; there can be no more of them than this.
-FREQUENT = 10_000
+#: Words that make a landmark: few enough for neighbours to share it, enough to be rare.
+LANDMARK = 4
 
 _MESSAGE = "block long, bucket int, asked binary, texts binary"
 
 
-def frequent_words(blocks: DataFrame) -> dict[str, float]:
-    """Share of each frequent word among all words.
-
-    Blocks leave out words too rare in them to matter, so a share can come out
-    slightly low.  Shares only balance the groups.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in single_rows(batches):
-            found: Counter[bytes] = Counter()
-            for text in unpack(row["texts"])["text"]:
-                found.update(text.as_py().encode().split())
-            least = found.total() / (2 * FREQUENT)
-            common = {word.decode(): n for word, n in found.items() if n >= least}
-            columns = [pa.array([None, *common], pa.string()), pa.array([found.total(), *common.values()], pa.int64())]
-            yield pa.record_batch(columns, names=["word", "n"])
-
-    counts = blocks.select("texts").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
-    total = counts.where("word is null").first()
-    if total is None:
-        return {}
-    return {row["word"]: row["n"] / total["n"] for row in counts.where(F.col("word").isNotNull() & (F.col("n") * FREQUENT >= total["n"])).collect()}
-
-
 def _words(block: dict[str, pa.Array]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct words of a block, the place of every word in them, and where each text starts and ends."""
     numbered: defaultdict[bytes, int] = defaultdict()
@@ -102,32 +78,26 @@ def _same_words(places: np.ndarray, one: np.ndarray, other: np.ndarray, width: i
     return same
 
 
-def prefix_groups(
-    distinct: np.ndarray, places: np.ndarray, starts: np.ndarray, width: int, shares: dict[str, float], groups: int
-) -> np.ndarray:
-    """The group of each suffix, from as many leading words as make one in 16 * ``groups`` suffixes or fewer.
-
-    The length depends on the words alone, so equal passages meet whichever block they are in.
-    """
-    hashed = pd.util.hash_array(distinct, categorize=False)
-    rarity = -np.log([shares.get(word, 1 / FREQUENT) for word in distinct])
-    prefix, reached = np.zeros(len(starts), np.uint64), np.zeros(len(starts))
+def landmark_groups(distinct: np.ndarray, places: np.ndarray, starts: np.ndarray, width: int, groups: int) -> np.ndarray:
+    """The group of each suffix; it depends on the first ``width`` words alone, so equal passages meet."""
+    hashed = pd.util.hash_array(distinct, categorize=False)[places]
+    length = min(LANDMARK, width)
+    count = max(len(places) - length + 1, 0)
+    marks = np.zeros(count, np.uint64)
+    for depth in range(length):
+        marks = scramble(marks + hashed[depth : depth + count])
+    smallest = np.full(len(starts), np.iinfo(np.uint64).max)
+    for depth in range(width - length + 1):
+        np.minimum(smallest, marks[starts + depth], out=smallest)
+    return (scramble(smallest) % np.uint64(groups)).astype(np.int32)
+
+
+def _earlier_below(places: np.ndarray, starts: np.ndarray, documents: np.ndarray, width: int) -> np.ndarray:
+    """Grow the subtree of the suffixes at ``starts``; whether a smaller document shares the first ``width`` words of each."""
+    earlier = np.zeros(len(starts), bool)
+    alive, node = np.arange(len(starts)), np.zeros(len(starts), np.int64)
     for depth in range(width):
-        longer = np.flatnonzero(reached < np.log(16 * groups))
-        if not len(longer):
-            break
-        word = places[starts[longer] + depth]
-        prefix[longer] = scramble(prefix[longer] + hashed[word])
-        reached[longer] += rarity[word]
-    return (prefix % np.uint64(groups)).astype(np.int32)
-
-
-def _earlier_below(words: np.ndarray, documents: np.ndarray) -> np.ndarray:
-    """Grow the subtree of suffixes, given as rows of word numbers; whether a smaller document shares all words of each."""
-    earlier = np.zeros(len(words), bool)
-    alive, node = np.arange(len(words)), np.zeros(len(words), np.int64)
-    for depth in range(words.shape[1]):
-        _, node, size = np.unique(node << 32 | words[alive, depth], return_inverse=True, return_counts=True)
+        _, node, size = np.unique(node << 32 | places[starts[alive] + depth], return_inverse=True, return_counts=True)
         inner = size[node] > 1
         alive, node = alive[inner], node[inner]
     _, smallest, entry = _first_documents(node, documents[alive])
@@ -135,23 +105,24 @@ def _earlier_below(words: np.ndarray, documents: np.ndarray) -> np.ndarray:
     return earlier
 
 
-def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _subtrees(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Answer the suffixes of each group; notes that blocks left for themselves (buckets below 0) pass through."""
     for bucket, rows in groupby(single_rows(batches), key=lambda row: row["bucket"]):
         if bucket < 0:
             yield from (_message(row["block"], bucket, row["asked"], row["texts"]) for row in rows)
             continue
-        blocks, documents, codes, vocabularies = [], [], [], []
+        blocks, documents, stretches = [], [], []
         for row in rows:
-            suffixes = unpack(row["asked"])
             blocks.append(row["block"])
-            documents.append(suffixes.pop("document").to_numpy())
-            codes.append(np.column_stack([column.to_numpy() for column in suffixes.values()]))
-            vocabularies.append(unpack(row["texts"])["word"])
-        number = pa.chunked_array(vocabularies).dictionary_encode().combine_chunks().indices.to_numpy()
-        known = np.split(number, np.cumsum([len(words) for words in vocabularies])[:-1])
-        earlier = _earlier_below(np.concatenate([own[code] for own, code in zip(known, codes)]), np.concatenate(documents))
-        for block, own in zip(blocks, np.split(earlier, np.cumsum([len(code) for code in codes])[:-1])):
+            documents.append(unpack(row["asked"])["document"].to_numpy())
+            stretches.append(unpack(row["texts"])["text"])
+        _, places, bounds = _words({"text": pa.chunked_array(stretches)})
+        inside = np.ones(len(places), bool)
+        for back in range(1, width):
+            inside[bounds[1:] - back] = False
+        starts = np.flatnonzero(inside)
+        earlier = _earlier_below(places, starts, np.concatenate(documents), width)
+        for block, own in zip(blocks, np.split(earlier, np.cumsum([len(own) for own in documents])[:-1])):
             yield _message(block, bucket, pack(earlier=pa.array(own)), None)
 
 
@@ -185,9 +156,8 @@ def without_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
     Passages are judged on the input.  NULL ids rank last; rows with the same
     id spare each other.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     blocks = text_blocks(docs, "repeated-passages")
-    shares, count = frequent_words(blocks), blocks.count()
+    count = blocks.count()
     groups = max(int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")), count // BUCKET_BLOCKS)
     # Some 2 million passages a block: one in 64 that occur once is taken for a repeat, whatever the corpus size.
     short = np.uint64((1 << min(27 + count.bit_length(), 64)) - 1)
@@ -215,15 +185,16 @@ def without_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
         first[entry[::-1]] = starts[::-1]
         origin = np.where(_same_words(places, starts, first[entry], width), first[entry], starts)
         sent, smallest, entry = _first_documents(origin, documents)
-        bucket = prefix_groups(distinct, places, sent, width, shares, groups)
+        bucket = landmark_groups(distinct, places, sent, width, groups)
         order = np.argsort(bucket, kind="stable")
         cuts = np.searchsorted(bucket[order], np.arange(groups + 1))
         for k in np.flatnonzero(np.diff(cuts)):
             own = order[cuts[k] : cuts[k + 1]]
-            used, codes = np.unique(places[sent[own] + np.arange(width)[:, None]], return_inverse=True)
-            codes = codes.reshape(width, -1).astype(np.uint32)
-            asked = pack(document=pa.array(smallest[own]), **{f"word{depth}": pa.array(column) for depth, column in enumerate(codes)})
-            yield _message(block["block"], int(k), asked, pack(word=pa.array(distinct[used], pa.string())))
+            ends = np.flatnonzero(np.diff(sent[own], append=-1) != 1)
+            first, last = sent[own[np.concatenate([[0], ends[:-1] + 1])]], sent[own[ends]]
+            stretches = [" ".join(distinct[places[a : b + width]]) for a, b in zip(first, last)]
+            asked = pack(document=pa.array(smallest[own]))
+            yield _message(block["block"], int(k), asked, pack(text=pa.array(stretches, pa.string())))
         # Starts and entries mostly rise by one, so their steps take little room.
         steps = {"start": np.diff(starts, prepend=0), "entry": np.diff(entry, prepend=0), "earlier": smallest[entry] < documents}
         notes = pack(**{name: pa.array(column) for name, column in steps.items()})
@@ -249,7 +220,7 @@ def without_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
         ask_other_blocks(blocks, questions, answer, suffixes, _MESSAGE)
         .repartition("bucket")
         .sortWithinPartitions("bucket")
-        .mapInArrow(_subtrees, _MESSAGE)
+        .mapInArrow(lambda batches: _subtrees(batches, width), _MESSAGE)
     )
     own = blocks.select("block", F.lit(None).cast("int").alias("bucket"), F.lit(None).cast("binary").alias("asked"), "texts")
     returns = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, n_removed long, text string"

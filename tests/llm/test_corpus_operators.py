@@ -17,7 +17,7 @@ from crashlens.llm.near_vectors import near_duplicate_vectors
 from crashlens.llm.nearest import nearest_neighbours
 from crashlens.llm.personal_data import personal_data_spans, sanitise_documents
 from crashlens.llm.quality import fit_quality, quality_score
-from crashlens.llm.repeated_passages import _earlier_below, prefix_groups, without_repeated_passages
+from crashlens.llm.repeated_passages import _earlier_below, landmark_groups, without_repeated_passages
 from crashlens.llm.repeated_strings import without_repeated_strings
 from crashlens.llm.token_counts import bytes_within, prefix_counts
 
@@ -130,15 +130,19 @@ def test_repeated_passages_equal_brute_force(docs):
         assert row["text"].encode() == b" ".join(w for k, w in enumerate(words) if k not in removed)
 
 
-def test_subtrees_compare_words_and_prefixes_lengthen():
-    words = np.array([[1, 2, 3], [1, 2, 3], [1, 2, 4], [5, 2, 3], [1, 2, 3], [1, 2, 4]], np.int32)
+def test_subtrees_compare_words():
+    places = np.array([1, 2, 3, 1, 2, 3, 1, 2, 4, 5, 2, 3, 1, 2, 3, 1, 2, 4], np.uint32)
     documents = np.array([7, 3, 9, 1, 3, 9])
-    assert _earlier_below(words, documents).tolist() == [True, False, False, False, False, False]
-    distinct = np.array(["the", "rare", "of", ""], dtype=object)
-    # "the rare", "the of", "rare the", "rare of": a rare word is a prefix of its own, a frequent one is not.
-    places = np.array([0, 1, 0, 2, 1, 0, 1, 2])
-    groups = prefix_groups(distinct, places, np.array([0, 2, 4, 6]), 2, {"the": 0.5, "of": 0.5}, groups=500)
-    assert groups[2] == groups[3] and groups[0] != groups[1]
+    earlier = _earlier_below(places, np.arange(0, 18, 3), documents, 3)
+    assert earlier.tolist() == [True, False, False, False, False, False]
+
+
+def test_equal_passages_share_a_group():
+    rng = np.random.default_rng(4)
+    passage, distinct = rng.integers(0, 50, 40), np.array([f"w{n}" for n in range(50)] + [""], dtype=object)
+    places = np.concatenate([passage, rng.integers(0, 50, 7), passage])
+    groups = [landmark_groups(distinct, places, np.arange(start, start + 28), 13, groups=1000) for start in (0, 47)]
+    assert groups[0].tolist() == groups[1].tolist() and 1 < len(set(groups[0])) < 14
 
 
 def test_repeated_strings_equal_brute_force(docs):
