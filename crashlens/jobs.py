@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.plans import analyses as A
 from crashlens.plans import approximate as AP
-from crashlens.plans import circumstances, cleaning, facts, fatal_risk, forecast, histories, linkage, profiles, protection, quality
+from crashlens.plans import circumstances, cleaning, facts, fatal_risk, forecast, histories, linkage, profiles, protection, quality, stations
 from crashlens.plans import release, risk_model, timeline
 from crashlens.plans.curation import merge_crash_extract, read_latest_crashes, write_table
 from crashlens.plans.report import write_result
@@ -276,6 +276,10 @@ def run_expected_monthly_crashes(spark: SparkSession, data_dir: str) -> DataFram
     return forecast.expected_monthly_crashes(*_tables(spark, data_dir, "crashes"))
 
 
+def run_ambulance_station_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stations.ambulance_station_sites(*_tables(spark, data_dir, "crashes"))
+
+
 def run_make_protection_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return protection.make_protection_scores(*_tables(spark, data_dir, "units", "persons"))
 
