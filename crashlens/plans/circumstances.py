@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.plans.timeline import latest_versions
@@ -39,6 +39,14 @@ def circumstances_by_crash(crashes: DataFrame, units: DataFrame, persons: DataFr
     return gathered.where("reported").select("CRASH_ID", "circumstances")
 
 
+def frequent_numbers(values: str, names: Column) -> Column:
+    """The places, from 1, that ``values`` have in ``names``; others are left out.
+
+    The miner keeps every crash in memory, where numbers take a fraction of the room of text.
+    """
+    return F.array_remove(F.transform(values, lambda value: F.array_position(names, value)), 0)
+
+
 def crash_circumstance_sets(crashes: DataFrame, units: DataFrame, persons: DataFrame, percent: int = 1) -> DataFrame:
     """Every set of two or more circumstances that at least ``percent`` of all crashes have together.
 
@@ -58,8 +66,10 @@ def crash_circumstance_sets(crashes: DataFrame, units: DataFrame, persons: DataF
     if not shares:
         return by_crash.select("circumstances", F.lit(0).cast("long").alias("crashes"), F.lit(0.0).alias("lift")).limit(0)
     # Half a crash below the limit, so that rounding the share can not lose a set.
-    miner = FPGrowth(itemsCol="circumstances", minSupport=max(least - 0.5, 0.5) / total)
-    found = miner.fit(by_crash.select("circumstances")).freqItemsets.where(F.size("items") > 1)
+    miner = FPGrowth(itemsCol="numbers", minSupport=max(least - 0.5, 0.5) / total)
+    names = F.array(*map(F.lit, shares))
+    sets = miner.fit(by_crash.select(frequent_numbers("circumstances", names).alias("numbers"))).freqItemsets.where(F.size("items") > 1)
+    found = sets.select(F.transform("items", lambda number: F.element_at(names, number.cast("int"))).alias("items"), "freq")
     share_of = F.create_map(*(F.lit(part) for pair in shares.items() for part in pair))
     by_chance = F.aggregate("items", F.lit(1.0), lambda product, item: product * F.element_at(share_of, item))
     return found.select(

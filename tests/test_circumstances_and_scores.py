@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.ml.fpm import FPGrowth
 from helpers import data_dir
 
 from crashlens import jobs
@@ -30,6 +31,13 @@ def test_circumstance_sets_equal_brute_force(odd, percent):
         assert row["lift"] == pytest.approx(row["crashes"] / total / np.prod([counted[(value,)] / total for value in group]))
 
 
+def test_circumstances_are_mined_as_numbers(odd, monkeypatch):
+    mined, fit = [], FPGrowth.fit
+    monkeypatch.setattr(FPGrowth, "fit", lambda self, rows: mined.append(rows.dtypes) or fit(self, rows))
+    crash_circumstance_sets(odd["crashes"], odd["units"], odd["persons"], percent=45)
+    assert mined == [[("numbers", "array<bigint>")]]
+
+
 def test_circumstances_of_no_crashes(odd):
     assert crash_circumstance_sets(*(odd[name].limit(0) for name in ("crashes", "units", "persons"))).count() == 0
 
