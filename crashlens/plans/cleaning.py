@@ -13,9 +13,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.plans.curation import write_table
 from crashlens.plans.timeline import latest_versions
 from crashlens.sources.schemas import EXTRACT_NAMES
 from crashlens.sources.versions import publish_tables, read_published
+from crashlens.storage import fresh_shared_path, remove_own_path
 
 #: Extracts whose rows belong to a unit, not only to a crash.
 UNIT_CHILDREN = ("persons", "charges", "endorsements", "restrictions")
@@ -39,17 +41,27 @@ def _account_sql(name: str) -> str:
 CURATE_EXTRACTS_SQL = "\nUNION ALL\n".join(map(_account_sql, EXTRACT_NAMES))
 
 
-def with_reason(name: str, rows: DataFrame, crashes: DataFrame, units: DataFrame) -> DataFrame:
-    """The different rows of an extract other than crashes, with ``reason``: why each is set aside, NULL if it is not."""
-    different = rows.distinct()
-    if name in UNIT_CHILDREN:
-        known = units.select("CRASH_ID", "UNIT_NBR").dropna().distinct().withColumn("_has_unit", F.lit(True))
-        different = different.join(known, ["CRASH_ID", "UNIT_NBR"], "left")
-    else:
-        different = different.withColumn("_has_unit", F.lit(True))
+def missing_parents(name: str, rows: DataFrame, crashes: DataFrame, units: DataFrame) -> DataFrame:
+    """The keys in ``rows`` of extract ``name`` whose crash or unit has no record: ``_key`` and the ``reason``.
+
+    Only keys are compared, so no whole row moves for it.
+    """
+    keys = ["CRASH_ID", "UNIT_NBR"] if name in UNIT_CHILDREN else ["CRASH_ID"]
+    different = rows.select(*keys).distinct()
     reported = crashes.select("CRASH_ID").dropna().distinct().withColumn("_has_crash", F.lit(True))
-    reason = F.when(F.col("_has_crash").isNull(), "no_crash").when(F.col("_has_unit").isNull(), "no_unit")
-    return different.join(reported, "CRASH_ID", "left").select(*rows.columns, reason.alias("reason"))
+    reason = F.when(F.col("_has_crash").isNull(), "no_crash")
+    judged = different.join(reported, "CRASH_ID", "left")
+    if name in UNIT_CHILDREN:
+        known = units.select(*keys).dropna().distinct().withColumn("_has_unit", F.lit(True))
+        judged = judged.join(known, keys, "left")
+        reason = reason.when(F.col("_has_unit").isNull(), "no_unit")
+    return judged.select(F.struct(*keys).alias("_key"), reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def split_rows(rows: DataFrame, missing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The different rows whose parents exist, and the others with the ``reason``."""
+    same_key = [F.col(key).eqNullSafe(F.col(f"_key.{key}")) for key in missing.schema["_key"].dataType.fieldNames()]
+    return rows.distinct().join(missing, same_key, "left_anti"), rows.join(missing, same_key).select(*rows.columns, "reason").distinct()
 
 
 def curate_extracts(spark: SparkSession, tables: Mapping[str, DataFrame], root: str) -> DataFrame:
@@ -58,14 +70,20 @@ def curate_extracts(spark: SparkSession, tables: Mapping[str, DataFrame], root:
     Read the result with ``read_published(spark, root, name)``; the rows set
     aside are in ``<name>_set_aside``.  Of a crash only the newest version stays.
     ``rows_in`` is the sum of the other counts.
+
+    Keys without a parent are stored first.  They are few as a rule, and Spark
+    then sends them to the rows instead of moving the rows.
     """
     published = {"crashes": latest_versions(tables["crashes"])}
-    for name in tables:
-        if name != "crashes":
-            judged = with_reason(name, tables[name], tables["crashes"], tables["units"])
-            published[name] = judged.where(F.col("reason").isNull()).drop("reason")
-            published[f"{name}_set_aside"] = judged.where(F.col("reason").isNotNull())
-    publish_tables(spark, root, published)
+    working = fresh_shared_path(spark, "missing_parents")
+    try:
+        for name in tables:
+            if name != "crashes":
+                missing = write_table(missing_parents(name, tables[name], tables["crashes"], tables["units"]), f"{working}/{name}")
+                published[name], published[f"{name}_set_aside"] = split_rows(tables[name], missing)
+        publish_tables(spark, root, published)
+    finally:
+        remove_own_path(spark, working)
 
     account = []
     for name, table in tables.items():

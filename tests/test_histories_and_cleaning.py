@@ -90,6 +90,18 @@ def test_cleaned_extracts_account_for_every_row(spark, scratch_dir, request, sca
             assert rows_of(cleaned.unionByName(aside.drop("reason"))) == rows_of(tables[name].distinct())
 
 
+def test_cleaning_moves_whole_rows_once(spark, scratch_dir, sf001, monkeypatch):
+    plans, publish = {}, cleaning.publish_tables
+
+    def keep_plans(session, root, tables):
+        plans.update({name: table._jdf.queryExecution().executedPlan().toString() for name, table in tables.items()})
+        publish(session, root, tables)
+
+    monkeypatch.setattr(cleaning, "publish_tables", keep_plans)
+    curate_extracts(spark, sf001, os.path.join(scratch_dir, f"cleaned-{uuid.uuid4().hex}"))
+    assert {name: plan.count("Exchange hashpartitioning") for name, plan in plans.items()} == dict.fromkeys(plans, 1)
+
+
 def test_failed_cleaning_keeps_the_earlier_output(spark, scratch_dir, odd):
     root = os.path.join(scratch_dir, f"cleaned-{uuid.uuid4().hex}")
     curate_extracts(spark, odd, root)
