@@ -56,18 +56,24 @@ def _deep_nodes(
     nodes = np.zeros(count, np.uint64)
     for depth in range(width):
         nodes = scramble(nodes + hashed[depth : depth + count])
-    text_of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    starts = np.flatnonzero(text_of[:count] == text_of[width - 1 :][:count])
+    del hashed
+    text_of = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
+    starts = np.flatnonzero(text_of[:count] == text_of[width - 1 :][:count]).astype(np.int32)
     numbers = block["doc_id"].cast(pa.int64()).fill_null(np.iinfo(np.int64).max).to_numpy()
     return nodes[starts], starts, numbers[text_of[starts]]
 
 
 def _first_documents(nodes: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct nodes, the smallest document below each, and every entry's place among them."""
-    distinct, entry = np.unique(nodes, return_inverse=True)
-    smallest = np.full(len(distinct), np.iinfo(np.int64).max)
-    np.minimum.at(smallest, entry, documents)
-    return distinct, smallest, entry
+    order = np.argsort(nodes).astype(np.int32)
+    in_order = nodes[order]
+    new = np.ones(len(nodes), bool)
+    new[1:] = in_order[1:] != in_order[:-1]
+    distinct = in_order[new]
+    del in_order
+    entry = np.empty(len(nodes), np.int32)
+    entry[order] = np.cumsum(new, dtype=np.int32) - 1
+    return distinct, np.minimum.reduceat(documents[order], np.flatnonzero(new)), entry
 
 
 def _same_words(places: np.ndarray, one: np.ndarray, other: np.ndarray, width: int) -> np.ndarray:
@@ -165,7 +171,8 @@ def without_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
     def questions(block: dict[str, pa.Array]) -> tuple[np.ndarray, np.ndarray, tuple]:
         words = _words(block)
         nodes, starts, documents = _deep_nodes(block, *words, width)
-        distinct, smallest, entry = _first_documents(nodes & short, documents)
+        nodes &= short
+        distinct, smallest, entry = _first_documents(nodes, documents)
         several = np.zeros(len(distinct), np.int64)
         several[entry[smallest[entry] < documents]] = 1
         return distinct, several, (*words[:2], starts, documents, entry)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -17,7 +18,7 @@ from crashlens.llm.near_vectors import near_duplicate_vectors
 from crashlens.llm.nearest import nearest_neighbours
 from crashlens.llm.personal_data import personal_data_spans, sanitise_documents
 from crashlens.llm.quality import fit_quality, quality_score
-from crashlens.llm.repeated_passages import _earlier_below, landmark_groups, without_repeated_passages
+from crashlens.llm.repeated_passages import _earlier_below, _first_documents, landmark_groups, without_repeated_passages
 from crashlens.llm.repeated_strings import without_repeated_strings
 from crashlens.llm.token_counts import bytes_within, prefix_counts
 
@@ -293,3 +294,14 @@ def test_empty_tables(spark, no_docs):
         no_docs.select(quality_score(fit_quality(no_docs, labels), "text")),
     ]
     assert [result.count() for result in results] == [0] * len(results)
+
+
+def test_first_documents_need_little_memory():
+    nodes = np.random.default_rng(0).integers(0, 1 << 62, 1 << 20).astype(np.uint64)
+    documents = np.arange(len(nodes))
+    tracemalloc.start()
+    try:
+        _first_documents(nodes, documents)
+        assert tracemalloc.get_traced_memory()[1] < 45 * len(nodes)
+    finally:
+        tracemalloc.stop()
