@@ -79,9 +79,8 @@ def unused_folders(spark: SparkSession, root: str, keep: int = 1) -> list[str]:
 
     They belong to older versions or to jobs that failed or still run.
     """
-    used = {
-        folder for number in version_numbers(spark, root)[-keep:] for folder in read_version(spark, root, number)[1]["folders"].values()
-    }
+    manifests = [read_version(spark, root, number)[1] for number in version_numbers(spark, root)[-keep:]]
+    used = {folder for manifest in manifests for folder in (*manifest["folders"].values(), *manifest.get("waiting", {}))}
     return sorted(f"{root}/data/{name}" for name in _names(spark, f"{root}/data") if f"data/{name}" not in used)
 
 

@@ -5,15 +5,17 @@ from __future__ import annotations
 import os
 import time
 import uuid
+from functools import reduce
 
 import pyarrow.parquet as pq
 import pytest
 from helpers import data_dir, duckdb_rows, rows_of
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.plans import analyses as A
 from crashlens.plans import curation
-from crashlens.plans.curation import merge_crash_extract, read_latest_crashes
+from crashlens.plans.curation import add_crash_extract, merge_crash_extract, read_latest_crashes
 from crashlens.plans.timeline import LATEST_CRASHES_SQL, latest_versions
 from crashlens.sources.versions import VersionConflict, publish_version, read_version, unused_folders
 from crashlens.streaming import crash_streams as S
@@ -84,6 +86,24 @@ def test_small_merge_rewrites_only_its_buckets(spark, scratch_dir, sf001):
     assert stored_rows(spark, path) == crashes.count()
 
 
+def test_added_batches_seldom_rewrite_the_table(spark, scratch_dir, sf001):
+    crashes, path, seen, rewrites = sf001["crashes"], fresh(scratch_dir, "curated_added"), [], set()
+    for batch_id in range(9):
+        batch = crashes.where(F.pmod(F.xxhash64("CRASH_ID", "LAST_UPDT_TS"), F.lit(9)) == batch_id)
+        add_crash_extract(path, batch, "reports", batch_id)
+        seen.append(batch)
+        rewrites |= set(read_version(spark, path)[1]["folders"].values())
+        if batch_id in (0, 4, 8):
+            assert rows_of(read_latest_crashes(spark, path)) == rows_of(latest_versions(reduce(DataFrame.unionByName, seen)))
+    assert len(rewrites) <= 4
+    version = read_version(spark, path)
+    add_crash_extract(path, batch, "reports", 8)  # the same batch again, as after a failure
+    assert version[1]["waiting"] and read_version(spark, path) == version
+    assert not set(unused_folders(spark, path)) & {f"{path}/{folder}" for folder in version[1]["waiting"]}
+    assert not merge_crash_extract(path, crashes)  # nothing new, but what waited is stored now
+    assert stored_rows(spark, path) == read_version(spark, path)[1]["rows"] == latest_versions(crashes).count()
+
+
 def test_crashes_without_id_or_version_time(spark, scratch_dir, sf001):
     lost = sf001["crashes"].limit(1).withColumn("CRASH_ID", F.lit(None).cast("long"))
     undated = lost.withColumn("LAST_UPDT_TS", F.lit(None).cast("timestamp"))
