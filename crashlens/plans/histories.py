crash_report_history: order version keys instead of whole reports

Symptom: The history shuffled 600 MB for an extract of 0.05 GB, and one run on a small extract was stopped for using more than 3000 MB of an executor's memory.
Evidence: Whole reports with their narratives went through every step that numbers versions and finds their neighbours, and each step joined its input to itself; five shuffles of 116 to 130 MB carried them.
Fix: Only the keys of crashes with several versions are put in order. Reports are shuffled once by version, and those that a later version replaced once more to be compared with it. A crash with very many versions is still cut into time slices.
Effect: at 1 GB of input CPU 909 -> 635 s, shuffle 6.07 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.21 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 721 -> 319 MB; at 6 GB of input CPU 3494 -> 2119 s, shuffle 36.55 -> 10.57 GB, spill 0.00 -> 0.00 GB, read 7.89 -> 7.34 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 1342 -> 638 MB; with hot keys, at 1 GB of input CPU 990 -> 685 s, shuffle 6.05 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.21 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 721 -> 319 MB.

@@ -50,17 +50,30 @@ def crash_report_history(crashes: DataFrame) -> DataFrame:
     At any instant T the rows with ``LAST_UPDT_TS`` <= T and ``valid_to`` NULL or
     later than T are the reports as known then.  ``changed_columns`` compares
     with the version before, NULL equal to NULL; it is empty for the first one.
+
+    Most crashes have one version.  Only the keys of the others are put in order,
+    and of the reports only those that a later version replaced move a second time.
     """
     compared = [name for name in sorted(crashes.columns) if name not in ("CRASH_ID", "LAST_UPDT_TS")]
-    versions = crashes.groupBy("CRASH_ID", "LAST_UPDT_TS").agg(F.min(F.struct(*compared)).alias("report"))
-    rows = sliced(versions, ["CRASH_ID"], F.coalesce(_days("LAST_UPDT_TS", 30), F.lit(-(1 << 40))))
-    rows = with_place(rows, [F.col("LAST_UPDT_TS")], "version_nbr")
-    rows = with_neighbour(rows, ["LAST_UPDT_TS"], F.col("LAST_UPDT_TS"), "valid_to", following=True)
-    rows = with_neighbour(rows, ["LAST_UPDT_TS"], F.col("report"), "previous")
+    version = F.struct("CRASH_ID", "LAST_UPDT_TS").alias("version")
+    reports = crashes.groupBy(version).agg(F.min(F.struct(*compared)).alias("report"))
+
+    keys = crashes.select("CRASH_ID", "LAST_UPDT_TS").distinct()
+    amended = keys.groupBy(F.col("CRASH_ID").alias("amended_id")).count().where("count > 1")
+    order = keys.join(amended, F.col("CRASH_ID").eqNullSafe(F.col("amended_id")), "left_semi")
+    order = sliced(order, ["CRASH_ID"], F.coalesce(_days("LAST_UPDT_TS", 30), F.lit(-(1 << 40))))
+    order = with_place(order, [F.col("LAST_UPDT_TS")], "version_nbr")
+    order = with_neighbour(order, ["LAST_UPDT_TS"], F.col("LAST_UPDT_TS"), "valid_to", following=True)
+    order = order.select(version, "version_nbr", "valid_to")
+
+    next_version = F.struct("version.CRASH_ID", F.col("valid_to").alias("LAST_UPDT_TS")).alias("version")
+    replaced = reports.join(order.where(F.col("valid_to").isNotNull()), "version")
+    previous = replaced.select(next_version, F.col("report").alias("previous"))
+    rows = reports.join(order, "version", "left").join(previous, "version", "left")
     changed = [F.when(~F.col(f"report.{name}").eqNullSafe(F.col(f"previous.{name}")), F.lit(name)) for name in compared]
     listed = F.when(F.col("version_nbr") > 1, F.array_compact(F.array(*changed))).otherwise(F.array().cast("array<string>"))
-    columns = [F.col(f"report.{name}").alias(name) if name in compared else F.col(name) for name in crashes.columns]
-    return rows.select(*columns, "version_nbr", "valid_to", listed.alias("changed_columns"))
+    columns = [F.col(f"{'report' if name in compared else 'version'}.{name}").alias(name) for name in crashes.columns]
+    return rows.select(*columns, F.coalesce("version_nbr", F.lit(1)).alias("version_nbr"), "valid_to", listed.alias("changed_columns"))
 
 
 # --- vehicle_crash_history ----------------------------------------------------

@@ -76,6 +76,25 @@ def test_history_lists_what_changed(spark):
     assert found == {1: [], 2: ["CITY_NAME", "DEATH_CNT"], 3: []}
 
 
+def test_history_of_reports_without_a_number_or_an_update_time(spark):
+    # Reports without a crash number count as versions of one crash; one without an update time is its first version.
+    days = [START + dt.timedelta(days=n) for n in range(3)]
+    rows = [{"CRASH_ID": None, "CRASH_TS": START, "LAST_UPDT_TS": at, "DEATH_CNT": n} for n, at in enumerate([None, *days[1:]])]
+    rows += [{"CRASH_ID": 1, "CRASH_TS": START, "LAST_UPDT_TS": None}, {"CRASH_ID": 2, "CRASH_TS": START}]
+    found = crash_report_history(crash_rows(spark, rows + rows)).select(
+        "CRASH_ID", "DEATH_CNT", "version_nbr", F.datediff("valid_to", F.lit(START)).alias("held"), "changed_columns"
+    )
+    expected = [(None, 0, 1, 1, []), (None, 1, 2, 2, ["DEATH_CNT"]), (None, 2, 3, None, ["DEATH_CNT"]), (1, None, 1, None, []), (2, None, 1, None, [])]
+    assert rows_of(found) == sorted(expected, key=repr)
+
+
+def test_history_orders_keys_without_their_reports(spark, sf001):
+    execution = crash_report_history(sf001["crashes"])._jdf.queryExecution()
+    plan = spark._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(execution, "formatted")
+    ordering = [step for step in plan.split("\n\n") if "hashpartitioning(_slice" in step]
+    assert ordering and not [step for step in ordering if "report#" in step]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_cleaned_extracts_account_for_every_row(spark, scratch_dir, request, scale):
     tables = request.getfixturevalue({"sf0.01": "sf001", "odd": "odd"}[scale])
